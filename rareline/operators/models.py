@@ -29,7 +29,7 @@ def fit_logistic(
     weight_col: str | None = None,
     reg: float = 0.01,
     max_iter: int = 500,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
 ) -> LogisticRegressionModel:
     """Binary L2 logistic regression with an intercept."""
     lr = LogisticRegression(

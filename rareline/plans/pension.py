@@ -490,3 +490,94 @@ WITH s AS ({PAYROLL_BALANCED_SAMPLES_STACKED_SQL}),
 k AS (SELECT ssid_datos_nomina, count(DISTINCT g_id)::INTEGER AS k FROM s GROUP BY 1)
 SELECT k, count(*)::BIGINT AS n_ids FROM k GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------
+# Training set and death model
+# --------------------------------------------------------------------------
+
+
+def _keyed_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The joined training table, keeping the payroll row id as the record
+    key (needed to draw samples and splits) besides the denylist."""
+    joined = with_flag_and_label(joined_table(spark, folder))
+    keep = [PAYROLL_KEY]
+    return prepare.drop_columns(joined, [n for n in PERSONAL_DATA_DENYLIST if n not in keep])
+
+
+def pension_training_set_build(
+    spark: SparkSession, folder: str, out_dir: str | None = None, k: int = N_SAMPLES
+) -> DataFrame:
+    """Builds the death-label training set and lands it under ``out_dir``
+    (a fresh folder by default):
+
+    * ``stacked_samples/``: k overlapping class-balanced samples of the joined
+      table without personal data, tagged ``g_id``, as CSV with a header;
+    * ``completeness_profile/``: the share of non-null values per column, CSV;
+    * ``most_complete/``: the most complete fifth of the columns, CSV.
+
+    Returns per sample: ``g_id, n_rows, n_death, n_alive``.
+    """
+    from rareline.sources.files import write_csv
+    from rareline.sources.storage import output_dir
+
+    target = out_dir or output_dir(spark, "pension_training_set")
+    keyed = _keyed_training_table(spark, folder).persist()
+    try:
+        stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
+        stacked = stacked.withColumn("g_id", F.col("g_id").cast("int"))
+        write_csv(prepare.drop_columns(stacked, PERSONAL_DATA_DENYLIST), f"{target}/stacked_samples")
+        table_profile = profile.completeness_profile(keyed.drop(PAYROLL_KEY))
+        write_csv(table_profile, f"{target}/completeness_profile", single_file=True)
+        write_csv(profile.most_complete(table_profile), f"{target}/most_complete", single_file=True)
+        counts = spark.read.option("header", True).option("inferSchema", False).csv(f"{target}/stacked_samples")
+        per_sample = counts.groupBy(F.col("g_id").cast("int").alias("g_id")).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col(LABEL) == "1").alias("n_death"),
+            F.count_if(F.col(LABEL) == "0").alias("n_alive"),
+        )
+        rows = per_sample.collect()
+    finally:
+        keyed.unpersist()
+    return spark.createDataFrame(rows, "g_id int, n_rows bigint, n_death bigint, n_alive bigint")
+
+
+PENSION_TRAINING_SET_BUILD_SQL = f"""
+WITH s AS ({PAYROLL_BALANCED_SAMPLES_STACKED_SQL})
+SELECT g_id, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE death = 1)::BIGINT AS n_death,
+       count(*) FILTER (WHERE death = 0)::BIGINT AS n_alive
+FROM s GROUP BY 1
+"""
+
+
+def pension_leave_explainer(spark: SparkSession, folder: str, k: int = N_SAMPLES, train_share: float = 0.7) -> DataFrame:
+    """Fits the death-label classifier on the stacked balanced samples and
+    explains it: test ROC AUC and signed coefficients per feature.
+
+    The samples overlap, so the split is drawn on the payroll row id: a
+    record and all its sampled copies land on the same side, and the sample
+    tag is not a feature. Dates, keys and free text (the model denylist) are
+    left out; text features are coded on training rows only. Returns
+    ``rank, feature, sign, coefficient, test_auc``.
+    """
+    from rareline.operators import evaluation, features, models, reports
+
+    keyed = _keyed_training_table(spark, folder)
+    stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
+    split = sampling.keyed_split(stacked, PAYROLL_KEY, train_share, "split")
+    model_table = prepare.drop_columns(split, MODEL_DENYLIST)
+    excluded = [PAYROLL_KEY, "g_id", "split", LABEL]
+    cats, nums = features.split_roles(model_table, LABEL, excluded)
+    model_table = model_table.withColumn("label", F.col(LABEL).cast("double")).persist()
+    try:
+        train = model_table.where(F.col("split") == "train")
+        encoder = features.fit_encoder(train, cats, nums)
+        lr = models.fit_logistic(encoder.transform(train))
+        test_scored = models.score(lr, encoder.transform(model_table.where(F.col("split") == "test")))
+        auc = evaluation.roc_auc(test_scored, "margin", "label").first()["auc"]
+        coefs = models.coefficient_table(spark, lr, cats + nums).where(F.col("position") >= 0)
+        rows = reports.signed_coefficients(coefs).collect()
+    finally:
+        model_table.unpersist()
+    out = spark.createDataFrame(rows, "rank int, feature string, sign string, coefficient double")
+    return out.withColumn("test_auc", F.lit(auc).cast("double"))
