@@ -9,7 +9,8 @@ feature gets coefficient 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -125,3 +126,15 @@ def feature_std_devs(df: DataFrame, columns: Sequence[str]) -> list[float]:
     """Sample standard deviation of each column, in one aggregation."""
     row = df.agg(*[F.stddev_samp(c).alias(f"_s{i}") for i, c in enumerate(columns)]).first()
     return [0.0 if row[f"_s{i}"] is None else float(row[f"_s{i}"]) for i in range(len(columns))]
+
+
+def parallel_map(fn: Callable, items: Iterable, max_workers: int = 4) -> list:
+    """Applies ``fn`` to each item from driver threads, so that independent
+    fits (folds, competing models) run as concurrent Spark jobs sharing the
+    cluster, as ``CrossValidator(parallelism=...)`` does. Results keep the
+    order of ``items``."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))

@@ -25,6 +25,37 @@ def drop_columns(df: DataFrame, names: Sequence[str], ignore_case: bool = True,
     return df.select(*[F.col(f"`{c}`") for c in df.columns if norm(c) not in wanted])
 
 
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Projects the named columns in the given order."""
+    return df.select(*[F.col(f"`{n}`") for n in names])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], safe: bool = False) -> DataFrame:
+    """Casts the named columns to the given types. With ``safe`` a value
+    that does not convert becomes null instead of failing the job (ANSI
+    casts raise on bad input)."""
+    def cast(c: str, t: str):
+        return F.try_cast(F.col(f"`{c}`"), t) if safe else F.col(f"`{c}`").cast(t)
+
+    return df.select(*[cast(c, types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, by ``order_by`` when given (then a per-partition
+    top-n merge, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def stack_tagged(frames: Sequence[DataFrame], tag: str = "g_id") -> DataFrame:
+    """Stacks frames vertically (matched by column name) and tags each row
+    with the position of its frame, 0..k-1."""
+    tagged = [f.withColumn(tag, F.lit(i)) for i, f in enumerate(frames)]
+    out = tagged[0]
+    for f in tagged[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def fill_missing(df: DataFrame, number: float = 0, text: str = "NONE") -> DataFrame:
     """Numeric null and NaN become ``number``; text null becomes ``text``.
     Empty text, dates, timestamps and booleans are left as they are."""

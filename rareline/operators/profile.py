@@ -22,6 +22,11 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     )
 
 
+def split_class_counts(df: DataFrame, split: str, label: str) -> DataFrame:
+    """Rows per split and label value present: ``split, label, n_rows``."""
+    return df.groupBy(split, label).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def class_weights(df: DataFrame, label: str) -> DataFrame:
     """Per class present: ``label, n_rows, weight`` with weight =
     N / (2 * n_class), so both classes carry equal total weight."""

@@ -405,11 +405,15 @@ def _with_nb_features(m: ClaimsModels) -> tuple[list[str], DataFrame, DataFrame]
 
 
 def _fit_all(m: ClaimsModels):
-    lr = models.fit_logistic(m.train)
     _, nb_train, nb_test = _with_nb_features(m)
-    nb = models.fit_naive_bayes(nb_train, features_col="nb_features")
-    tree = models.fit_decision_tree(m.train)
-    return lr, (nb, nb_test), tree
+    fits = {
+        "logistic": lambda: models.fit_logistic(m.train),
+        "naive_bayes": lambda: models.fit_naive_bayes(nb_train, features_col="nb_features"),
+        "decision_tree": lambda: models.fit_decision_tree(m.train),
+    }
+    # Independent fits: submitted as concurrent Spark jobs.
+    fitted = dict(zip(fits, models.parallel_map(lambda f: f(), fits.values())))
+    return fitted["logistic"], (fitted["naive_bayes"], nb_test), fitted["decision_tree"]
 
 
 def claims_classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:

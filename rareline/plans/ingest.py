@@ -41,13 +41,15 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> int:
     """Appends the rows of ``df`` whose ``keys`` are not yet in the Parquet
     table at ``path`` (created if missing); returns the rows appended."""
     spark = df.sparkSession
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         existing = spark.read.parquet(path).select(*keys).distinct()
         df = _null_safe_anti(df, existing, keys)
     df = df.persist()
     try:
         n = df.count()
-        if n:
+        # The first landing creates the table even when it has no rows.
+        if n or not exists:
             df.write.mode("append").parquet(path)
     finally:
         df.unpersist()

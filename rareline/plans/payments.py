@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rareline.functions.columns import normalized_text, numeric_or_zero, ratio
 from rareline.functions.hashing import uniform
 from rareline.operators import dedup, evaluation, features, models, ranking
+from rareline.operators.models import parallel_map
 from rareline.sources.tables import PAYMENTS, load_table
 
 # Payment model inputs, in vector order.
@@ -207,10 +208,12 @@ FROM s
 """
 
 
-def approx_distinct_accounts(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_accounts(spark: SparkSession, folder: str, rsd: float = 0.0125) -> DataFrame:
     """Rows per type (copies included, exact) and HyperLogLog++ estimates of
-    the distinct paying and receiving accounts (relative error ``rsd``)."""
-    rows = with_type(payment_rows(spark, folder))
+    the distinct paying and receiving accounts. At ``rsd`` 0.0125 Spark uses
+    2^13 registers (standard error about 1.2%), so a 5% error bound lies more
+    than four standard errors out; the sketch is fixed-size per group."""
+    rows = with_type(payment_rows(spark, folder).select("txn_type", "name_orig", "name_dest"))
     return rows.groupBy("txn_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("name_orig", rsd).alias("orig_accounts"),
@@ -371,12 +374,15 @@ def payment_fraud_classifier(spark: SparkSession, folder: str, model_path: str |
     split, the number of events, positives and the exact ROC AUC of the
     model's margin. When ``model_path`` is given the fitted model is saved
     there for later scoring (batch or streaming)."""
-    frame = payment_model_frame(spark, folder)
-    model = fit_payment_model(frame)
-    if model_path:
-        model.write().save(model_path)
-    scored = models.score(model, frame)
-    auc = evaluation.roc_auc(scored, "margin", "label", by=["split"])
+    frame = payment_model_frame(spark, folder).persist()
+    try:
+        model = fit_payment_model(frame)
+        if model_path:
+            model.write().save(model_path)
+        scored = models.score(model, frame)
+        auc = evaluation.roc_auc(scored, "margin", "label", by=["split"])
+    finally:
+        frame.unpersist()
     return auc.select("split", F.col("n_events").alias("n_rows"), "n_positive", "auc")
 
 
@@ -423,10 +429,12 @@ def payment_cross_validated_auc(spark: SparkSession, folder: str, n_folds: int =
     frame = features.fill_and_assemble(ev, PAYMENT_FEATURES).select(
         "txn_id", "fold", "features", F.col(PAYMENT_LABEL).cast("double").alias("label")
     ).persist()
-    scored_folds = []
-    for f in range(n_folds):
+    def fit_and_score(f: int) -> DataFrame:
         model = models.fit_logistic(frame.where(F.col("fold") != f))
-        scored_folds.append(models.score(model, frame.where(F.col("fold") == f)).select("fold", "margin", "label"))
+        return models.score(model, frame.where(F.col("fold") == f)).select("fold", "margin", "label")
+
+    # The folds' fits are independent Spark jobs: submit them concurrently.
+    scored_folds = parallel_map(fit_and_score, range(n_folds))
     scored = scored_folds[0]
     for other in scored_folds[1:]:
         scored = scored.unionByName(other)
@@ -470,4 +478,4 @@ def amount_binned_roc_auc(spark: SparkSession, folder: str, num_bins: int = 1000
     ``num_bins`` thresholds per group instead of a full sort."""
     ev = with_type(payment_events(spark, folder, ["txn_type", "amount", "is_fraud"]))
     both = ev.select(F.explode(F.array(F.col("txn_type"), F.lit("ALL"))).alias("txn_type"), "amount", "is_fraud")
-    return evaluation.roc_auc_binned(both, "amount", "is_fraud", by=["txn_type"], num_bins=num_bins)
+    return evaluation.roc_auc_binned(both, "amount", "is_fraud", by=["txn_type"], num_bins=num_bins, accuracy=10 * num_bins)

@@ -28,6 +28,13 @@ KEY_PAIRS = [
     ("nucleo", "nucleo_id"),
     ("regimen_seg_social", "regimen_seg_social_id"),
 ]
+# Named groups of key pairs: how payroll rows ("payroll") or call-centre
+# records ("voice") relate to holders; "all" uses every pair.
+KEY_RELATIONS = {
+    "payroll": KEY_PAIRS,
+    "voice": [("cliente_id", "numero_cliente_id")],
+    "all": KEY_PAIRS + [("cliente_id", "numero_cliente_id")],
+}
 HOLDER_NAME = "nombre_titular"
 INSURED_NAME = "nombre_asegurado"
 DEATH_MARKER = "muerto"
@@ -78,10 +85,18 @@ def join_holders(holders: DataFrame, rows: DataFrame, all_keys: bool = False) ->
     """The joined table: every payroll row plus its holder on the holder key
     (or on all four key pairs with ``all_keys``); shared non-key columns
     take the holder's values."""
-    pairs = KEY_PAIRS if all_keys else KEY_PAIRS[:1]
+    return join_by_relation(holders, rows, "payroll", all_pairs=all_keys)
+
+
+def join_by_relation(holders: DataFrame, rows: DataFrame, relation: str = "payroll", all_pairs: bool = False) -> DataFrame:
+    """Attaches holders to records through a named relation's key pairs:
+    on its first pair by default (honouring both names), or on all of its
+    pairs. Every record is kept; no column name repeats."""
+    if relation not in KEY_RELATIONS:
+        raise ValueError(f"unknown relation {relation!r}; choose from {sorted(KEY_RELATIONS)}")
+    pairs = KEY_RELATIONS[relation] if all_pairs else KEY_RELATIONS[relation][:1]
     same_named = [lc for lc, rc in pairs if lc == rc]
-    rows = joins.drop_overlap(holders, rows, same_named)
-    return joins.right_join_on_pairs(holders, rows, pairs)
+    return joins.right_join_on_pairs(holders, joins.drop_overlap(holders, rows, same_named), pairs)
 
 
 def joined_table(spark: SparkSession, folder: str, all_keys: bool = False) -> DataFrame:

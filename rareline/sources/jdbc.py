@@ -80,3 +80,14 @@ def read_query(
     if key is not None and bounds is not None:
         return read_jdbc(spark, url, table, properties, key, num_slices, bounds=bounds)
     return spark.read.jdbc(url, table, properties=dict(properties))
+
+
+def read_jdbc_options(spark: SparkSession, **options: str) -> DataFrame:
+    """Reads through the JDBC reader's options, e.g. ``url``, ``dbtable``
+    (schema-qualified) or ``query`` (pushed down whole), ``user``,
+    ``password``, ``partitionColumn``/``lowerBound``/``upperBound``/
+    ``numPartitions`` and ``fetchsize``."""
+    reader = spark.read.format("jdbc")
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()
