@@ -2,14 +2,17 @@
 
 Both joins here preserve the right-hand (record) side. Records whose key is
 null can never match, yet a plain hash join would send all of them to one
-partition (null hashes alike) -- with a few percent of null keys that task
-becomes the straggler. They are given a salt instead: every right row gets a
-small integer ``_salt`` (0 when its keys are all present, 1..buckets spread
-by a hash of the row otherwise), the left side always has salt 0, and the
-join matches on keys *and* salt. Null-key rows thus spread over partitions,
-never match, and come out with null left-side columns, as an outer join
-requires. Skewed non-null keys (one owner with very many records) are split
-by adaptive query execution's skew-join handling, which may split the
+partition (null keys hash alike): with a few percent of null keys that task
+becomes the straggler. So both sides join on one struct key
+``(any_key_null, salt, key1, ..., keyN)``: owners always carry
+``(false, 0, keys)``; records with all keys present carry ``(false, 0,
+keys)`` too and match as usual, while records with a null key carry
+``(true, 1..buckets, ...)`` spread by a hash of the row -- they scatter over
+partitions and never match, coming out with null owner columns as an outer
+join requires. (A separate salt column would not do: the owners' constant
+salt is folded away by the optimizer and drops out of the shuffle keys.)
+Skewed non-null keys (one owner with very many records) are split by
+adaptive query execution's skew-join handling, which may split the
 preserved side of an outer join.
 """
 
@@ -30,12 +33,11 @@ def drop_overlap(left: DataFrame, right: DataFrame, keep: Sequence[str]) -> Data
     return right.drop(*shared)
 
 
-def _salt(right: DataFrame, right_keys: Sequence[str], buckets: int) -> Column:
-    any_null = F.lit(False)
-    for k in right_keys:
-        any_null = any_null | F.col(k).isNull()
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(buckets)) + 1
-    return F.when(any_null, spread).otherwise(F.lit(0)).cast("int")
+def _any_null(cols: Sequence[str]) -> Column:
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.col(f"`{c}`").isNull()
+    return out
 
 
 def right_join_on_pairs(
@@ -58,14 +60,26 @@ def right_join_on_pairs(
     clash = [c for c in right.columns if c in left.columns and c not in same]
     if clash:
         raise ValueError(f"columns on both sides: {clash}; drop them from one side first")
+    left_keys = [lc for lc, _ in pairs]
     right_keys = [rc for _, rc in pairs]
-    r = right.withColumn("_salt", _salt(right, right_keys, null_salt_buckets))
-    lhs = left.withColumn("_salt", F.lit(0))
-    l_alias, r_alias = lhs.alias("_l"), r.alias("_r")
-    cond = F.col("_l._salt") == F.col("_r._salt")
-    for lc, rc in pairs:
-        cond = cond & (F.col(f"_l.`{lc}`") == F.col(f"_r.`{rc}`"))
-    joined = l_alias.join(r_alias, cond, "right")
+    right_types = {f.name: f.dataType for f in right.schema.fields}
+    # Owners with a null key can never match a record: leave them out.
+    owners = left.where(~_any_null(left_keys))
+    owner_key = F.struct(
+        F.lit(False).alias("n"),
+        F.lit(0).alias("s"),
+        *[F.col(f"`{lc}`").cast(right_types[rc]).alias(f"k{i}") for i, (lc, rc) in enumerate(pairs)],
+    )
+    missing = _any_null(right_keys)
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in right.columns]), F.lit(null_salt_buckets)) + 1
+    record_key = F.struct(
+        missing.alias("n"),
+        F.when(missing, spread).otherwise(F.lit(0)).cast("int").alias("s"),
+        *[F.col(f"`{rc}`").alias(f"k{i}") for i, rc in enumerate(right_keys)],
+    )
+    lhs = owners.withColumn("_jk", owner_key).alias("_l")
+    rhs = right.withColumn("_jk", record_key).alias("_r")
+    joined = lhs.join(rhs, F.col("_l._jk") == F.col("_r._jk"), "right")
     cols = [F.col(f"_r.`{c}`").alias(c) for c in same]
     cols += [F.col(f"_l.`{c}`").alias(c) for c in left.columns if c not in same]
     cols += [F.col(f"_r.`{c}`").alias(c) for c in right.columns if c not in same]
@@ -78,8 +92,16 @@ def right_join(left: DataFrame, right: DataFrame, key: str, null_salt_buckets: i
     return right_join_on_pairs(left, right, [(key, key)], null_salt_buckets)
 
 
-def unmatched(records: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+def unmatched(records: DataFrame, owners: DataFrame, key: str, null_salt_buckets: int = NULL_KEY_SALT_BUCKETS) -> DataFrame:
     """Records whose ``key`` is null or matches no owner (left anti join;
-    null keys never match)."""
-    owner_keys = owners.select(key).where(F.col(key).isNotNull())
-    return records.join(owner_keys, records[key] == owner_keys[key], "left_anti")
+    null keys never match). Null-key records are spread by the same struct
+    key as in :func:`right_join_on_pairs` instead of meeting in one task."""
+    owner_keys = owners.where(F.col(key).isNotNull()).select(
+        F.struct(F.lit(False).alias("n"), F.lit(0).alias("s"), F.col(key).alias("k0")).alias("_jk")
+    ).distinct()
+    missing = F.col(key).isNull()
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in records.columns]), F.lit(null_salt_buckets)) + 1
+    tagged = records.withColumn(
+        "_jk", F.struct(missing.alias("n"), F.when(missing, spread).otherwise(F.lit(0)).cast("int").alias("s"), F.col(key).alias("k0"))
+    )
+    return tagged.join(owner_keys, "_jk", "left_anti").drop("_jk")
