@@ -1,20 +1,25 @@
 """ROC AUC, exact and binned, per group, computed as distributed Spark jobs.
 
 Exact AUC is the Mann-Whitney statistic: the chance that a random positive
-outscores a random negative, ties counting half. It needs, for every distinct
-score, the number of negatives with a lower score -- a prefix sum in score
-order. No single task ever sees all scores:
+outscores a random negative, ties counting half,
+
+    U = sum over scores v of pos(v) * (negatives below v + neg(v) / 2).
+
+It needs a prefix count in score order, yet no task ever sees all scores:
 
 1. rows are reduced to one row per (group, distinct score) with positive and
    negative counts (map-side combine, so a hot score value is one row);
 2. those rows are range-partitioned by (group, score) -- Spark samples the
-   boundaries so partitions are balanced -- and persisted with their
-   partition number; a lost block is recomputed through the same shuffle
-   dependency, so the boundaries never change;
-3. per (group, partition) negative totals, a table of at most
-   partitions x groups rows, give each partition its offset;
-4. a window inside each (group, partition) adds the local prefix, and one
-   aggregation sums pos * (negatives below + half the tied negatives).
+   boundaries so partitions are balanced -- and each row is tagged with its
+   partition number, which orders the partitions by score;
+3. inside each (group, partition) a window gives the local prefix, and the
+   partition is reduced to (local U, positives, negatives);
+4. those summaries, at most partitions x groups rows, are combined:
+   U = sum of local U + positives * negatives of all earlier partitions.
+
+One plan, one pass over the distinct scores after the range exchange; the
+partition numbers are read right after that exchange, so a retried task sees
+the same boundaries.
 
 Binned AUC avoids the sort: per group, approximate quantiles of the score
 give at most ``num_bins - 1`` cut points; each row is placed in its bin by a
@@ -46,13 +51,6 @@ def _score_counts(df: DataFrame, score: str | Column, label: str | Column, by: S
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def _finish(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     n_pos = F.col("n_positive").cast("double")
     n_neg = (F.col("n_events") - F.col("n_positive")).cast("double")
@@ -69,39 +67,26 @@ def roc_auc(df: DataFrame, score: str | Column, label: str | Column, by: Sequenc
 
     Returns ``by..., n_events, n_positive, auc``; ``auc`` is null when a class
     is absent from the group. Rows with a null score or a label other than
-    0/1 are ignored. ``by`` must be a grouping of bounded cardinality (splits,
-    folds, types): the result, one row per group, is computed eagerly.
+    0/1 are ignored.
     """
     by = list(by)
-    spark = df.sparkSession
     counts = _score_counts(df, score, label, by)
-    # Persisted rather than recomputed: a lost cached block is rebuilt from the
-    # same shuffle dependency, so range boundaries (and partition numbers) hold.
-    ranged = counts.repartitionByRange(*by, "_score").withColumn("_part", F.spark_partition_id()).persist()
-    try:
-        part_totals = ranged.groupBy(*by, "_part").agg(F.sum("_neg").alias("_part_neg"))
-        earlier_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = part_totals.select(
-            *by, "_part", F.coalesce(F.sum("_part_neg").over(earlier_parts), F.lit(0)).alias("_offset")
-        )
-        # At most (partitions x groups) rows: safe to broadcast.
-        offsets = F.broadcast(offsets)
-        lower_scores = Window.partitionBy(*by, "_part").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-        local = ranged.withColumn("_below", F.coalesce(F.sum("_neg").over(lower_scores), F.lit(0)))
-        joined = local.join(offsets, _null_safe_on(local, offsets, [*by, "_part"]), "inner").select(
-            *[local[k] for k in by], local["_pos"], local["_neg"], local["_below"], offsets["_offset"]
-        )
-        sums = joined.groupBy(*by).agg(
-            F.sum(F.col("_pos") * (F.col("_offset") + F.col("_below") + 0.5 * F.col("_neg"))).alias("_u"),
-            F.sum(F.col("_pos") + F.col("_neg")).alias("n_events"),
-            F.sum("_pos").alias("n_positive"),
-        )
-        result = _finish(sums, by)
-        rows = result.collect()
-        schema = result.schema
-    finally:
-        ranged.unpersist()
-    return spark.createDataFrame(rows, schema)
+    ranged = counts.repartitionByRange(*by, "_score").withColumn("_part", F.spark_partition_id())
+    lower_scores = Window.partitionBy(*by, "_part").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_below", F.coalesce(F.sum("_neg").over(lower_scores), F.lit(0)))
+    per_part = local.groupBy(*by, "_part").agg(
+        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_u_local"),
+        F.sum("_pos").alias("_p"),
+        F.sum("_neg").alias("_n"),
+    )
+    earlier_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier_parts), F.lit(0)))
+    sums = per_part.groupBy(*by).agg(
+        F.sum(F.col("_u_local") + F.col("_p") * F.col("_offset")).alias("_u"),
+        F.sum(F.col("_p") + F.col("_n")).alias("n_events"),
+        F.sum("_p").alias("n_positive"),
+    )
+    return _finish(sums, by)
 
 
 def roc_auc_binned(
