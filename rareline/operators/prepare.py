@@ -35,7 +35,7 @@ def cast_columns(df: DataFrame, types: dict[str, str], safe: bool = False) -> Da
     that does not convert becomes null instead of failing the job (ANSI
     casts raise on bad input)."""
     def cast(c: str, t: str):
-        return F.try_cast(F.col(f"`{c}`"), t) if safe else F.col(f"`{c}`").cast(t)
+        return F.col(f"`{c}`").try_cast(t) if safe else F.col(f"`{c}`").cast(t)
 
     return df.select(*[cast(c, types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])
 

@@ -23,3 +23,17 @@ def lookup(df: DataFrame, column: str, value: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     return df.where(F.col(column) == F.lit(value).cast("string"))
+
+
+def from_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table from computed rows (statistics, coefficients, reports)
+    with a declared schema, so it can be queried, joined and written like any
+    other table. Meant for results sized by columns or classes."""
+    return spark.createDataFrame(rows, schema)
+
+
+def describe_schema(df: DataFrame) -> DataFrame:
+    """The columns of ``df`` as rows: ``position`` (1-based), ``column_name``
+    and ``data_type``. Reads no data."""
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
