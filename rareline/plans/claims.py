@@ -500,3 +500,56 @@ def claims_weighted_logistic(spark: SparkSession, folder: str) -> DataFrame:
         m.close()
     out = spark.createDataFrame(rows, table.schema)
     return out.select("position", "feature", "coefficient", F.lit(auc).cast("double").alias("test_auc"))
+
+
+def claims_category_information_value(spark: SparkSession, folder: str, smoothing: float = 0.5) -> DataFrame:
+    """Weight of evidence of every category value for reported fraud, and
+    the information value of its column, to rank text predictors before
+    encoding. With V values in a column, frauds F and legitimate claims L:
+
+        woe = ln(((n_fraud + a) / (F + a V)) / ((n_legit + a) / (L + a V)))
+        iv  = sum over the column's values of (fraud share - legit share) * woe
+
+    with ``a`` = ``smoothing`` keeping empty cells finite. Over distinct
+    claims labelled 'Y' or 'N'; null read as 'NONE'."""
+    rows = labelled_claims(spark, folder)
+    cats, _ = feature_roles(rows)
+    long = features.long_values(rows.select(LABEL, *cats), cats)
+    cells = long.groupBy("column_name", "value").agg(
+        F.count_if(F.col(LABEL) == POSITIVE).alias("n_fraud"), F.count_if(F.col(LABEL) == NEGATIVE).alias("n_legit")
+    )
+    from pyspark.sql import Window
+
+    col_w = Window.partitionBy("column_name")
+    a = F.lit(smoothing)
+    n_values = F.count(F.lit(1)).over(col_w)
+    fraud_share = (F.col("n_fraud") + a) / (F.sum("n_fraud").over(col_w) + a * n_values)
+    legit_share = (F.col("n_legit") + a) / (F.sum("n_legit").over(col_w) + a * n_values)
+    scored = cells.select(
+        "column_name", "value", "n_fraud", "n_legit",
+        F.log(fraud_share / legit_share).alias("woe"),
+        ((fraud_share - legit_share) * F.log(fraud_share / legit_share)).alias("_iv_part"),
+    )
+    return scored.select(
+        "column_name", "value", "n_fraud", "n_legit", "woe", F.sum("_iv_part").over(col_w).alias("information_value")
+    )
+
+
+def _information_value_sql() -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, coalesce({c}, 'NONE') AS value, fraud_reported FROM v" for c in CATEGORY_COLUMNS
+    )
+    return f"""
+WITH v AS ({_VALID_SQL}), l AS ({parts}),
+c AS (SELECT column_name, value, count(*) FILTER (WHERE fraud_reported = 'Y')::BIGINT AS n_fraud,
+             count(*) FILTER (WHERE fraud_reported = 'N')::BIGINT AS n_legit FROM l GROUP BY 1, 2),
+s AS (SELECT *, (n_fraud + 0.5) / (sum(n_fraud) OVER w + 0.5 * count(*) OVER w) AS fs,
+                (n_legit + 0.5) / (sum(n_legit) OVER w + 0.5 * count(*) OVER w) AS ls
+      FROM c WINDOW w AS (PARTITION BY column_name))
+SELECT column_name, value, n_fraud, n_legit, ln(fs / ls) AS woe,
+       sum((fs - ls) * ln(fs / ls)) OVER (PARTITION BY column_name) AS information_value
+FROM s
+"""
+
+
+CLAIMS_CATEGORY_INFORMATION_VALUE_SQL = _information_value_sql()

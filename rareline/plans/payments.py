@@ -479,3 +479,25 @@ def amount_binned_roc_auc(spark: SparkSession, folder: str, num_bins: int = 1000
     ev = with_type(payment_events(spark, folder, ["txn_type", "amount", "is_fraud"]))
     both = ev.select(F.explode(F.array(F.col("txn_type"), F.lit("ALL"))).alias("txn_type"), "amount", "is_fraud")
     return evaluation.roc_auc_binned(both, "amount", "is_fraud", by=["txn_type"], num_bins=num_bins, accuracy=10 * num_bins)
+
+
+def payment_fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, frauds, fraud rate and amount per hour of day (step 1 is hour
+    0), across the whole window: when in the day frauds concentrate."""
+    ev = payment_events(spark, folder, ["step", "amount", "is_fraud"])
+    hour = F.pmod(F.col("step") - 1, F.lit(24)).cast("int")
+    out = ev.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return out.select("hour", "n_events", "n_fraud", ratio("n_fraud", "n_events").alias("fraud_rate"), "total_amount")
+
+
+PAYMENT_FRAUD_RATE_BY_HOUR_SQL = f"""
+WITH {_EVENTS_CTE}
+SELECT ((step - 1) % 24)::INTEGER AS hour, count(*)::BIGINT AS n_events,
+       count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud,
+       (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate, sum(amount)::DOUBLE AS total_amount
+FROM events GROUP BY 1
+"""

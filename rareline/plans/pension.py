@@ -596,3 +596,27 @@ def pension_leave_explainer(spark: SparkSession, folder: str, k: int = N_SAMPLES
         model_table.unpersist()
     out = spark.createDataFrame(rows, "rank int, feature string, sign string, coefficient double")
     return out.withColumn("test_auc", F.lit(auc).cast("double"))
+
+
+def pension_holder_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder key in the payroll: rows (copies included), first and last
+    movement day, rows carrying a death marker and the earliest leave day of
+    those rows -- the span a holder was paid before a recorded death. Holders
+    with hundreds of rows are reduced map-side before the shuffle."""
+    rows = payroll(spark, folder).where(F.col(HOLDER_KEY).isNotNull())
+    marked = F.col(DEATH_MARKER).isNotNull()
+    return rows.groupBy(HOLDER_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("fecha_movimiento").alias("first_movement"),
+        F.max("fecha_movimiento").alias("last_movement"),
+        F.count_if(marked).alias("n_marked"),
+        F.min(F.when(marked, F.col("fecha_baja"))).alias("leave_date"),
+    )
+
+
+PENSION_HOLDER_TIMELINE_SQL = """
+SELECT hsid_pensiones_cliente, count(*)::BIGINT AS n_rows, min(fecha_movimiento) AS first_movement,
+       max(fecha_movimiento) AS last_movement, count(*) FILTER (WHERE muerto IS NOT NULL)::BIGINT AS n_marked,
+       min(fecha_baja) FILTER (WHERE muerto IS NOT NULL) AS leave_date
+FROM pension_payroll WHERE hsid_pensiones_cliente IS NOT NULL GROUP BY 1
+"""

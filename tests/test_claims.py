@@ -25,6 +25,7 @@ CASES = [
     (C.claims_category_fraud_rates, C.CLAIMS_CATEGORY_FRAUD_RATES_SQL),
     (C.claims_file_ingest, C.CLAIMS_FILE_INGEST_SQL),
     (C.claims_mixed_feature_vectors, C.CLAIMS_MIXED_FEATURE_VECTORS_SQL),
+    (C.claims_category_information_value, C.CLAIMS_CATEGORY_INFORMATION_VALUE_SQL),
 ]
 
 

@@ -31,6 +31,7 @@ CASES = [
     (PN.most_complete_columns, PN.MOST_COMPLETE_COLUMNS_SQL),
     (PN.payroll_balanced_samples_stacked, PN.PAYROLL_BALANCED_SAMPLES_STACKED_SQL),
     (PN.sample_overlap_report, PN.SAMPLE_OVERLAP_REPORT_SQL),
+    (PN.pension_holder_timeline, PN.PENSION_HOLDER_TIMELINE_SQL),
 ]
 
 
