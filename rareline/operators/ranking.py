@@ -24,11 +24,15 @@ def sort_rows(df: DataFrame, by: str, ascending: bool = True) -> DataFrame:
     return df.orderBy(F.col(by).asc_nulls_first() if ascending else F.col(by).desc_nulls_last())
 
 
-def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2) -> DataFrame:
+def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2, max_rows: int = 1_000_000) -> DataFrame:
     """The top ``floor(count * fraction)`` rows by ``order`` with ``rank``;
-    meant for small tables such as profiles (one row per column)."""
+    meant for small tables such as profiles (one row per column). The rows
+    are merged in one task, so a cut-off above ``max_rows`` is refused
+    rather than funnelled through it."""
     n = df.count()
     k = int(n * fraction)
+    if k > max_rows:
+        raise ValueError(f"top {k} rows would be merged in one task; sort the table and filter instead")
     if k <= 0:
         return top_k(df, order, 1).limit(0)
     return top_k(df, order, k)

@@ -44,9 +44,16 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under ``spark.rareline.output.dir``
-    (or under the checkpoint folder when that is unset)."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
+    """A fresh folder for one run of ``job`` under ``spark.rareline.output.dir``;
+    when that is unset, under the checkpoint folder, and failing that under
+    the warehouse folder (``spark.sql.warehouse.dir``), the cluster's shared
+    table location."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        try:
+            root = checkpoint_dir(spark)
+        except RuntimeError:
+            root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/rareline/{job}/{uuid.uuid4().hex}"
 
 
