@@ -23,7 +23,7 @@ the same boundaries.
 
 Binned AUC avoids the sort: per group, approximate quantiles of the score
 give at most ``num_bins - 1`` cut points; each row is placed in its bin by a
-vectorized binary search, bins are counted, and the ROC curve through the bin
+binary search in the JVM (Spark ML's Bucketizer), bins are counted, and the ROC curve through the bin
 edges is integrated by the trapezoid rule. Its error is bounded by the share
 of positive-negative pairs that fall into the same bin with different scores.
 """
@@ -33,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,21 +117,29 @@ def roc_auc_binned(
         .agg(F.percentile_approx("_score", probs, accuracy).alias("_cuts"))
         .collect()
     )
-    cuts = {r["_g"]: np.unique(np.asarray(r["_cuts"], dtype="float64")) for r in cuts_rows}
-
-    @F.pandas_udf("int")
-    def bin_of(groups: pd.Series, scores: pd.Series) -> pd.Series:
-        out = np.zeros(len(scores), dtype="int32")
-        g_values = groups.to_numpy()
-        s_values = scores.to_numpy(dtype="float64")
-        for g in pd.unique(g_values):
-            mask = g_values == g
-            edges = cuts.get(g)
-            if edges is not None and len(edges):
-                out[mask] = np.searchsorted(edges, s_values[mask], side="right")
-        return pd.Series(out)
-
-    binned = base.withColumn("_bin", bin_of(group_key, F.col("_score")))
+    inf = float("inf")
+    keys, splits = [], []
+    for r in cuts_rows:
+        cuts = np.unique(np.asarray(r["_cuts"], dtype="float64"))
+        cuts = cuts[np.isfinite(cuts)]
+        keys.append(r["_g"])
+        splits.append([-inf, *cuts.tolist(), inf])
+    # One score column per group (null outside it) with that group's cut
+    # points: Spark ML's Bucketizer places each value by binary search in the
+    # JVM; a value equal to a cut goes to the upper bin.
+    staged = base.withColumn("_g", group_key)
+    staged = staged.select(
+        "*", *[F.when(F.col("_g") == F.lit(k), F.col("_score")).alias(f"_s{i}") for i, k in enumerate(keys)]
+    )
+    bucketizer = Bucketizer(
+        splitsArray=splits,
+        inputCols=[f"_s{i}" for i in range(len(keys))],
+        outputCols=[f"_b{i}" for i in range(len(keys))],
+        handleInvalid="keep",
+    )
+    binned = bucketizer.transform(staged).withColumn(
+        "_bin", F.coalesce(*[F.col(f"_b{i}") for i in range(len(keys))]).cast("int")
+    )
     per_bin = binned.groupBy(*by, "_bin").agg(
         F.sum(F.when(F.col("_label") == 1.0, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_label") == 0.0, 1).otherwise(0)).cast("long").alias("_neg"),
