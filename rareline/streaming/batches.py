@@ -55,11 +55,13 @@ class BatchTable:
         return spark.read.schema(full).parquet(self.path)
 
     def before(self, spark: SparkSession, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-        """Distinct ``columns`` of the rows landed by batches before ``batch_id``."""
+        """``columns`` of the rows landed by batches before ``batch_id`` (the
+        batch folders are pruned by the filter; repeats are left in, as an
+        anti join does not need them removed)."""
         rows = self.read(spark)
         if rows is None:
             return None
-        return rows.where(F.col(BATCH_COLUMN) < batch_id).select(*columns).distinct()
+        return rows.where(F.col(BATCH_COLUMN) < batch_id).select(*columns)
 
     def first_per_key(self, spark: SparkSession, key: str) -> DataFrame:
         """One row per key, from the earliest batch that landed it."""
