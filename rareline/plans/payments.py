@@ -389,10 +389,13 @@ def payment_fraud_classifier(spark: SparkSession, folder: str, model_path: str |
 def payment_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the fraud model per feature, raw and multiplied by the
     feature's training standard deviation, plus the intercept (position -1)."""
-    frame = payment_model_frame(spark, folder)
-    model = fit_payment_model(frame)
-    train = frame.where(F.col("split") == "train").select(*[numeric_or_zero(c).alias(c) for c in PAYMENT_FEATURES])
-    sds = models.feature_std_devs(train, PAYMENT_FEATURES)
+    frame = payment_model_frame(spark, folder).persist()
+    try:
+        model = fit_payment_model(frame)
+        train = frame.where(F.col("split") == "train").select(*[numeric_or_zero(c).alias(c) for c in PAYMENT_FEATURES])
+        sds = models.feature_std_devs(train, PAYMENT_FEATURES)
+    finally:
+        frame.unpersist()
     return models.coefficient_table(spark, model, PAYMENT_FEATURES, sds)
 
 

@@ -565,6 +565,14 @@ FROM s GROUP BY 1
 """
 
 
+def leave_model_rows(spark: SparkSession, folder: str, k: int = N_SAMPLES, train_share: float = 0.7) -> DataFrame:
+    """The stacked balanced samples with ``split`` drawn on the payroll row
+    id: a record and all its sampled copies land on the same side."""
+    keyed = _keyed_training_table(spark, folder)
+    stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
+    return sampling.keyed_split(stacked, PAYROLL_KEY, train_share, "split")
+
+
 def pension_leave_explainer(spark: SparkSession, folder: str, k: int = N_SAMPLES, train_share: float = 0.7) -> DataFrame:
     """Fits the death-label classifier on the stacked balanced samples and
     explains it: test ROC AUC and signed coefficients per feature.
@@ -577,9 +585,7 @@ def pension_leave_explainer(spark: SparkSession, folder: str, k: int = N_SAMPLES
     """
     from rareline.operators import evaluation, features, models, reports
 
-    keyed = _keyed_training_table(spark, folder)
-    stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
-    split = sampling.keyed_split(stacked, PAYROLL_KEY, train_share, "split")
+    split = leave_model_rows(spark, folder, k, train_share)
     model_table = prepare.drop_columns(split, MODEL_DENYLIST)
     excluded = [PAYROLL_KEY, "g_id", "split", LABEL]
     cats, nums = features.split_roles(model_table, LABEL, excluded)

@@ -117,3 +117,15 @@ def test_right_join_null_keys_spread(spark):
     out = joins.right_join(left, right, "k")
     assert out.count() == 101
     assert out.where(F.col("a").isNotNull()).count() == 1
+
+
+def test_leave_split_never_leaks_a_record(spark, sf01):
+    rows = PN.leave_model_rows(spark, sf01).groupBy(PN.PAYROLL_KEY).agg(F.countDistinct("split").alias("n")).collect()
+    assert rows and all(r["n"] == 1 for r in rows)
+
+
+def test_leave_explainer_reports_signed_coefficients(spark, sf01):
+    rows = PN.pension_leave_explainer(spark, sf01).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert "g_id" not in {r["feature"] for r in rows}
+    assert len({r["test_auc"] for r in rows}) == 1
