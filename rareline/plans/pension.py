@@ -545,11 +545,10 @@ def pension_training_set_build(
         table_profile = profile.completeness_profile(keyed.drop(PAYROLL_KEY))
         write_csv(table_profile, f"{target}/completeness_profile", single_file=True)
         write_csv(profile.most_complete(table_profile), f"{target}/most_complete", single_file=True)
-        counts = spark.read.option("header", True).option("inferSchema", False).csv(f"{target}/stacked_samples")
-        per_sample = counts.groupBy(F.col("g_id").cast("int").alias("g_id")).agg(
+        per_sample = stacked.groupBy("g_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col(LABEL) == "1").alias("n_death"),
-            F.count_if(F.col(LABEL) == "0").alias("n_alive"),
+            F.count_if(F.col(LABEL) == 1).alias("n_death"),
+            F.count_if(F.col(LABEL) == 0).alias("n_alive"),
         )
         rows = per_sample.collect()
     finally:

@@ -9,11 +9,17 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Reads CSV files with a header. With ``schema`` the types are declared
     (no inference pass, and identifiers such as '00074490' stay text);
-    without it Spark infers them with an extra pass over the data."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    without it Spark infers them with an extra pass over the data. Quotes
+    inside fields are doubled (RFC 4180). ``multi_line`` reads quoted fields
+    that span lines, at the cost of one task per file."""
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
+    if multi_line:
+        reader = reader.option("multiLine", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -21,12 +27,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes ``df`` as CSV with a header to a new folder (fails if it
-    exists). Dates and timestamps are written as text in fixed formats.
+    exists). Dates and timestamps are written as text in fixed formats;
+    fields with separators, quotes or line breaks are quoted, quotes doubled.
     ``single_file`` funnels the data through one task: only for small
     outputs such as reports."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.option("header", True)
+        .option("escape", '"')
         .option("dateFormat", DATE_TEXT)
         .option("timestampFormat", TIMESTAMP_TEXT)
         .option("timestampNTZFormat", TIMESTAMP_TEXT)

@@ -89,3 +89,12 @@ def test_sql_over_binds_parameters(spark):
     out = sql.sql_over(spark, "SELECT v FROM t WHERE cliente_id = :key", {"key": "0000012345"}, t=df)
     assert [r["v"] for r in out.collect()] == [1]
     assert [r["column_name"] for r in sql.describe_schema(df).collect()] == ["cliente_id", "v"]
+
+
+def test_csv_keeps_quotes_and_line_breaks(spark, scratch_dir):
+    # Made-up free text with a separator, a quote and a line break.
+    df = spark.createDataFrame([(1, 'dijo "no", luego\nse fue'), (2, "plain")], "id int, note string")
+    path = os.path.join(scratch_dir, "notes")
+    files.write_csv(df, path)
+    back = files.read_csv(spark, path, "id int, note string", multi_line=True)
+    assert sorted(back.collect()) == sorted(df.collect())
