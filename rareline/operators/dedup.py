@@ -34,7 +34,7 @@ def earliest_copy(
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in [order_by] + [c for c in others if c != order_by]])
     picked = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
 def copies_per_key(df: DataFrame, key: str, min_copies: int = 2) -> DataFrame:
