@@ -1,16 +1,22 @@
-"""Exactly-once outputs for ``foreachBatch`` stream jobs.
+"""Stateful first arrivals and exactly-once outputs for stream jobs.
+
+Events may arrive however late and resent copies must count once, as their
+earliest copy. :func:`first_arrivals` is a streaming aggregation by key that
+keeps, in Spark's state store, the key's earliest copy (smallest arrival
+time, with the columns a job needs) and the micro-batch times at which the
+key was first and last seen (``current_timestamp()`` is the micro-batch
+time). In update mode each micro-batch hands over its changed keys;
+:func:`new_in_batch` keeps those first seen in this batch -- each event
+exactly once, as its earliest copy even when several copies share the
+batch. State lookups touch only the batch's keys, however long the stream.
+On restart Spark re-runs an uncommitted batch with the same input, state
+version and batch time.
 
 A :class:`BatchTable` is an append-only Parquet table with one folder per
-micro-batch (``batch_id=<n>``). Structured Streaming's checkpoint records
-which batches are planned and committed, so after a restart a batch is
-either skipped (committed) or run again with the same input. A batch whose
-folder is already complete (``_SUCCESS`` present) is not written again, and
-readers collapse any row a crashed attempt left twice, so each output row
-counts once. Jobs keep their "already seen" keys in such a table too, and
-compare a batch only against *earlier* batches, so re-running a batch gives
-the same rows.
-
-Nothing is ever deleted or overwritten.
+micro-batch (``batch_id=<n>``). A batch whose folder is complete
+(``_SUCCESS`` present) is not written again, and views collapse any row a
+crashed attempt left twice, so each output row counts once. Nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -54,15 +60,6 @@ class BatchTable:
         full = StructType(self.schema.fields + [StructField(BATCH_COLUMN, IntegerType())])
         return spark.read.schema(full).parquet(self.path)
 
-    def before(self, spark: SparkSession, batch_id: int, columns: Sequence[str]) -> DataFrame | None:
-        """``columns`` of the rows landed by batches before ``batch_id`` (the
-        batch folders are pruned by the filter; repeats are left in, as an
-        anti join does not need them removed)."""
-        rows = self.read(spark)
-        if rows is None:
-            return None
-        return rows.where(F.col(BATCH_COLUMN) < batch_id).select(*columns)
-
     def first_per_key(self, spark: SparkSession, key: str) -> DataFrame:
         """One row per key, from the earliest batch that landed it."""
         rows = self.read(spark)
@@ -73,6 +70,18 @@ class BatchTable:
         picked = rows.groupBy(key).agg(packed)
         return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others]).select(*[f.name for f in self.schema.fields])
 
+    def last_per_key(self, spark: SparkSession, key: str) -> DataFrame:
+        """One row per key, from the latest batch that landed it (for tables
+        that receive each changed key's current value: an upsert kept as a
+        change log)."""
+        rows = self.read(spark)
+        if rows is None:
+            return spark.createDataFrame([], self.schema)
+        others = [f.name for f in self.schema.fields if f.name != key]
+        packed = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in others])).alias("_v")
+        picked = rows.groupBy(key).agg(packed)
+        return picked.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in [f.name for f in self.schema.fields]])
+
     def once_per_batch(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Rows with a repeat from a crashed attempt collapsed: one per
         (keys, batch)."""
@@ -82,10 +91,25 @@ class BatchTable:
         return rows.dropDuplicates([*keys, BATCH_COLUMN])
 
 
-def new_keys(batch: DataFrame, ledger: BatchTable, batch_id: int, key: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` no earlier batch has landed in ``ledger``."""
-    prior = ledger.before(batch.sparkSession, batch_id, [key])
-    return batch if prior is None else batch.join(prior, key, "left_anti")
+def first_arrivals(stream: DataFrame, key: str, columns: Sequence[str], arrival: str | None = None) -> DataFrame:
+    """Streaming aggregation by ``key``: ``_first``, the earliest copy (by
+    ``arrival``, then by the other columns) of ``columns``, and
+    ``_first_seen`` / ``_last_seen``, the micro-batch times at which the key
+    was first and last seen. Run it in update mode and pass each batch's
+    changes through :func:`new_in_batch`."""
+    ordered = ([arrival] if arrival else []) + [c for c in columns if c not in (key, arrival)]
+    seen = stream.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy(key).agg(
+        F.min(F.struct(*[F.col(c) for c in ordered])).alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+
+def new_in_batch(changed: DataFrame, key: str) -> DataFrame:
+    """The keys of a micro-batch's changes that were seen for the first time
+    in this batch, each as its earliest copy (flattened)."""
+    return changed.where(F.col("_first_seen") == F.col("_last_seen")).select(key, "_first.*")
 
 
 def run_to_end(
@@ -93,12 +117,19 @@ def run_to_end(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     query_name: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Runs ``handler`` on every micro-batch of ``stream`` until all data
     available now is processed (``availableNow`` trigger), keeping progress
-    in ``checkpoint`` so that the next run resumes after the last committed
-    batch. For a continuously running job use ``start_stream``."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    and operator state in ``checkpoint`` so that the next run resumes after
+    the last committed batch. For a continuously running job use
+    ``start_stream``."""
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+    )
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start()
@@ -111,11 +142,13 @@ def start_stream(
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     interval: str = "1 minute",
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Starts ``handler`` on micro-batches every ``interval``; returns the
     running query."""
     return (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
         .start()

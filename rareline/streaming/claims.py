@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rareline.operators import features, models
 from rareline.operators.models import fit_logistic
-from rareline.streaming.batches import BatchTable, file_stream, new_keys, run_to_end
+from rareline.streaming.batches import BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
 
 KEY = "policy_number"
 
@@ -36,8 +36,12 @@ class ClaimScoring:
         self.model = PipelineModel.load(model_path)
         self.scores = BatchTable(f"{out}/scores", "policy_number bigint, p_fraud double, prediction int")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_keys(batch.dropDuplicates([KEY]), self.scores, batch_id, KEY)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Per policy its first arrival (copies of a claim are exact)."""
+        return first_arrivals(stream, KEY, [c for c in stream.columns if c != KEY])
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        fresh = new_in_batch(changed, KEY)
         scored = models.score(self.model.stages[-1], PipelineModel(stages=self.model.stages[:-1]).transform(fresh))
         self.scores.write(
             scored.select(KEY, F.col("p_positive").alias("p_fraud"), F.col("predicted").alias("prediction")), batch_id
@@ -49,6 +53,6 @@ class ClaimScoring:
 
 def run_claim_scoring(spark: SparkSession, landing: str, schema, out: str, checkpoint: str, model_path: str) -> DataFrame:
     job = ClaimScoring(out, model_path)
-    run_to_end(file_stream(spark, landing, schema), job, checkpoint)
+    run_to_end(job.transform(file_stream(spark, landing, schema)), job, checkpoint)
     return job.view(spark)
 

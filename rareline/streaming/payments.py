@@ -1,14 +1,15 @@
 """Stream jobs over arriving payment events.
 
 Payments arrive in ``ingest_ts`` order. An event is one ``txn_id``: resent
-copies count once, and the event is its earliest-arriving copy. Events may
-arrive however late, so no watermark bounds the "already seen" set; it is
-kept as a ledger table keyed by ``txn_id`` (see :mod:`rareline.streaming.batches`).
-Within a micro-batch the earliest copy is chosen explicitly, which a
-streaming ``dropDuplicates`` would not guarantee.
-
-Each job is a ``foreachBatch`` handler plus a view over its output tables;
-``run_*`` functions run a job over all available files and return the view.
+copies count once, as the earliest-arriving copy, and events may arrive
+however late (no watermark can bound what has been seen). Every job starts
+from :func:`rareline.streaming.batches.first_arrivals`, a stateful
+aggregation by ``txn_id``, so each micro-batch yields the events that are
+new in it, exactly once; the job then lands its own output for the batch.
+
+Each job object has ``transform`` (the streaming part), ``__call__`` (the
+``foreachBatch`` handler) and ``view`` (its result table); ``run_*``
+functions run a job over every file available in a landing folder.
 """
 
 from __future__ import annotations
@@ -18,75 +19,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareline.functions.columns import normalized_text
-from rareline.operators import dedup, features, models
+from rareline.operators import features, models
 from rareline.plans.ingest import PAYMENT_SCHEMA
 from rareline.plans.payments import LARGE_TRANSFER, PAYMENT_FEATURES
-from rareline.streaming.batches import BatchTable, file_stream, new_keys, run_to_end
+from rareline.streaming.batches import BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
 
 EVENT_KEY = "txn_id"
 ARRIVAL = "ingest_ts"
+PAYMENT_COLUMNS = [c.strip().split(" ")[0] for c in PAYMENT_SCHEMA.split(",")]
 
 
 def payment_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     return file_stream(spark, landing, PAYMENT_SCHEMA, files_per_batch)
 
 
-def fresh_events(batch: DataFrame, ledger: BatchTable, batch_id: int, columns: list[str] | None = None) -> DataFrame:
-    """The batch's events not seen before: earliest copy per ``txn_id``
-    within the batch, minus ids landed by earlier batches."""
-    first = dedup.earliest_copy(batch, EVENT_KEY, ARRIVAL, columns)
-    return new_keys(first, ledger, batch_id, EVENT_KEY)
+class _EventJob:
+    """Shared streaming part: first arrival of every event, keeping only
+    ``columns`` in the state."""
 
+    columns: list[str] = PAYMENT_COLUMNS
 
-# --------------------------------------------------------------------------
-# Event table
-# --------------------------------------------------------------------------
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream, EVENT_KEY, self.columns, ARRIVAL)
 
+    def run(self, spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
+        run_to_end(self.transform(payment_stream(spark, landing)), self, checkpoint)
+        return self.view(spark)
 
-class EventIngest:
+
+class EventIngest(_EventJob):
     """Appends each event once, as its first-arriving copy, to ``<out>/events``."""
 
     def __init__(self, out: str):
         self.events = BatchTable(f"{out}/events", PAYMENT_SCHEMA)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.write(fresh_events(batch, self.events, batch_id), batch_id)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.events.write(new_in_batch(changed, EVENT_KEY), batch_id)
 
     def view(self, spark: SparkSession) -> DataFrame:
         return self.events.first_per_key(spark, EVENT_KEY)
 
 
-def run_event_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    job = EventIngest(out)
-    run_to_end(payment_stream(spark, landing), job, checkpoint)
-    return job.view(spark)
-
-
-# --------------------------------------------------------------------------
-# Running aggregates
-# --------------------------------------------------------------------------
-
+class HourlyFraud(_EventJob):
+    """Per-step counts of events, frauds and amount; late events, however
+    late, update their own step. Each batch lands the new events' sums per
+    step; the view adds them up."""
 
-class HourlyFraud:
-    """Per-step counts of events, frauds and amount; late events update
-    their own step. Each batch lands its partial sums; the view adds them."""
+    columns = [EVENT_KEY, ARRIVAL, "step", "amount", "is_fraud"]
 
     def __init__(self, out: str):
-        self.seen = BatchTable(f"{out}/seen", "txn_id bigint")
         self.partials = BatchTable(f"{out}/hourly", "step int, n_events bigint, n_fraud bigint, total_amount double")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_events(batch, self.seen, batch_id, ["step", "amount", "is_fraud"]).persist()
-        try:
-            self.seen.write(fresh.select(EVENT_KEY), batch_id)
-            sums = fresh.groupBy("step").agg(
-                F.count(F.lit(1)).alias("n_events"),
-                F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
-                F.sum("amount").alias("total_amount"),
-            )
-            self.partials.write(sums, batch_id)
-        finally:
-            fresh.unpersist()
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        sums = new_in_batch(changed, EVENT_KEY).groupBy("step").agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+            F.sum("amount").alias("total_amount"),
+        )
+        self.partials.write(sums, batch_id)
 
     def view(self, spark: SparkSession) -> DataFrame:
         parts = self.partials.once_per_batch(spark, ["step"])
@@ -97,36 +87,27 @@ class HourlyFraud:
         )
 
 
-def run_hourly_fraud(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    job = HourlyFraud(out)
-    run_to_end(payment_stream(spark, landing), job, checkpoint)
-    return job.view(spark)
-
-
-class AccountTotals:
+class AccountTotals(_EventJob):
     """Per paying account: events, amount sent, frauds and the largest step.
-    Each batch lands the changed accounts' increments (an upsert kept as a
-    change log); the view combines them into current totals."""
+    Each batch upserts the changed accounts as increments (a change log);
+    the view combines them into current totals. A restart resumes from the
+    saved state."""
+
+    columns = [EVENT_KEY, ARRIVAL, "name_orig", "step", "amount", "is_fraud"]
 
     def __init__(self, out: str):
-        self.seen = BatchTable(f"{out}/seen", "txn_id bigint")
         self.changes = BatchTable(
             f"{out}/account_changes", "name_orig string, n_events bigint, total_amount double, n_fraud bigint, last_step int"
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_events(batch, self.seen, batch_id, ["name_orig", "step", "amount", "is_fraud"]).persist()
-        try:
-            self.seen.write(fresh.select(EVENT_KEY), batch_id)
-            changed = fresh.groupBy("name_orig").agg(
-                F.count(F.lit(1)).alias("n_events"),
-                F.sum("amount").alias("total_amount"),
-                F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
-                F.max("step").alias("last_step"),
-            )
-            self.changes.write(changed, batch_id)
-        finally:
-            fresh.unpersist()
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        increments = new_in_batch(changed, EVENT_KEY).groupBy("name_orig").agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.sum("amount").alias("total_amount"),
+            F.count_if(F.col("is_fraud") == 1).alias("n_fraud"),
+            F.max("step").alias("last_step"),
+        )
+        self.changes.write(increments, batch_id)
 
     def view(self, spark: SparkSession) -> DataFrame:
         parts = self.changes.once_per_batch(spark, ["name_orig"])
@@ -138,61 +119,63 @@ class AccountTotals:
         )
 
 
-def run_account_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    job = AccountTotals(out)
-    run_to_end(payment_stream(spark, landing), job, checkpoint)
-    return job.view(spark)
-
-
-# --------------------------------------------------------------------------
-# Alerts and scores
-# --------------------------------------------------------------------------
-
-
-class LargeTransferAlerts:
+class LargeTransferAlerts(_EventJob):
     """One alert per TRANSFER event above the amount limit, stamped with the
     arrival time of its first copy; resent copies raise no second alert."""
 
+    columns = [EVENT_KEY, ARRIVAL, "txn_type", "step", "name_orig", "name_dest", "amount"]
+
     def __init__(self, out: str, limit: float = LARGE_TRANSFER):
         self.limit = limit
         self.alerts = BatchTable(
             f"{out}/alerts", "txn_id bigint, step int, name_orig string, name_dest string, amount double, alert_ts timestamp_ntz"
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        due = batch.where((normalized_text("txn_type") == "TRANSFER") & (F.col("amount") > F.lit(self.limit)))
-        fresh = fresh_events(due, self.alerts, batch_id, ["step", "name_orig", "name_dest", "amount"])
-        self.alerts.write(fresh.withColumnRenamed(ARRIVAL, "alert_ts"), batch_id)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        fresh = new_in_batch(changed, EVENT_KEY)
+        due = fresh.where((normalized_text("txn_type") == "TRANSFER") & (F.col("amount") > F.lit(self.limit)))
+        self.alerts.write(due.withColumnRenamed(ARRIVAL, "alert_ts"), batch_id)
 
     def view(self, spark: SparkSession) -> DataFrame:
         return self.alerts.first_per_key(spark, EVENT_KEY)
 
 
-def run_large_transfer_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    job = LargeTransferAlerts(out)
-    run_to_end(payment_stream(spark, landing), job, checkpoint)
-    return job.view(spark)
-
-
-class EventScoring:
+class EventScoring(_EventJob):
     """Scores each event once, from its first copy, with a fraud model
     loaded when the job starts."""
 
+    columns = [EVENT_KEY, ARRIVAL, *PAYMENT_FEATURES]
+
     def __init__(self, out: str, model_path: str):
         self.model = LogisticRegressionModel.load(model_path)
         self.scores = BatchTable(f"{out}/scores", "txn_id bigint, probability double, prediction int")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_events(batch, self.scores, batch_id, PAYMENT_FEATURES)
-        vectors = features.fill_and_assemble(fresh, PAYMENT_FEATURES)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        vectors = features.fill_and_assemble(new_in_batch(changed, EVENT_KEY), PAYMENT_FEATURES)
         scored = models.score(self.model, vectors)
-        self.scores.write(scored.select(EVENT_KEY, F.col("p_positive").alias("probability"), F.col("predicted").alias("prediction")), batch_id)
+        self.scores.write(
+            scored.select(EVENT_KEY, F.col("p_positive").alias("probability"), F.col("predicted").alias("prediction")), batch_id
+        )
 
     def view(self, spark: SparkSession) -> DataFrame:
         return self.scores.first_per_key(spark, EVENT_KEY)
 
 
+def run_event_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+    return EventIngest(out).run(spark, landing, checkpoint)
+
+
+def run_hourly_fraud(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+    return HourlyFraud(out).run(spark, landing, checkpoint)
+
+
+def run_account_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+    return AccountTotals(out).run(spark, landing, checkpoint)
+
+
+def run_large_transfer_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
+    return LargeTransferAlerts(out).run(spark, landing, checkpoint)
+
+
 def run_event_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, model_path: str) -> DataFrame:
-    job = EventScoring(out, model_path)
-    run_to_end(payment_stream(spark, landing), job, checkpoint)
-    return job.view(spark)
+    return EventScoring(out, model_path).run(spark, landing, checkpoint)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rareline.operators import dedup
-from rareline.streaming.batches import BatchTable, file_stream, new_keys, run_to_end
+from rareline.streaming.batches import BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
 
 PAYROLL_SCHEMA = (
     "ssid_datos_nomina bigint, hsid_pensiones_cliente bigint, numero_cliente_id string, poliza_id string, "
@@ -30,10 +29,13 @@ class DeathEvents:
             f"{out}/deaths", "ssid_datos_nomina bigint, hsid_pensiones_cliente bigint, fecha_baja date, first_load timestamp_ntz"
         )
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        marked = batch.where(F.col("muerto").isNotNull())
-        first = dedup.earliest_copy(marked, KEY, "carga_dt", ["hsid_pensiones_cliente", "fecha_baja"])
-        fresh = new_keys(first, self.deaths, batch_id, KEY)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """Marked rows only; per payroll row id its first load (state)."""
+        marked = stream.where(F.col("muerto").isNotNull())
+        return first_arrivals(marked, KEY, ["carga_dt", "hsid_pensiones_cliente", "fecha_baja"], "carga_dt")
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        fresh = new_in_batch(changed, KEY)
         self.deaths.write(fresh.withColumnRenamed("carga_dt", "first_load"), batch_id)
 
     def view(self, spark: SparkSession) -> DataFrame:
@@ -42,5 +44,5 @@ class DeathEvents:
 
 def run_death_events(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     job = DeathEvents(out)
-    run_to_end(file_stream(spark, landing, PAYROLL_SCHEMA), job, checkpoint)
+    run_to_end(job.transform(file_stream(spark, landing, PAYROLL_SCHEMA)), job, checkpoint)
     return job.view(spark)

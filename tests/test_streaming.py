@@ -40,17 +40,19 @@ def test_stream_jobs_restart_and_replay(spark, odd_dir, scratch_dir):
         "alerts": S.LargeTransferAlerts(os.path.join(scratch_dir, "alerts")),
     }
     checkpoints = {k: os.path.join(scratch_dir, f"ck-{k}") for k in jobs}
+    def run_all():
+        for k, job in jobs.items():
+            run_to_end(job.transform(S.payment_stream(spark, landing)), job, checkpoints[k])
+
     land(rows, "ingest_ts", landing, 6, range(0, 3))
-    for k, job in jobs.items():
-        run_to_end(S.payment_stream(spark, landing), job, checkpoints[k])
-    # Restart: more files arrive, the same checkpoints resume.
+    run_all()
+    # Restart: more files arrive, the same checkpoints (progress and state) resume.
     land(rows, "ingest_ts", landing, 6, range(3, 6))
-    for k, job in jobs.items():
-        run_to_end(S.payment_stream(spark, landing), job, checkpoints[k])
+    run_all()
     # Replay of a committed batch (as after a crash before the commit mark).
     first_files = spark.read.parquet(landing)
-    jobs["hourly"](first_files.limit(500), 0)
-    jobs["alerts"](first_files.limit(500), 0)
+    jobs["hourly"](jobs["hourly"].transform(first_files.limit(500)), 0)
+    jobs["alerts"](jobs["alerts"].transform(first_files.limit(500)), 0)
 
     assert_same_rows(jobs["ingest"].view(spark), odd_dir, f"{EVENTS} SELECT * FROM e")
     assert_same_rows(
@@ -78,7 +80,7 @@ def test_death_events_stream(spark, odd_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     land(rows, "carga_dt", landing, 4, range(4))
     job = SP.DeathEvents(os.path.join(scratch_dir, "out"))
-    run_to_end(SP.file_stream(spark, landing, SP.PAYROLL_SCHEMA), job, os.path.join(scratch_dir, "ck"))
+    run_to_end(job.transform(SP.file_stream(spark, landing, SP.PAYROLL_SCHEMA)), job, os.path.join(scratch_dir, "ck"))
     assert_same_rows(
         job.view(spark),
         odd_dir,
