@@ -105,7 +105,7 @@ def test_naive_bayes_closed_form(spark, sf01):
         theta.append(np.log((s + 1) / (s.sum() + d)))
     xt = test[cols].to_numpy(dtype=float)
     joint = np.stack([log_prior[c] + xt @ theta[c] for c in (0, 1)], axis=1)
-    p1 = 1 / (1 + np.exp(joint[:, 0] - joint[:, 1]))
+    p1 = np.exp(-np.logaddexp(0.0, joint[:, 0] - joint[:, 1]))
     expected = dict(zip(test[C.KEY], p1))
     got = {r[C.KEY]: r for r in C.claims_naive_bayes(spark, sf01).collect()}
     assert got.keys() == expected.keys()
