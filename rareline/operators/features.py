@@ -198,13 +198,20 @@ def vector_long_form(
     return exploded.select(*cols)
 
 
-def numeric_long_form(df: DataFrame, key: str, columns: Sequence[str], label: str | None = None) -> DataFrame:
+def numeric_long_form(
+    df: DataFrame, key: str, columns: Sequence[str], label: str | None = None, nan_as_zero: bool = False
+) -> DataFrame:
     """Long form straight from numeric columns, without a vector: ``key,
-    position, feature, value[, label]``; null and NaN values read as 0.0."""
+    position, feature, value[, label]``; null values read as 0.0 (NaN too
+    with ``nan_as_zero``, as the model inputs read it)."""
+    def value(c: str):
+        v = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        return F.nanvl(v, F.lit(0.0)) if nan_as_zero else v
+
     items = F.array(
-        *[F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"), numeric_or_zero(c).alias("value")) for i, c in enumerate(columns)]
+        *[F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"), value(c).alias("value")) for i, c in enumerate(columns)]
     )
-    out = df.select(key, *([numeric_or_zero(label).alias("label")] if label else []), F.explode(items).alias("_it"))
+    out = df.select(key, *([value(label).alias("label")] if label else []), F.explode(items).alias("_it"))
     cols = [key, F.col("_it.position").cast("int").alias("position"), F.col("_it.feature").alias("feature"), F.col("_it.value").alias("value")]
     if label:
         cols.append("label")

@@ -317,7 +317,8 @@ WHERE (p.is_fraud = 0 AND {_u_sql('sample0', 'p.txn_id')} < c.np / c.n)
 
 def payment_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's seven model features and label in long form:
-    ``txn_id, position, feature, value, label`` (null read as 0.0)."""
+    ``txn_id, position, feature, value, label`` (null read as 0.0; NaN is
+    kept, although the model itself reads it as 0.0)."""
     ev = payment_events(spark, folder, PAYMENT_FEATURES + [PAYMENT_LABEL])
     return features.numeric_long_form(ev, "txn_id", PAYMENT_FEATURES, PAYMENT_LABEL)
 
@@ -328,7 +329,7 @@ def _long_sql(select_features: bool) -> str:
         name = f"'{c}' AS feature, " if select_features else ""
         parts.append(
             f"SELECT txn_id, {i} AS position, {name}"
-            f"CASE WHEN isnan({c}::DOUBLE) THEN 0.0 ELSE coalesce({c}::DOUBLE, 0.0) END AS value, "
+            f"coalesce({c}::DOUBLE, 0.0) AS value, "
             f"is_fraud::DOUBLE AS label FROM events"
         )
     return f"WITH {_EVENTS_CTE}\n" + "\nUNION ALL\n".join(parts)
