@@ -238,3 +238,30 @@ def positional_long_form(df: DataFrame, key: str) -> DataFrame:
 
 def fit_encoder(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], features_col: str = "features") -> PipelineModel:
     return mixed_feature_pipeline(categorical, numeric, features_col).fit(train)
+
+
+def vectorize_numeric(df: DataFrame, columns: Sequence[str], label: str, features_col: str = "features") -> DataFrame:
+    """The training set of numeric ``columns``: ``features`` (columns in the
+    given order, null and NaN as 0) and ``label`` as double."""
+    return fill_and_assemble(df, columns, features_col).select(features_col, F.col(label).cast("double").alias("label"))
+
+
+def vectorize_positional(df: DataFrame, features_col: str = "features") -> DataFrame:
+    """The training set by position: the last column is the label and all
+    others (numeric only; text or dates raise ``TypeError``) the features."""
+    bad = [f.name for f in df.schema.fields if not isinstance(f.dataType, NUMERIC_TYPES)]
+    if bad:
+        raise TypeError(f"non-numeric columns in a positional projection: {bad}")
+    *feats, label = df.columns
+    return vectorize_numeric(df, feats, label, features_col)
+
+
+def index_label(df: DataFrame, label: str, positive: str | None = None, out: str = "label") -> DataFrame:
+    """Adds a 0.0/1.0 ``out`` column: 1.0 for ``positive`` when it is given
+    (the event class stays 1 however rare), otherwise by frequency (the
+    most frequent value is 0.0, ties by value). Rows with a null label get
+    null."""
+    if positive is not None:
+        return df.withColumn(out, F.when(F.col(label).isNull(), None).when(F.col(label) == positive, 1.0).otherwise(0.0))
+    codes = label_index_map(df, label, "").select(F.col("value").alias("_v"), F.col("freq_label").alias(out))
+    return df.join(F.broadcast(codes), df[label] == codes["_v"], "left").drop("_v")

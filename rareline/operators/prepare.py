@@ -96,3 +96,11 @@ def filter_class(df: DataFrame, label: str, value) -> DataFrame:
 
 def filter_nulls(df: DataFrame, column: str, is_null: bool = True) -> DataFrame:
     return df.where(F.col(column).isNull() if is_null else F.col(column).isNotNull())
+
+
+def mismatch_audit(df: DataFrame, left: str, right: str, keep: Sequence[str], flag: str = "flag") -> DataFrame:
+    """Rows whose ``left`` and ``right`` values are not exactly equal -- a
+    null on either side counts as a mismatch -- with the ``keep`` columns,
+    both values and the 0 flag."""
+    flagged = df.withColumn(flag, equality_flag(left, right))
+    return flagged.where(F.col(flag) == 0).select(*keep, left, right, flag)

@@ -98,3 +98,30 @@ def test_csv_keeps_quotes_and_line_breaks(spark, scratch_dir):
     files.write_csv(df, path)
     back = files.read_csv(spark, path, "id int, note string", multi_line=True)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_mismatch_audit_lists_nulls(spark):
+    df = spark.createDataFrame([(1, "a", "a"), (2, "a", "A"), (3, None, "b"), (4, None, None)], "k int, l string, r string")
+    out = sorted(r["k"] for r in prepare.mismatch_audit(df, "l", "r", ["k"]).collect())
+    assert out == [2, 3, 4]
+
+
+def test_vectorize_positional_and_numeric(spark):
+    from rareline.operators import features
+
+    df = spark.createDataFrame([(1.0, None, 1), (float("nan"), 2.0, 0)], "a double, b double, y int")
+    rows = features.vectorize_positional(df).collect()
+    assert [r["features"].toArray().tolist() for r in rows] == [[1.0, 0.0], [0.0, 2.0]]
+    assert [r["label"] for r in rows] == [1.0, 0.0]
+    with pytest.raises(TypeError):
+        features.vectorize_positional(spark.createDataFrame([("x", 1)], "a string, y int"))
+
+
+def test_index_label_by_frequency_and_by_positive(spark):
+    from rareline.operators import features
+
+    df = spark.createDataFrame([("Y",), ("N",), ("N",), (None,)], "f string")
+    freq = {r["f"]: r["label"] for r in features.index_label(df, "f").collect()}
+    assert freq == {"N": 0.0, "Y": 1.0, None: None}
+    pos = {r["f"]: r["label"] for r in features.index_label(df, "f", positive="Y").collect()}
+    assert pos == {"N": 0.0, "Y": 1.0, None: None}
