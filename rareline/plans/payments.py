@@ -505,3 +505,48 @@ SELECT ((step - 1) % 24)::INTEGER AS hour, count(*)::BIGINT AS n_events,
        (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate, sum(amount)::DOUBLE AS total_amount
 FROM events GROUP BY 1
 """
+
+
+def payment_account_velocity(spark: SparkSession, folder: str, window_steps: int = 24) -> DataFrame:
+    """Bursts per paying account: events and amount sent within any window of
+    ``window_steps`` consecutive steps (a day), and the largest such window
+    per account -- accounts drained in a burst stand out before the drain.
+
+    Events are first reduced per (account, step) with map-side combine, so a
+    hot account becomes at most one row per step (744 in the window) before
+    the per-account range window runs; no account's rows meet in one task.
+    Returns ``name_orig, n_events, total_amount, peak_events, peak_amount,
+    peak_step`` (the last step of the first window reaching ``peak_events``).
+    """
+    from pyspark.sql import Window
+
+    ev = payment_events(spark, folder, ["name_orig", "step", "amount"])
+    per_step = ev.groupBy("name_orig", "step").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_a"))
+    rolling = Window.partitionBy("name_orig").orderBy("step").rangeBetween(-(window_steps - 1), 0)
+    windows = per_step.select(
+        "name_orig", "step", "_n", "_a",
+        F.sum("_n").over(rolling).alias("_wn"),
+        F.sum("_a").over(rolling).alias("_wa"),
+    )
+    return windows.groupBy("name_orig").agg(
+        F.sum("_n").alias("n_events"),
+        F.sum("_a").alias("total_amount"),
+        F.max("_wn").alias("peak_events"),
+        F.max("_wa").alias("peak_amount"),
+        F.min_by("step", F.struct(-F.col("_wn"), F.col("step"))).cast("int").alias("peak_step"),
+    )
+
+
+PAYMENT_ACCOUNT_VELOCITY_SQL = f"""
+WITH {_EVENTS_CTE}, s AS (
+  SELECT name_orig, step, count(*) AS n, sum(amount) AS a FROM events GROUP BY 1, 2
+), w AS (
+  SELECT name_orig, step, n, a,
+         sum(n) OVER (PARTITION BY name_orig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS wn,
+         sum(a) OVER (PARTITION BY name_orig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS wa
+  FROM s
+)
+SELECT name_orig, sum(n)::BIGINT AS n_events, sum(a)::DOUBLE AS total_amount, max(wn)::BIGINT AS peak_events,
+       max(wa)::DOUBLE AS peak_amount, arg_min(step, (-wn, step))::INTEGER AS peak_step
+FROM w GROUP BY 1
+"""

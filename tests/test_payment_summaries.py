@@ -25,6 +25,7 @@ CASES = [
     (P.positional_feature_vectors, P.POSITIONAL_FEATURE_VECTORS_SQL),
     (P.amount_roc_auc_by_type, P.AMOUNT_ROC_AUC_BY_TYPE_SQL),
     (P.payment_fraud_rate_by_hour, P.PAYMENT_FRAUD_RATE_BY_HOUR_SQL),
+    (P.payment_account_velocity, P.PAYMENT_ACCOUNT_VELOCITY_SQL),
 ]
 
 
