@@ -219,3 +219,45 @@ UNION ALL
 SELECT 'pension_payroll', (SELECT count(*) FROM pension_payroll)::BIGINT,
        (SELECT count(*) FROM (DESCRIBE pension_payroll))::INTEGER
 """
+
+
+# --------------------------------------------------------------------------
+# Database reads (JDBC)
+# --------------------------------------------------------------------------
+
+
+def payments_db_read(
+    spark: SparkSession,
+    connection: str = "payments",
+    table: str = "payment_txns",
+    where: str | None = None,
+    num_slices: int = 64,
+) -> DataFrame:
+    """Reads the payments table from a database: the query (with the optional
+    ``where`` filter) is pushed to the database whole, and read in
+    ``num_slices`` parallel ``txn_id`` ranges whose bounds the database
+    computes. Types are the database's declared types. URL and credentials
+    come from ``spark.rareline.jdbc.<connection>.*``, never from code."""
+    from rareline.sources import jdbc
+
+    url, props = jdbc.connection_from_conf(spark, connection)
+    query = f"SELECT * FROM {table}" + (f" WHERE {where}" if where else "")
+    bounds = jdbc.key_bounds(spark, url, f"({query}) q", "txn_id", props)
+    return jdbc.read_query(spark, url, query, props, key="txn_id", num_slices=num_slices, bounds=bounds)
+
+
+def pension_tables_extract_jdbc(
+    spark: SparkSession, out_dir: str, connection: str = "pension", num_slices: int = 64
+) -> DataFrame:
+    """The extract of :func:`pension_tables_extract` from the warehouse
+    database: each table read in parallel key-range slices of its row id
+    (URL and credentials from ``spark.rareline.jdbc.<connection>.*``)."""
+    from rareline.sources import jdbc
+
+    url, props = jdbc.connection_from_conf(spark, connection)
+    keys = {CLIENTS: "hsid_pensiones_cliente", PAYROLL: "ssid_datos_nomina"}
+    readers = {
+        name: (lambda n=name, k=key: jdbc.read_jdbc(spark, url, n, props, key=k, num_slices=num_slices))
+        for name, key in keys.items()
+    }
+    return extract_tables(spark, readers, out_dir)

@@ -66,3 +66,24 @@ def test_extract_copies_every_row(spark, odd_dir, scratch_dir):
     out = {r["table_name"]: r for r in I.pension_tables_extract(spark, odd_dir, scratch_dir).collect()}
     assert_same_rows(spark.read.parquet(f"{scratch_dir}/pension_payroll"), odd_dir, "SELECT * FROM pension_payroll")
     assert out["pension_payroll"]["n_columns"] == 17 and out["pension_clients"]["n_columns"] == 26
+
+
+def test_database_reads_need_configured_connection(spark):
+    import pytest
+
+    with pytest.raises(ValueError, match="spark.rareline.jdbc.nowhere.url"):
+        I.payments_db_read(spark, connection="nowhere")
+
+
+def test_connection_settings_are_read_from_the_session(spark):
+    from rareline.sources import jdbc
+
+    # Made-up connection settings for the test; no database is contacted.
+    spark.conf.set("spark.rareline.jdbc.example.url", "jdbc:postgresql://db.invalid:5432/warehouse")
+    spark.conf.set("spark.rareline.jdbc.example.user", "reader")
+    try:
+        url, props = jdbc.connection_from_conf(spark, "example")
+    finally:
+        spark.conf.unset("spark.rareline.jdbc.example.url")
+        spark.conf.unset("spark.rareline.jdbc.example.user")
+    assert url.startswith("jdbc:postgresql://") and props == {"user": "reader"}
