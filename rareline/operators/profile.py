@@ -105,10 +105,12 @@ def cardinality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), "_kv.column_name", "_kv.value"
         )
         parts.append(long.where(F.col("value").isNotNull()))
-        # Columns that are entirely null still get a row.
+        # Columns that are entirely null still get a row (built in the JVM).
         parts.append(
-            df.sparkSession.createDataFrame(
-                [(name, c, None) for c in text_cols], "table_name string, column_name string, value string"
+            df.sparkSession.range(1).select(
+                F.lit(name).alias("table_name"),
+                F.explode(F.array(*[F.lit(c) for c in text_cols])).alias("column_name"),
+                F.lit(None).cast("string").alias("value"),
             )
         )
     union = parts[0]
