@@ -30,7 +30,6 @@ NUMERIC_TYPES = (
     T.DecimalType,
     T.BooleanType,
 )
-TEMPORAL_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def _quote(name: str) -> str:

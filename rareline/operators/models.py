@@ -88,8 +88,9 @@ def fit_decision_tree(
 
 
 def score(model, df: DataFrame) -> DataFrame:
-    """Adds ``margin`` (raw score of class 1), ``p_positive`` (probability of
-    class 1) and integer ``predicted`` to ``df``."""
+    """Adds ``margin`` (for logistic regression the linear score of class 1;
+    for other models the difference of the two raw scores), ``p_positive``
+    (probability of class 1) and integer ``predicted`` to ``df``."""
     out = model.transform(df)
     raw = vector_to_array(F.col(model.getRawPredictionCol()))
     prob = vector_to_array(F.col(model.getProbabilityCol()))
