@@ -60,3 +60,12 @@ def test_keyed_split_is_a_partition(spark, keys, share):
     assert a == b
     assert {k for k, _ in a} == set(keys)
     assert len(a) == len(set(keys))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(labels=st.lists(st.integers(0, 1), min_size=2, max_size=80), parts=st.integers(1, 5))
+def test_keyed_samples_survive_repartitioning(spark, labels, parts):
+    df = spark.createDataFrame([(i, y) for i, y in enumerate(labels)], "k long, y int")
+    a = {(r["k"], r["g_id"]) for r in sampling.balanced_samples(df, "y", "k", k=4).collect()}
+    b = {(r["k"], r["g_id"]) for r in sampling.balanced_samples(df.repartition(parts), "y", "k", k=4).collect()}
+    assert a == b
