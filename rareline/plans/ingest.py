@@ -37,23 +37,15 @@ def _null_safe_anti(df: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     return df.join(existing, cond, "left_anti")
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> int:
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Appends the rows of ``df`` whose ``keys`` are not yet in the Parquet
-    table at ``path`` (created if missing); returns the rows appended."""
+    table at ``path`` (created by the first landing, even when empty). One
+    job: the anti join against the landed keys feeds the write directly."""
     spark = df.sparkSession
-    exists = path_exists(spark, path)
-    if exists:
-        existing = spark.read.parquet(path).select(*keys).distinct()
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(*keys)
         df = _null_safe_anti(df, existing, keys)
-    df = df.persist()
-    try:
-        n = df.count()
-        # The first landing creates the table even when it has no rows.
-        if n or not exists:
-            df.write.mode("append").parquet(path)
-    finally:
-        df.unpersist()
-    return n
+    df.write.mode("append").parquet(path)
 
 
 # --------------------------------------------------------------------------
