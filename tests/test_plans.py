@@ -68,3 +68,33 @@ def test_samples_come_from_one_scan(spark, sf01):
 def test_claims_models_beat_chance_on_held_out_claims(spark, data_root, model):
     out = {r["model"]: r for r in C.claims_classifier_comparison(spark, os.path.join(data_root, "sf0.1")).collect()}
     assert out[model]["test_auc"] > 0.6
+
+
+def test_null_key_records_do_not_meet_in_one_partition(spark):
+    from pyspark.sql import functions as F
+
+    from rareline.operators import joins
+
+    owners = spark.range(200).select(F.col("id").alias("k"), F.lit("owner").alias("o"))
+    # Made-up records: three in ten have no owner key.
+    records = spark.range(6000).select(
+        F.when(F.col("id") % 10 < 3, F.lit(None)).otherwise(F.col("id") % 200).cast("long").alias("k"),
+        F.col("id").alias("r"),
+    )
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = joins.right_join(owners, records, "k")
+        per_part = (
+            joined.where(F.col("k").isNull())
+            .groupBy(F.spark_partition_id().alias("p"))
+            .count()
+            .collect()
+        )
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    counts = [r["count"] for r in per_part]
+    assert sum(counts) == 1800
+    assert max(counts) < 0.5 * sum(counts)
