@@ -127,6 +127,21 @@ CLAIMS_COLUMNS = (
 )
 
 
+# Declared types of the raw claims columns, in stored order.
+CLAIMS_SCHEMA = (
+    "months_as_customer int, age int, policy_number bigint, policy_bind_date date, policy_state string, "
+    "policy_csl string, policy_deductable int, policy_annual_premium double, umbrella_limit bigint, "
+    "insured_zip int, insured_sex string, insured_education_level string, insured_occupation string, "
+    "insured_hobbies string, insured_relationship string, capital_gains int, capital_loss int, "
+    "incident_date date, incident_type string, collision_type string, incident_severity string, "
+    "authorities_contacted string, incident_state string, incident_city string, incident_location string, "
+    "incident_hour_of_the_day int, number_of_vehicles_involved int, property_damage string, "
+    "bodily_injuries int, witnesses int, police_report_available string, total_claim_amount bigint, "
+    "injury_claim bigint, property_claim bigint, vehicle_claim bigint, auto_make string, auto_model string, "
+    "auto_year int, fraud_reported string, trailing_empty string"
+)
+
+
 def _claims_profile_sql() -> str:
     unpivot = " UNION ALL ".join(f"SELECT '{c}' AS feature, count({c}) AS nn, count(*) AS n FROM insurance_claims" for c in CLAIMS_COLUMNS)
     return f"""
@@ -294,17 +309,36 @@ def clean_claims(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+def land_claims(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Cleans raw claims and lands clean rows and quarantined rows (with a
+    reason) in their own Parquet folders under ``out_dir``. Returns the
+    clean table as written."""
+    from rareline.sources.files import write_parquet
+
+    clean, quarantined = clean_claims(raw)
+    write_parquet(clean, f"{out_dir}/clean")
+    write_parquet(quarantined, f"{out_dir}/quarantine")
+    return raw.sparkSession.read.parquet(f"{out_dir}/clean")
+
+
+def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw claims CSV files with a header, read with the declared schema
+    (identifiers stay exact, dates are dates, the empty trailing column is
+    text)."""
+    from rareline.sources.files import read_csv
+
+    return read_csv(spark, path, CLAIMS_SCHEMA)
+
+
 def claims_file_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Cleans the raw claims and lands them: clean rows and quarantined rows
     (with a reason) each in their own Parquet folder under ``out_dir`` (a
-    fresh folder by default). Returns the clean table as written."""
+    fresh folder by default). Returns the clean table as written. (For CSV
+    input use :func:`read_claims_csv` and :func:`land_claims`.)"""
     from rareline.sources.storage import output_dir
 
     target = out_dir or output_dir(spark, "claims_file_ingest")
-    clean, quarantined = clean_claims(claim_rows(spark, folder))
-    clean.write.parquet(f"{target}/clean")
-    quarantined.write.parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean")
+    return land_claims(claim_rows(spark, folder), target)
 
 
 def _ingest_sql() -> str:

@@ -71,18 +71,34 @@ def validate_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def land_payments(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Validates raw payments, quarantines bad rows (with a reason) in
+    ``<out_dir>/quarantine`` and lands one row per good ``txn_id`` (its
+    earliest-arriving copy) in ``<out_dir>/clean``; reruns add nothing new.
+    Returns the clean table."""
+    good, bad = validate_payments(raw)
+    clean = dedup.earliest_copy(good, "txn_id", "ingest_ts")
+    append_new(clean, f"{out_dir}/clean", ["txn_id"])
+    append_new(bad.distinct(), f"{out_dir}/quarantine", ["txn_id", "ingest_ts", "reason"])
+    return raw.sparkSession.read.parquet(f"{out_dir}/clean")
+
+
+def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw payment CSV files with a header, read with the declared schema."""
+    from rareline.sources.files import read_csv
+
+    return read_csv(spark, path, PAYMENT_SCHEMA)
+
+
 def payments_file_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Loads raw payments with the declared schema, normalizes the type,
     quarantines bad rows with a reason and lands one row per good
     ``txn_id`` (its earliest-arriving copy) in ``<out_dir>/clean``; bad rows
-    go to ``<out_dir>/quarantine``. Returns the clean table."""
+    go to ``<out_dir>/quarantine``. Returns the clean table. (For CSV input
+    use :func:`read_payments_csv` and :func:`land_payments`.)"""
     target = out_dir or output_dir(spark, "payments_file_ingest")
     raw = spark.read.schema(PAYMENT_SCHEMA).parquet(table_path(folder, PAYMENTS))
-    good, bad = validate_payments(raw)
-    clean = dedup.earliest_copy(good, "txn_id", "ingest_ts")
-    append_new(clean, f"{target}/clean", ["txn_id"])
-    append_new(bad.distinct(), f"{target}/quarantine", ["txn_id", "ingest_ts", "reason"])
-    return spark.read.parquet(f"{target}/clean")
+    return land_payments(raw, target)
 
 
 PAYMENTS_FILE_INGEST_SQL = """

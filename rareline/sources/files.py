@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+# Timestamps are written with microseconds so a CSV round trip is lossless;
+# reading accepts them with or without the fraction.
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+TIMESTAMP_READ = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 DATE_TEXT = "yyyy-MM-dd"
 
 
@@ -17,7 +20,14 @@ def read_csv(
     without it Spark infers them with an extra pass over the data. Quotes
     inside fields are doubled (RFC 4180). ``multi_line`` reads quoted fields
     that span lines, at the cost of one task per file."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("dateFormat", DATE_TEXT)
+        .option("timestampFormat", TIMESTAMP_READ)
+        .option("timestampNTZFormat", TIMESTAMP_READ)
+    )
     if multi_line:
         reader = reader.option("multiLine", True)
     if schema is not None:

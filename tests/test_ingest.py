@@ -87,3 +87,18 @@ def test_connection_settings_are_read_from_the_session(spark):
         spark.conf.unset("spark.rareline.jdbc.example.url")
         spark.conf.unset("spark.rareline.jdbc.example.user")
     assert url.startswith("jdbc:postgresql://") and props == {"user": "reader"}
+
+
+def test_csv_landing_matches_parquet_landing(spark, odd_dir, scratch_dir):
+    import os
+
+    from rareline.plans import claims as C
+    from rareline.sources.files import write_csv
+    from rareline.sources.tables import CLAIMS, PAYMENTS, load_table
+
+    write_csv(load_table(spark, odd_dir, PAYMENTS), os.path.join(scratch_dir, "payments_csv"))
+    write_csv(load_table(spark, odd_dir, CLAIMS), os.path.join(scratch_dir, "claims_csv"))
+    pay = I.land_payments(I.read_payments_csv(spark, os.path.join(scratch_dir, "payments_csv")), os.path.join(scratch_dir, "p"))
+    assert_same_rows(pay, odd_dir, I.PAYMENTS_FILE_INGEST_SQL)
+    cl = C.land_claims(C.read_claims_csv(spark, os.path.join(scratch_dir, "claims_csv")), os.path.join(scratch_dir, "c"))
+    assert_same_rows(cl, odd_dir, C.CLAIMS_FILE_INGEST_SQL)
