@@ -87,3 +87,23 @@ def test_death_events_stream(spark, odd_dir, scratch_dir):
         "SELECT ssid_datos_nomina, hsid_pensiones_cliente, fecha_baja, carga_dt AS first_load FROM pension_payroll "
         "WHERE muerto IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ssid_datos_nomina ORDER BY carga_dt) = 1",
     )
+
+
+def test_continuous_stream_drains_landed_files(spark, sf001, scratch_dir):
+    from rareline.streaming.batches import start_stream
+
+    rows = load_table(spark, sf001, PAYMENTS)
+    landing = os.path.join(scratch_dir, "landing")
+    land(rows, "ingest_ts", landing, 3, range(3))
+    job = S.HourlyFraud(os.path.join(scratch_dir, "out"))
+    query = start_stream(job.transform(S.payment_stream(spark, landing)), job, os.path.join(scratch_dir, "ck"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(
+        job.view(spark),
+        sf001,
+        f"{EVENTS} SELECT step, count(*)::BIGINT AS n_events, count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud, "
+        "sum(amount) AS total_amount FROM e GROUP BY 1",
+    )
