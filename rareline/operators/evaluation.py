@@ -38,7 +38,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _score_counts(df: DataFrame, score: str | Column, label: str | Column, by: Sequence[str]) -> DataFrame:
     score_col = (F.col(score) if isinstance(score, str) else score).cast("double")
     label_col = (F.col(label) if isinstance(label, str) else label).cast("double")
@@ -52,12 +51,15 @@ def _score_counts(df: DataFrame, score: str | Column, label: str | Column, by: S
 
 
 def _finish(sums: DataFrame, by: Sequence[str]) -> DataFrame:
-    n_pos = F.col("n_positive").cast("double")
-    n_neg = (F.col("n_events") - F.col("n_positive")).cast("double")
+    # Without groups the result is one row even for no input (0 events).
+    events = F.coalesce(F.col("n_events"), F.lit(0)).cast("long")
+    positives = F.coalesce(F.col("n_positive"), F.lit(0)).cast("long")
+    n_pos = positives.cast("double")
+    n_neg = (events - positives).cast("double")
     return sums.select(
         *by,
-        F.col("n_events"),
-        F.col("n_positive"),
+        events.alias("n_events"),
+        positives.alias("n_positive"),
         F.when((n_pos > 0) & (n_neg > 0), F.col("_u") / (n_pos * n_neg)).cast("double").alias("auc"),
     )
 
@@ -131,15 +133,18 @@ def roc_auc_binned(
     staged = staged.select(
         "*", *[F.when(F.col("_g") == F.lit(k), F.col("_score")).alias(f"_s{i}") for i, k in enumerate(keys)]
     )
-    bucketizer = Bucketizer(
-        splitsArray=splits,
-        inputCols=[f"_s{i}" for i in range(len(keys))],
-        outputCols=[f"_b{i}" for i in range(len(keys))],
-        handleInvalid="keep",
-    )
-    binned = bucketizer.transform(staged).withColumn(
-        "_bin", F.coalesce(*[F.col(f"_b{i}") for i in range(len(keys))]).cast("int")
-    )
+    if keys:
+        bucketizer = Bucketizer(
+            splitsArray=splits,
+            inputCols=[f"_s{i}" for i in range(len(keys))],
+            outputCols=[f"_b{i}" for i in range(len(keys))],
+            handleInvalid="keep",
+        )
+        binned = bucketizer.transform(staged).withColumn(
+            "_bin", F.coalesce(*[F.col(f"_b{i}") for i in range(len(keys))]).cast("int")
+        )
+    else:
+        binned = staged.withColumn("_bin", F.lit(0))
     per_bin = binned.groupBy(*by, "_bin").agg(
         F.sum(F.when(F.col("_label") == 1.0, 1).otherwise(0)).cast("long").alias("_pos"),
         F.sum(F.when(F.col("_label") == 0.0, 1).otherwise(0)).cast("long").alias("_neg"),

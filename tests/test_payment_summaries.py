@@ -119,3 +119,15 @@ def test_positional_rejects_text(spark):
     df = spark.createDataFrame([(1, 2.0, "x", 1)], "k long, a double, b string, y int")
     with pytest.raises(TypeError):
         positional_long_form(df, "k")
+
+
+def test_auc_of_no_rows_is_empty(spark):
+    from rareline.operators.evaluation import roc_auc, roc_auc_binned
+
+    df = spark.createDataFrame([("a", None, 1), ("a", 0.5, None)], "g string, s double, y int")
+    # Per group: no rows. Without groups: one row with no events and no AUC.
+    assert roc_auc(df, "s", "y", by=["g"]).count() == 0
+    assert roc_auc_binned(df, "s", "y", by=["g"]).count() == 0
+    for job in (roc_auc, roc_auc_binned):
+        row = job(df, "s", "y").collect()
+        assert [(r["n_events"], r["n_positive"], r["auc"]) for r in row] == [(0, 0, None)]
