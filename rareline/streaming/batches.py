@@ -70,18 +70,6 @@ class BatchTable:
         picked = rows.groupBy(key).agg(packed)
         return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others]).select(*[f.name for f in self.schema.fields])
 
-    def last_per_key(self, spark: SparkSession, key: str) -> DataFrame:
-        """One row per key, from the latest batch that landed it (for tables
-        that receive each changed key's current value: an upsert kept as a
-        change log)."""
-        rows = self.read(spark)
-        if rows is None:
-            return spark.createDataFrame([], self.schema)
-        others = [f.name for f in self.schema.fields if f.name != key]
-        packed = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in others])).alias("_v")
-        picked = rows.groupBy(key).agg(packed)
-        return picked.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in [f.name for f in self.schema.fields]])
-
     def once_per_batch(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Rows with a repeat from a crashed attempt collapsed: one per
         (keys, batch)."""
