@@ -109,6 +109,7 @@ def label_index_map(df: DataFrame, label: str, positive: str) -> DataFrame:
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("value")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
+    # Ranks the distinct label values (a handful of rows).
     order = Window.orderBy(F.col("n_rows").desc(), F.col("value").asc())
     return counts.select(
         "value",

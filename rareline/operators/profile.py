@@ -31,6 +31,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     """Per class present: ``label, n_rows, weight`` with weight =
     N / (2 * n_class), so both classes carry equal total weight."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
+    # A window over the per-class table: one row per class.
     total = F.sum("n_rows").over(Window.partitionBy())
     return counts.select(label, "n_rows", (total.cast("double") / (2.0 * F.col("n_rows"))).alias("weight"))
 
@@ -46,6 +47,7 @@ def imbalance_report(df: DataFrame, label: str) -> DataFrame:
     """Per distinct label value (null its own class): ``label`` as text,
     ``n_rows``, ``percent`` of all rows and ``n_columns`` of the table."""
     counts = df.groupBy(F.col(label).cast("string").alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+    # A window over the per-class table: one row per label value.
     total = F.sum("n_rows").over(Window.partitionBy())
     return counts.select(
         "label",
@@ -72,6 +74,7 @@ def completeness_profile(df: DataFrame) -> DataFrame:
         F.col("_it.feature").alias("feature"),
         F.when(F.col("_n") > 0, F.col("_it.nn") / F.col("_n")).cast("double").alias("completeness"),
     )
+    # Ranks the profile itself: one row per column of the table.
     order = Window.orderBy(F.col("completeness").asc(), F.col("feature").asc())
     return long.select(
         "feature",

@@ -16,6 +16,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     whole table. Include a unique tie-break in ``order`` for a stable result.
     """
     limited = df.orderBy(*order).limit(k)
+    # Numbers the k rows already taken; the window sees only those.
     return limited.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -12,6 +12,7 @@ def signed_coefficients(coefs: DataFrame, top_n: int | None = None, feature: str
     the most negative up (zeros dropped), with ``rank`` from 1; ``top_n``
     keeps ranks 1..top_n. Returns ``rank, feature, sign, coefficient``."""
     nz = coefs.where(F.col(value) != 0)
+    # Windows here number coefficients: one row per model feature.
     group = F.when(F.col(value) > 0, 0).otherwise(1)
     key = F.when(F.col(value) > 0, -F.col(value)).otherwise(F.col(value))
     order = Window.orderBy(group, key, F.col(feature))
