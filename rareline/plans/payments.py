@@ -426,9 +426,12 @@ def payment_signed_coefficients(spark: SparkSession, folder: str, top_n: int | N
     return reports.signed_coefficients(coefs, top_n=top_n)
 
 
-def payment_cross_validated_auc(spark: SparkSession, folder: str, n_folds: int = 4) -> DataFrame:
+def payment_cross_validated_auc(spark: SparkSession, folder: str, n_folds: int = 4, parallelism: int = 4) -> DataFrame:
     """Four-fold cross-validated ROC AUC: fold = floor(4 * uniform('fold',
-    txn_id)); each fold is scored by a model fitted on the other folds."""
+    txn_id)); each fold is scored by a model fitted on the other folds.
+
+    Up to ``parallelism`` fits run at once; each caches its own training
+    rows, so lower it when memory is tighter than time."""
     ev = payment_events(spark, folder, PAYMENT_FEATURES + [PAYMENT_LABEL]).withColumn("fold", F.floor(F.lit(n_folds) * uniform("fold", "txn_id")).cast("int"))
     frame = features.fill_and_assemble(ev, PAYMENT_FEATURES).select(
         "txn_id", "fold", "features", F.col(PAYMENT_LABEL).cast("double").alias("label")
@@ -438,7 +441,7 @@ def payment_cross_validated_auc(spark: SparkSession, folder: str, n_folds: int =
         return models.score(model, frame.where(F.col("fold") == f)).select("fold", "margin", "label")
 
     # The folds' fits are independent Spark jobs: submit them concurrently.
-    scored_folds = parallel_map(fit_and_score, range(n_folds))
+    scored_folds = parallel_map(fit_and_score, range(n_folds), max_workers=parallelism)
     scored = scored_folds[0]
     for other in scored_folds[1:]:
         scored = scored.unionByName(other)
