@@ -1,0 +1,2 @@
+"""DataFrame building blocks: dedup, joins, preparation, profiles,
+ranking, sampling, features, models, evaluation and reports."""

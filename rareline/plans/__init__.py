@@ -1,0 +1,2 @@
+"""The named jobs over the payment, claims and pension tables; each takes
+``(spark, folder)`` and returns a DataFrame."""
