@@ -140,3 +140,17 @@ def test_keyed_split_survives_repartitioning(spark, sf01):
     a = {r["txn_id"]: r["split"] for r in P.with_split(ev).collect()}
     b = {r["txn_id"]: r["split"] for r in P.with_split(ev.repartition(3)).collect()}
     assert a == b
+
+
+def test_tree_separates_a_separable_fixture(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from rareline.operators.models import fit_decision_tree, score
+
+    # Label is 1 exactly when the first feature exceeds 5; the second is noise.
+    rows = [(Vectors.dense([float(i % 11), float((i * 7) % 5)]), 1.0 if i % 11 > 5 else 0.0) for i in range(220)]
+    df = spark.createDataFrame(rows, ["features", "label"])
+    model = fit_decision_tree(df)
+    out = score(model, df).collect()
+    assert all(r["predicted"] == int(r["label"]) for r in out)
+    assert model.depth <= 5 and model.getImpurity() == "gini" and model.getMaxBins() == 32
