@@ -125,3 +125,14 @@ def test_index_label_by_frequency_and_by_positive(spark):
     assert freq == {"N": 0.0, "Y": 1.0, None: None}
     pos = {r["f"]: r["label"] for r in features.index_label(df, "f", positive="Y").collect()}
     assert pos == {"N": 0.0, "Y": 1.0, None: None}
+
+
+def test_materialize_cuts_lineage_into_the_checkpoint_folder(spark):
+    from rareline.sources.storage import checkpoint_dir, materialize
+
+    df = spark.range(100).withColumn("sq", F.col("id") * F.col("id"))
+    saved = materialize(df, "squares")
+    assert sorted(saved.collect()) == sorted(df.collect())
+    root = checkpoint_dir(spark).replace("file:", "")
+    files = saved.inputFiles()
+    assert files and all(root in f and f.endswith(".parquet") for f in files)
