@@ -164,3 +164,15 @@ def test_ingest_quarantines_bad_labels(spark, odd_dir, scratch_dir):
     bad = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert bad.count() > 0
     assert bad.where(F.col("fraud_reported").isin("Y", "N")).count() == 0
+
+
+def test_training_weights_sum_to_training_rows(spark, sf01):
+    from rareline.operators import profile
+
+    m = C.ClaimsModels(spark, sf01)
+    try:
+        weighted = profile.with_class_weights(m.train, "label", "weight")
+        row = weighted.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()
+    finally:
+        m.close()
+    assert abs(row["w"] - row["n"]) < 1e-9
