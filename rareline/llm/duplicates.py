@@ -232,20 +232,7 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
         skip += _PARTNERS
 
 
-def near_duplicates(
-    docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Groups documents whose sets of ``size``-word shingles overlap by at least
-    ``percent`` percent of their union, directly or through others.
-
-    Returns the rows of ``docs`` with ``n_shingles`` (size of the set),
-    ``component_id`` (smallest id in the group) and ``kept`` (true for the row
-    with that id); they replace input columns of these names. Words are runs
-    without ASCII white space, A-Z in lower case. A text of fewer words is one
-    shingle; one without words, or null, is linked with nothing and is a group
-    of its own. Rows without an id never name a group; a group of such rows has
-    a null ``component_id`` and keeps all of them.
-    """
+def _grouped(docs: DataFrame, percent: int, size: int, id_column: str, text_column: str) -> DataFrame:
     keyed = docs.withColumn("__row", row_key(id_column, text_column))
     texts = keyed.select("__row", F.col(text_column).alias("text"))
     signed = keyed.select(F.col(id_column).cast("long").alias("id"), F.col("__row").alias("row"), F.col(text_column).alias("text"))
@@ -276,10 +263,36 @@ def near_duplicates(
                 "kept": F.col(id_column).eqNullSafe(F.col("__component")),
             }
         )
-        .drop("__row", "__n", "__component")
+        .drop("__n", "__component")
     )
 
 
+def near_duplicates(
+    docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Groups documents whose sets of ``size``-word shingles overlap by at least
+    ``percent`` percent of their union, directly or through others.
+
+    Returns the rows of ``docs`` with ``n_shingles`` (size of the set),
+    ``component_id`` (smallest id in the group) and ``kept`` (true for the row
+    with that id); they replace input columns of these names. Words are runs
+    without ASCII white space, A-Z in lower case. A text of fewer words is one
+    shingle; one without words, or null, is linked with nothing and is a group
+    of its own. Rows without an id never name a group; a group of such rows has
+    a null ``component_id`` and keeps all of them.
+    """
+    return _grouped(docs, percent, size, id_column, text_column).drop("__row")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with their columns.
+    Rows that repeat both id and text stand in as one."""
+    kept = _grouped(docs, percent, size, id_column, text_column).where("kept").dropDuplicates(["__row"])
+    return kept.select(docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of documents that share at least 85% of
     their five-word shingles, and whether it stays when one per group does."""
