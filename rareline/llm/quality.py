@@ -101,19 +101,21 @@ def _gradients(weights: Weights, texts: list[bytes], labels: np.ndarray) -> Weig
     return out
 
 
-def train(texts: list[bytes], labels: list[int], passes: int = 5, batch: int = 32, seed: int = 7) -> Weights:
-    """Fits the network by Adam on labelled texts, whole texts each time."""
+def train(texts: list[bytes], labels: list[int], updates: int = 900, batch: int = 32, seed: int = 7) -> Weights:
+    """Fits the network by Adam on labelled texts, whole texts each time, in
+    ``updates`` steps and at least one pass over all."""
     weights, rng = initial(seed), np.random.default_rng(seed)
     target = np.array(labels, dtype=np.float64)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     square = {k: np.zeros_like(v) for k, v in weights.items()}
-    total, step = max(1, passes * -(-len(texts) // batch)), 0
-    for _ in range(passes):
+    each = max(1, -(-len(texts) // batch))
+    passes, step = -(-updates // each), 0
+    for _ in range(passes if texts else 0):
         order = rng.permutation(len(texts))
         for at in range(0, len(texts), batch):
             chosen = order[at : at + batch]
             step += 1
-            rate = 0.01 * (1 - step / (total + 1))
+            rate = 0.01 * (1 - step / (passes * each + 1))
             for k, g in _gradients(weights, [texts[i] for i in chosen], target[chosen]).items():
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.001 * (g * g - square[k])
