@@ -24,10 +24,11 @@ from rareline.sources.storage import materialize
 from rareline.sources.tables import load_table
 
 BANDS, ROWS = 30, 4
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+#: All samples enter the sketch, the first BANDS * ROWS also the bands.
+SAMPLES = 360
+SKETCH_BITS = 1536
 #: How far below the threshold an estimate may fall: over four standard errors.
-MARGIN = 0.15
+MARGIN = 0.08
 
 _FACTORS, _SHIFTS = (
     (rolling.mix(np.arange(SAMPLES, dtype=np.uint64), seed) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -61,7 +62,7 @@ def _samples(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _bands(samples: np.ndarray) -> np.ndarray:
-    parts = samples.reshape(len(samples), BANDS, ROWS).astype(np.uint64)
+    parts = samples[:, : BANDS * ROWS].reshape(len(samples), BANDS, ROWS).astype(np.uint64)
     out = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(samples), 0)
     for row in range(ROWS):
         out = rolling.mix(out ^ parts[:, :, row])
@@ -129,8 +130,9 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
-#: Partners that one document compares with at once inside a band group.
-_PARTNERS = 256
+#: Partners in other components that one document compares with in a round and
+#: band group; rounds go on as long as they find links.
+_PARTNERS = 8
 #: Members of a band group that one task holds.
 _BLOCK = 50_000
 _SIGNATURES = (
@@ -139,22 +141,22 @@ _SIGNATURES = (
 _BITS = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
 
 
-def _partners(limit: int, skip: int):
-    """For each probe, its next partners of another component within ``limit``
-    bits, nearest first; a row without partner says that more are left."""
+def _partners(limit: int):
+    """For each probe, its nearest partners of other components within
+    ``limit`` bits."""
 
     def find(members: pa.Table, probes: pa.Table) -> pa.Table:
         pairs: list[tuple] = []
         if len(members) and len(probes):
-            node, root = members["node"].to_pylist(), members["root"].to_pylist()
-            by_name = np.array(sorted(range(len(node)), key=node.__getitem__))
-            sketches = _bitmaps(members)[by_name]
+            members = members.sort_by("node")
+            node, sketches = members["node"].to_pylist(), _bitmaps(members)
+            names = {name: i for i, name in enumerate(set(members["root"].to_pylist()))}
+            root = np.array([names[r] for r in members["root"].to_pylist()])
             for a, own, bits in zip(probes["node"].to_pylist(), probes["root"].to_pylist(), _bitmaps(probes), strict=True):
-                apart = np.bitwise_count(sketches ^ bits).sum(axis=1, dtype=np.int64)
-                near = by_name[np.argsort(apart, kind="stable")[: int((apart <= limit).sum())]]
-                pairs += [(a, node[k]) for k in near[skip : skip + _PARTNERS] if root[k] != own]
-                if len(near) > skip + _PARTNERS:
-                    pairs.append((a, None))
+                others = np.flatnonzero(root != names.get(own, -1))
+                apart = np.bitwise_count(sketches[others] ^ bits).sum(axis=1, dtype=np.int64)
+                near = np.argsort(apart, kind="stable")[:_PARTNERS]
+                pairs += [(a, node[others[k]]) for k in near if apart[k] <= limit]
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
@@ -173,13 +175,17 @@ class _Links:
         self.links: DataFrame | None = None
         self.roots: DataFrame | None = None
 
-    def confirm(self, pairs: DataFrame) -> None:
-        """Compares the full sets of the pairs (a, b) and joins those alike."""
+    def confirm(self, pairs: DataFrame) -> bool:
+        """Compares the full sets of the pairs (a, b) and joins those alike;
+        says whether there were any."""
         a, b = (self.texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         both = pairs.select("a", "b").join(a, "a").join(b, "b")
-        new = both.mapInArrow(_confirmed(self.size, self.percent), "a binary, b binary")
-        self.links = materialize(new if self.links is None else new.unionByName(self.links), "links")
+        new = materialize(both.mapInArrow(_confirmed(self.size, self.percent), "a binary, b binary"), "links")
+        if self.links is not None and new.isEmpty():
+            return False
+        self.links = new if self.links is None else new.unionByName(self.links)
         self.roots = components(self.links)
+        return True
 
     def rooted(self, table: DataFrame) -> DataFrame:
         return table.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -203,7 +209,6 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
 
     # Groups that still hold several components: all members outside the
     # largest one against the whole group, in blocks.
-    skip = 0
     while True:
         rooted = links.rooted(members.select("band", "node", "n"))
         largest = (
@@ -222,14 +227,10 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
             whole.select(keep)
             .groupBy("band", "block")
             .cogroup(probes.select(keep).toDF(*keep).groupBy("band", "block"))
-            .applyInArrow(_partners(limit, skip), "a binary, b binary")
+            .applyInArrow(_partners(limit), "a binary, b binary")
         )
-        ordered = F.least("a", "b").alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")
-        found = materialize(found.select(*ordered).distinct(), "partners")
-        links.confirm(found.where("b is not null"))
-        if found.where("b is null").isEmpty():
+        if not links.confirm(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()):
             return links.roots
-        skip += _PARTNERS
 
 
 def _grouped(docs: DataFrame, percent: int, size: int, id_column: str, text_column: str) -> DataFrame:
