@@ -157,3 +157,8 @@ def roc_auc_binned(
         F.sum("_pos").alias("n_positive"),
     )
     return _finish(sums, by)
+
+
+def computed(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now: what it reads may then be released."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)

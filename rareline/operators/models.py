@@ -105,13 +105,15 @@ def score(model, df: DataFrame) -> DataFrame:
 def coefficient_table(
     spark: SparkSession,
     model: LogisticRegressionModel,
-    feature_names: Sequence[str],
+    feature_names: Sequence[str] | None = None,
     std_devs: Sequence[float] | None = None,
 ) -> DataFrame:
     """One row per feature (position 0..) and one row ``intercept`` (position
     -1): ``position, feature, coefficient, std_coefficient``. The table is
-    sized by the number of features."""
+    sized by the number of features; without names a
+    feature is called by its position."""
     coefs = model.coefficients.toArray().tolist()
+    feature_names = feature_names or [str(i) for i in range(len(coefs))]
     if len(coefs) != len(feature_names):
         raise ValueError(f"{len(feature_names)} names for {len(coefs)} coefficients")
     sds = list(std_devs) if std_devs is not None else [None] * len(coefs)

@@ -87,11 +87,10 @@ def completeness_profile(df: DataFrame) -> DataFrame:
 def most_complete(profile: DataFrame, fraction: float = 0.2) -> DataFrame:
     """The floor(C * fraction) most complete columns of a profile (C rows),
     ties by name; ``rank`` 1 is the most complete."""
-    n_cols = profile.count()
-    k = int(n_cols * fraction)
     order = Window.orderBy(F.col("completeness").desc(), F.col("feature").asc())
-    ranked = profile.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "completeness")
-    return ranked.where(F.col("rank") <= k)
+    n_columns = F.count(F.lit(1)).over(Window.partitionBy()).alias("_n")
+    ranked = profile.select(F.row_number().over(order).cast("int").alias("rank"), "feature", "completeness", n_columns)
+    return ranked.where(F.col("rank") <= F.floor(F.col("_n") * fraction)).drop("_n")
 
 
 def cardinality_report(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rareline.sources.storage import materialize
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank``.
@@ -25,15 +27,17 @@ def sort_rows(df: DataFrame, by: str, ascending: bool = True) -> DataFrame:
     return df.orderBy(F.col(by).asc_nulls_first() if ascending else F.col(by).desc_nulls_last())
 
 
-def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2, max_rows: int = 1_000_000) -> DataFrame:
-    """The top ``floor(count * fraction)`` rows by ``order`` with ``rank``;
-    meant for small tables such as profiles (one row per column). The rows
-    are merged in one task, so a cut-off above ``max_rows`` is refused
-    rather than funnelled through it."""
-    n = df.count()
-    k = int(n * fraction)
-    if k > max_rows:
-        raise ValueError(f"top {k} rows would be merged in one task; sort the table and filter instead")
-    if k <= 0:
-        return top_k(df, order, 1).limit(0)
-    return top_k(df, order, k)
+def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2) -> DataFrame:
+    """The top ``floor(count * fraction)`` rows by ``order`` with a 1-based
+    ``rank``, for tables of any size: rows are range-partitioned by ``order``,
+    written once, numbered inside their partition and shifted by the rows of
+    all partitions before it."""
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, "ranked")
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    ranked = local.join(F.broadcast(shifts), "_part").withColumn("rank", F.col("_row") + F.col("_before"))
+    return ranked.where(F.col("rank") <= int(ranged.count() * fraction)).drop("_part", "_row", "_before").orderBy("rank")

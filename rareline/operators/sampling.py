@@ -22,9 +22,8 @@ def keyed_split(
     out: str = "split",
 ) -> DataFrame:
     """Adds ``out``: ``names[0]`` when uniform(seed, key) < share, else
-    ``names[1]``. Splits are disjoint and cover every row with a key."""
-    if df.schema[key].nullable:
-        df = df.where(F.col(key).isNotNull())
+    ``names[1]``. Splits are disjoint and cover every row; a null key goes
+    to ``names[1]``."""
     return df.withColumn(out, F.when(uniform(seed, key) < F.lit(share), names[0]).otherwise(names[1]))
 
 

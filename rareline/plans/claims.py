@@ -15,13 +15,11 @@ free code.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareline.functions.columns import ratio
-from rareline.operators import dedup, evaluation, features, models, prepare, profile, reports, sampling
+from rareline.operators import dedup, evaluation, features, models, pipelines, prepare, profile, reports, sampling
 from rareline.sources.tables import CLAIMS, load_table
 
 LABEL = "fraud_reported"
@@ -402,84 +400,23 @@ CLAIMS_MIXED_FEATURE_VECTORS_SQL = _vectors_sql()
 # --------------------------------------------------------------------------
 
 
-class ClaimsModels:
-    """The encoded claims with their split, the fitted encoder and the
-    feature names, shared by the classifier jobs of one run."""
-
-    def __init__(self, spark: SparkSession, folder: str, persist: bool = True):
-        claims = sampling.keyed_split(labelled_claims(spark, folder), KEY, TRAIN_SHARE, "split")
-        self.categorical, self.numeric = feature_roles(claims)
-        self.names = self.categorical + self.numeric
-        self.encoder: PipelineModel = features.fit_encoder(claims.where(F.col("split") == "train"), self.categorical, self.numeric)
-        self.frame = self.encoder.transform(claims)
-        self._persisted = persist
-        if persist:
-            self.frame = self.frame.persist()
-        self.train = self.frame.where(F.col("split") == "train")
-        self.test = self.frame.where(F.col("split") == "test")
-
-    def encoded_columns(self) -> list[str]:
-        return [f"_ord_{c}" for c in self.categorical] + [f"_num_{c}" for c in self.numeric]
-
-    def nonnegative_columns(self) -> list[str]:
-        """Encoded columns with no negative value on the training rows."""
-        cols = self.encoded_columns()
-        mins = self.train.agg(*[F.min(c).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
-        return [c for i, c in enumerate(cols) if mins[f"_m{i}"] is None or mins[f"_m{i}"] >= 0]
-
-    def close(self) -> None:
-        if self._persisted:
-            self.frame.unpersist()
-
-
-def _with_nb_features(m: ClaimsModels) -> tuple[list[str], DataFrame, DataFrame]:
-    cols = m.nonnegative_columns()
-    assembler = VectorAssembler(inputCols=cols, outputCol="nb_features")
-    return cols, assembler.transform(m.train), assembler.transform(m.test)
-
-
-def _fit_all(m: ClaimsModels):
-    _, nb_train, nb_test = _with_nb_features(m)
-    fits = {
-        "logistic": lambda: models.fit_logistic(m.train),
-        "naive_bayes": lambda: models.fit_naive_bayes(nb_train, features_col="nb_features"),
-        "decision_tree": lambda: models.fit_decision_tree(m.train),
-    }
-    # Independent fits: submitted as concurrent Spark jobs.
-    fitted = dict(zip(fits, models.parallel_map(lambda f: f(), fits.values())))
-    return fitted["logistic"], (fitted["naive_bayes"], nb_test), fitted["decision_tree"]
+def claims_models(spark: SparkSession, folder: str, persist: bool = True) -> pipelines.MixedModels:
+    """The encoded claims with their split and fitted encoder."""
+    return pipelines.MixedModels(labelled_claims(spark, folder), KEY, [*EXCLUDED, LABEL], TRAIN_SHARE, persist)
 
 
 def claims_classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression, naive Bayes and a decision tree on the encoded
     claims: training and test sizes, test positives and test ROC AUC."""
-    m = ClaimsModels(spark, folder)
-    try:
-        lr, (nb, nb_test), tree = _fit_all(m)
-        scored = (
-            models.score(lr, m.test).select(F.lit("logistic").alias("model"), F.col("margin").alias("s"), "label")
-            .unionByName(models.score(nb, nb_test).select(F.lit("naive_bayes").alias("model"), F.col("p_positive").alias("s"), "label"))
-            .unionByName(models.score(tree, m.test).select(F.lit("decision_tree").alias("model"), F.col("p_positive").alias("s"), "label"))
-        )
-        auc = evaluation.roc_auc(scored, "s", "label", by=["model"])
-        n_train = m.train.count()
-    finally:
-        m.close()
-    return auc.select(
-        "model",
-        F.lit(n_train).cast("long").alias("n_train"),
-        F.col("n_events").alias("n_test"),
-        F.col("n_positive").alias("n_test_positive"),
-        F.col("auc").alias("test_auc"),
-    )
+    return pipelines.compare_classifiers(labelled_claims(spark, folder), KEY, [*EXCLUDED, LABEL], TRAIN_SHARE)
 
 
 def claims_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes on the never-negative features; per test
     claim the posterior of fraud and the prediction under thresholds
     (0.1, 1.0): fraud only when P(1) > 10 P(0)."""
-    m = ClaimsModels(spark, folder, persist=False)
-    _, nb_train, nb_test = _with_nb_features(m)
+    m = claims_models(spark, folder, persist=False)
+    _, nb_train, nb_test = m.with_counts()
     nb = models.fit_naive_bayes(nb_train, features_col="nb_features")
     scored = models.score(nb, nb_test)
     p = F.col("p_positive")
@@ -491,7 +428,7 @@ def claims_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
 def claims_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Default classification tree (Gini, depth 5, 32 bins; codes as
     ordinals); per test claim the fraud probability, prediction and label."""
-    m = ClaimsModels(spark, folder, persist=False)
+    m = claims_models(spark, folder, persist=False)
     tree = models.fit_decision_tree(m.train)
     scored = models.score(tree, m.test)
     return scored.select(KEY, F.col("p_positive").alias("p_fraud"), F.col("predicted").alias("prediction"), F.col("label").cast("int").alias("label"))
@@ -499,7 +436,7 @@ def claims_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def claims_logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the claims logistic model, one row per feature."""
-    m = ClaimsModels(spark, folder)
+    m = claims_models(spark, folder)
     try:
         lr = models.fit_logistic(m.train)
         table = models.coefficient_table(spark, lr, m.names).where(F.col("position") >= 0)
@@ -523,7 +460,7 @@ def claims_weighted_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression with class-balancing weights N / (2 n_c) on the
     training rows; per feature (and the intercept, position -1) its
     coefficient, with the test ROC AUC on every row."""
-    m = ClaimsModels(spark, folder)
+    m = claims_models(spark, folder)
     try:
         weighted = profile.with_class_weights(m.train, "label", "weight")
         lr = models.fit_logistic(weighted, weight_col="weight")

@@ -9,14 +9,16 @@ could leave (latest load per key).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rareline.functions.columns import normalized_text
 from rareline.operators import dedup
-from rareline.sources.storage import output_dir, path_exists
+from rareline.sources.storage import list_folder, move_folder, output_dir, path_exists
 from rareline.sources.tables import CLIENTS, PAYMENTS, PAYROLL, load_table, table_path
 
 # Declared schema of raw payments: the file is read with it, never inferred.
@@ -74,13 +76,19 @@ def validate_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_payments(raw: DataFrame, out_dir: str) -> DataFrame:
     """Validates raw payments, quarantines bad rows (with a reason) in
     ``<out_dir>/quarantine`` and lands one row per good ``txn_id`` (its
-    earliest-arriving copy) in ``<out_dir>/clean``; reruns add nothing new.
-    Returns the clean table."""
+    earliest-arriving copy) in ``<out_dir>/clean``; reruns add nothing new. A
+    copy that arrived earlier than the landed one is added and takes its place
+    in the table returned."""
     good, bad = validate_payments(raw)
     clean = dedup.earliest_copy(good, "txn_id", "ingest_ts")
-    append_new(clean, f"{out_dir}/clean", ["txn_id"])
+    landed = f"{out_dir}/clean"
+    if path_exists(raw.sparkSession, landed):
+        known = raw.sparkSession.read.parquet(landed).groupBy(F.col("txn_id").alias("_id")).agg(F.min("ingest_ts").alias("_ts"))
+        late = F.col("_ts").isNull() | (F.col("ingest_ts") < F.col("_ts"))
+        clean = clean.join(known, F.col("txn_id").eqNullSafe(F.col("_id")), "left").where(late).drop("_id", "_ts")
+    clean.write.mode("append").parquet(landed)
     append_new(bad.distinct(), f"{out_dir}/quarantine", ["txn_id", "ingest_ts", "reason"])
-    return raw.sparkSession.read.parquet(f"{out_dir}/clean")
+    return dedup.earliest_copy(raw.sparkSession.read.parquet(landed), "txn_id", "ingest_ts")
 
 
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -120,62 +128,69 @@ PAYROLL_KEY = "ssid_datos_nomina"
 LOAD_TIME = "carga_dt"
 
 
-def merged_days(spark: SparkSession, target: str):
-    """The last load day merged into ``target``, or None."""
-    progress = f"{target}/_progress"
-    if not path_exists(spark, progress):
-        return None
-    return spark.read.parquet(progress).agg(F.max("load_day")).first()[0]
-
-
-def merge_loads(
-    spark: SparkSession,
-    source: DataFrame,
-    target: str,
-    max_days_per_commit: int | None = None,
-) -> int:
-    """Merges the rows of ``source`` into ``target`` by load day (date of
-    ``carga_dt``), in day order, starting after the last merged day.
-
-    Each commit appends the rows of its days to ``<target>/log`` and then
-    records the days in ``<target>/_progress``. A stop between the two
-    appends leaves rows that the next run appends again; the merged view
-    keeps one row per key, so that repeat changes nothing. Rerunning after
-    all days are merged does nothing. Returns the number of days merged.
-    """
-    last = merged_days(spark, target)
-    staged = source.withColumn("load_day", F.to_date(LOAD_TIME))
-    pending = staged if last is None else staged.where(F.col("load_day") > F.lit(last))
-    # Load days are calendar days: their number is bounded by the time span.
-    days = [r[0] for r in pending.select("load_day").distinct().orderBy("load_day").collect()]
-    if not days:
-        return 0
-    step = max_days_per_commit or len(days)
-    for i in range(0, len(days), step):
-        chunk = days[i : i + step]
-        batch = pending.where(F.col("load_day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        batch.write.mode("append").parquet(f"{target}/log")
-        spark.createDataFrame([(d,) for d in chunk], "load_day date").write.mode("append").parquet(f"{target}/_progress")
+def last_merged_day(spark: SparkSession, target: str) -> str | None:
+    """The latest load day merged into ``target`` (ISO date), or None."""
+    log = f"{target}/log"
+    days = [d for run in list_folder(spark, log) for d in list_folder(spark, f"{log}/{run}")]
+    return max((d.partition("=")[2] for d in days if d[-1:].isdigit()), default=None)
+
+
+def _stored(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The newest complete snapshot and the days merged after it."""
+    runs = [r for r in list_folder(spark, f"{target}/snapshots") if path_exists(spark, f"{target}/snapshots/{r}/_SUCCESS")]
+    newest = max(runs, default="")
+    later = [f"{target}/log/{r}" for r in list_folder(spark, f"{target}/log") if r > newest]
+    paths = later + ([f"{target}/snapshots/{newest}"] if newest else [])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def merged_view(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """One row per key with the values of its latest load; a row without load
+    time counts as the earliest."""
+    others = [c for c in schema.names if c not in (PAYROLL_KEY, LOAD_TIME)]
+    latest = _stored(spark, target, schema).groupBy(PAYROLL_KEY).agg(F.max(F.struct(LOAD_TIME, *others)).alias("_v"))
+    return latest.select(PAYROLL_KEY, "_v.*").select(*schema.names)
+
+
+def merge_loads(spark: SparkSession, source: DataFrame, target: str, max_days: int | None = None) -> int:
+    """Upserts the rows of ``source`` into ``target`` by load day (date of
+    ``carga_dt``) and returns the number of days merged.
+
+    Pending are all rows that are new or later than what is stored for their
+    key, whatever their day: rows of a day that was merged half loaded and rows
+    without a load time arrive too. They are written once, by day, and each day
+    is then committed on its own, in day order, by moving its folder into the
+    log; after a stop the next run merges what is left. At the end the merged
+    table is written as a new snapshot, so reads do not go through the log.
+    ``max_days`` limits the days of one run."""
+    stored = merged_view(spark, target, source.schema).select(
+        F.col(PAYROLL_KEY).alias("_key"), F.struct(LOAD_TIME).alias("_time")
+    )
+    newer = F.col("_time").isNull() | (F.struct(LOAD_TIME) > F.col("_time"))
+    pending = source.join(stored, F.col(PAYROLL_KEY).eqNullSafe(F.col("_key")), "left").where(newer)
+    pending = pending.select(*source.columns, F.to_date(LOAD_TIME).alias("load_day"))
+    run = f"{time.time_ns():020d}"
+    staged = f"{target}/staged/{run}"
+    pending.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(staged)
+    days = [d for d in list_folder(spark, staged) if d.startswith("load_day=")]
+    days = sorted(days, key=lambda d: (d[-1].isdigit(), d))[:max_days]
+    for day in days:
+        move_folder(spark, f"{staged}/{day}", f"{target}/log/{run}/{day}")
+    if days:
+        merged_view(spark, target, source.schema).write.parquet(f"{target}/snapshots/{run}")
     return len(days)
 
 
-def merged_view(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key with the values of its latest load."""
-    log = spark.read.parquet(f"{target}/log")
-    latest = log.groupBy(PAYROLL_KEY).agg(F.max_by(F.struct(*[F.col(c) for c in columns if c != PAYROLL_KEY]), LOAD_TIME).alias("_v"))
-    return latest.select(PAYROLL_KEY, *[F.col(f"_v.{c}").alias(c) for c in columns if c != PAYROLL_KEY]).select(*columns)
-
-
-def payroll_incremental_merge(
-    spark: SparkSession, folder: str, target: str | None = None, max_days_per_commit: int | None = None
-) -> DataFrame:
+def payroll_incremental_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merges payroll loads by day into ``target`` (a fresh folder by
     default) and returns the merged table: one row per payroll row id with
     the values of its latest load."""
     source = load_table(spark, folder, PAYROLL)
     where = target or output_dir(spark, "payroll_merge")
-    merge_loads(spark, source, where, max_days_per_commit)
-    return merged_view(spark, where, source.columns)
+    merge_loads(spark, source, where)
+    return merged_view(spark, where, source.schema)
 
 
 PAYROLL_INCREMENTAL_MERGE_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rareline.functions.columns import normalized_text, numeric_or_zero, ratio
 from rareline.functions.hashing import uniform
-from rareline.operators import dedup, evaluation, features, models, ranking
+from rareline.operators import dedup, evaluation, features, models, pipelines, ranking
 from rareline.operators.models import parallel_map
 from rareline.sources.tables import PAYMENTS, load_table
 
@@ -375,16 +375,8 @@ def payment_fraud_classifier(spark: SparkSession, folder: str, model_path: str |
     split, the number of events, positives and the exact ROC AUC of the
     model's margin. When ``model_path`` is given the fitted model is saved
     there for later scoring (batch or streaming)."""
-    frame = payment_model_frame(spark, folder).persist()
-    try:
-        model = fit_payment_model(frame)
-        if model_path:
-            model.write().save(model_path)
-        scored = models.score(model, frame)
-        auc = evaluation.roc_auc(scored, "margin", "label", by=["split"])
-    finally:
-        frame.unpersist()
-    return auc.select("split", F.col("n_events").alias("n_rows"), "n_positive", "auc")
+    events = payment_events(spark, folder, PAYMENT_FEATURES + [PAYMENT_LABEL])
+    return pipelines.numeric_classifier(events, PAYMENT_FEATURES, PAYMENT_LABEL, "txn_id", TRAIN_SHARE, model_path)
 
 
 def payment_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,7 +438,7 @@ def payment_cross_validated_auc(spark: SparkSession, folder: str, n_folds: int =
     for other in scored_folds[1:]:
         scored = scored.unionByName(other)
     try:
-        auc = evaluation.roc_auc(scored, "margin", "label", by=["fold"])
+        auc = evaluation.computed(evaluation.roc_auc(scored, "margin", "label", by=["fold"]))
     finally:
         frame.unpersist()
     return auc.select("fold", "n_events", "n_positive", "auc")

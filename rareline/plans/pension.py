@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareline.functions.columns import completed_years, equality_flag, presence_flag, ratio
-from rareline.operators import dedup, joins, prepare, profile, sampling
+from rareline.operators import dedup, joins, pipelines, prepare, profile, sampling
 from rareline.sources.tables import CLIENTS, PAYROLL, load_table
 
 HOLDER_KEY = "hsid_pensiones_cliente"
@@ -47,14 +47,9 @@ PERSONAL_DATA_DENYLIST = [
     "num_exterior", "nombre", "nombre_2", "apellido_materno", "apellido_paterno",
     "telefono", "direccion", "numero_seguro_social",
 ]
-# Dates, keys and free text left out of the death model's features.
-MODEL_DENYLIST = [
-    "ESTATUS_IND", "HSID_PENSIONES_CLIENTE", "CARGA_DT", "CEDULA", "COLONIA", "COMENTARIO",
-    "CLIENTE_ID", "FECHA_PROCESO", "FECHA_EMISION", "FECHA_SOLICITUD", "FECHA_NACIMIENTO",
-    "FECHA_INICIO_DERECHO", "FECHA_MOVIMIENTO", "FECHA_RESOLUCION", "FECHA_VIGENCIA",
-    "FECHA_BAJA", "FECHA_ACTUALIZACION", "FECNAC_TITULAR", "ID_PAIS", "LOCALIDAD",
-    "NOMBRE_TITULAR", "NOMBRE_ASEGURADO", "NUMERO_CLIENTE_ID", "OBSERVACIONES", "POLIZA",
-    "POLIZA_ID", "REGIMEN_SEG_SOCIAL", "REGIMEN_SEG_SOCIAL_ID", "RI", "VIG_INI_DT", "VIG_FIN_DT",
+# What the death model learns from, besides the holder's age.
+LEAVE_FEATURES = [
+    "regimen_seg_social", "estatus_ind", "nucleo", "pension_mensual", "num_beneficiarios", "monto_pago",
 ]
 AGE_REFERENCE_DATE = dt.date(2025, 7, 1)
 N_SAMPLES = 4
@@ -512,14 +507,6 @@ SELECT k, count(*)::BIGINT AS n_ids FROM k GROUP BY 1
 # --------------------------------------------------------------------------
 
 
-def _keyed_training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined training table, keeping the payroll row id as the record
-    key (needed to draw samples and splits) besides the denylist."""
-    joined = with_flag_and_label(joined_table(spark, folder))
-    keep = [PAYROLL_KEY]
-    return prepare.drop_columns(joined, [n for n in PERSONAL_DATA_DENYLIST if n not in keep])
-
-
 def pension_training_set_build(
     spark: SparkSession, folder: str, out_dir: str | None = None, k: int = N_SAMPLES
 ) -> DataFrame:
@@ -533,27 +520,12 @@ def pension_training_set_build(
 
     Returns per sample: ``g_id, n_rows, n_death, n_alive``.
     """
-    from rareline.sources.files import write_csv
     from rareline.sources.storage import output_dir
 
     target = out_dir or output_dir(spark, "pension_training_set")
-    keyed = _keyed_training_table(spark, folder).persist()
-    try:
-        stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
-        stacked = stacked.withColumn("g_id", F.col("g_id").cast("int"))
-        write_csv(prepare.drop_columns(stacked, PERSONAL_DATA_DENYLIST), f"{target}/stacked_samples")
-        table_profile = profile.completeness_profile(keyed.drop(PAYROLL_KEY))
-        write_csv(table_profile, f"{target}/completeness_profile", single_file=True)
-        write_csv(profile.most_complete(table_profile), f"{target}/most_complete", single_file=True)
-        per_sample = stacked.groupBy("g_id").agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(F.col(LABEL) == 1).alias("n_death"),
-            F.count_if(F.col(LABEL) == 0).alias("n_alive"),
-        )
-        rows = per_sample.collect()
-    finally:
-        keyed.unpersist()
-    return spark.createDataFrame(rows, "g_id int, n_rows bigint, n_death bigint, n_alive bigint")
+    joined = with_flag_and_label(joined_table(spark, folder))
+    counts = pipelines.build_training_set(joined, LABEL, PAYROLL_KEY, target, k, PERSONAL_DATA_DENYLIST)
+    return counts.withColumnsRenamed({"n_positive": "n_death", "n_negative": "n_alive"})
 
 
 PENSION_TRAINING_SET_BUILD_SQL = f"""
@@ -564,43 +536,25 @@ FROM s GROUP BY 1
 """
 
 
-def leave_model_rows(spark: SparkSession, folder: str, k: int = N_SAMPLES, train_share: float = 0.7) -> DataFrame:
-    """The stacked balanced samples with ``split`` drawn on the payroll row
-    id: a record and all its sampled copies land on the same side."""
-    keyed = _keyed_training_table(spark, folder)
-    stacked = sampling.balanced_samples(keyed, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
-    return sampling.keyed_split(stacked, PAYROLL_KEY, train_share, "split")
+def leave_model_rows(spark: SparkSession, folder: str, k: int = N_SAMPLES) -> DataFrame:
+    """The stacked balanced samples with the death model's features."""
+    joined = with_flag_and_label(joined_table(spark, folder))
+    age = completed_years("fecha_nacimiento", AGE_REFERENCE_DATE).alias("age")
+    rows = joined.select(PAYROLL_KEY, LABEL, FLAG, age, *LEAVE_FEATURES)
+    return sampling.balanced_samples(rows, LABEL, PAYROLL_KEY, k=k, seed_prefix="sample", tag="g_id")
 
 
 def pension_leave_explainer(spark: SparkSession, folder: str, k: int = N_SAMPLES, train_share: float = 0.7) -> DataFrame:
     """Fits the death-label classifier on the stacked balanced samples and
-    explains it: test ROC AUC and signed coefficients per feature.
+    explains it: test ROC AUC and signed coefficients per feature (the
+    holder's age, pension, regime and status, and the amount paid).
 
     The samples overlap, so the split is drawn on the payroll row id: a
     record and all its sampled copies land on the same side, and the sample
-    tag is not a feature. Dates, keys and free text (the model denylist) are
-    left out; text features are coded on training rows only. Returns
-    ``rank, feature, sign, coefficient, test_auc``.
+    tag is not a feature. Returns ``rank, feature, sign, coefficient,
+    test_auc``.
     """
-    from rareline.operators import evaluation, features, models, reports
-
-    split = leave_model_rows(spark, folder, k, train_share)
-    model_table = prepare.drop_columns(split, MODEL_DENYLIST)
-    excluded = [PAYROLL_KEY, "g_id", "split", LABEL]
-    cats, nums = features.split_roles(model_table, LABEL, excluded)
-    model_table = model_table.withColumn("label", F.col(LABEL).cast("double")).persist()
-    try:
-        train = model_table.where(F.col("split") == "train")
-        encoder = features.fit_encoder(train, cats, nums)
-        lr = models.fit_logistic(encoder.transform(train))
-        test_scored = models.score(lr, encoder.transform(model_table.where(F.col("split") == "test")))
-        auc = evaluation.roc_auc(test_scored, "margin", "label").first()["auc"]
-        coefs = models.coefficient_table(spark, lr, cats + nums).where(F.col("position") >= 0)
-        rows = reports.signed_coefficients(coefs).collect()
-    finally:
-        model_table.unpersist()
-    out = spark.createDataFrame(rows, "rank int, feature string, sign string, coefficient double")
-    return out.withColumn("test_auc", F.lit(auc).cast("double"))
+    return pipelines.explain_classifier(leave_model_rows(spark, folder, k), LABEL, PAYROLL_KEY, ["g_id"], train_share)
 
 
 def pension_holder_timeline(spark: SparkSession, folder: str) -> DataFrame:

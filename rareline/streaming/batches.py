@@ -143,7 +143,11 @@ def start_stream(
     )
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a declared
-    schema; files are taken oldest first, ``files_per_batch`` at a time."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    schema; files are taken oldest first, all that have arrived or
+    at most ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -29,7 +29,7 @@ ARRIVAL = "ingest_ts"
 PAYMENT_COLUMNS = [c.strip().split(" ")[0] for c in PAYMENT_SCHEMA.split(",")]
 
 
-def payment_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def payment_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     return file_stream(spark, landing, PAYMENT_SCHEMA, files_per_batch)
 
 
@@ -42,8 +42,8 @@ class _EventJob:
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream, EVENT_KEY, self.columns, ARRIVAL)
 
-    def run(self, spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
-        run_to_end(self.transform(payment_stream(spark, landing)), self, checkpoint)
+    def run(self, spark: SparkSession, landing: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+        run_to_end(self.transform(payment_stream(spark, landing, files_per_batch)), self, checkpoint)
         return self.view(spark)
 
 
@@ -161,21 +161,21 @@ class EventScoring(_EventJob):
         return self.scores.first_per_key(spark, EVENT_KEY)
 
 
-def run_event_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    return EventIngest(out).run(spark, landing, checkpoint)
+def run_event_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    return EventIngest(out).run(spark, landing, checkpoint, files_per_batch)
 
 
-def run_hourly_fraud(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    return HourlyFraud(out).run(spark, landing, checkpoint)
+def run_hourly_fraud(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    return HourlyFraud(out).run(spark, landing, checkpoint, files_per_batch)
 
 
-def run_account_totals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    return AccountTotals(out).run(spark, landing, checkpoint)
+def run_account_totals(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    return AccountTotals(out).run(spark, landing, checkpoint, files_per_batch)
 
 
-def run_large_transfer_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
-    return LargeTransferAlerts(out).run(spark, landing, checkpoint)
+def run_large_transfer_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    return LargeTransferAlerts(out).run(spark, landing, checkpoint, files_per_batch)
 
 
-def run_event_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, model_path: str) -> DataFrame:
-    return EventScoring(out, model_path).run(spark, landing, checkpoint)
+def run_event_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, model_path: str, files_per_batch: int | None = None) -> DataFrame:
+    return EventScoring(out, model_path).run(spark, landing, checkpoint, files_per_batch)

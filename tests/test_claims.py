@@ -87,7 +87,7 @@ def test_classifier_comparison_counts(spark, sf01):
 
 
 def test_naive_bayes_closed_form(spark, sf01):
-    m = C.ClaimsModels(spark, sf01)
+    m = C.claims_models(spark, sf01)
     try:
         cols = m.nonnegative_columns()
         assert "_num_capital_loss" not in cols
@@ -169,7 +169,7 @@ def test_ingest_quarantines_bad_labels(spark, odd_dir, scratch_dir):
 def test_training_weights_sum_to_training_rows(spark, sf01):
     from rareline.operators import profile
 
-    m = C.ClaimsModels(spark, sf01)
+    m = C.claims_models(spark, sf01)
     try:
         weighted = profile.with_class_weights(m.train, "label", "weight")
         row = weighted.agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n")).first()

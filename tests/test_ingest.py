@@ -38,28 +38,40 @@ def test_validation_reasons(spark):
 
 
 def test_merge_resumes_after_stop(spark, sf01, scratch_dir):
-    from rareline.sources.tables import PAYROLL, load_table
-
-    source = load_table(spark, sf01, PAYROLL)
-    days = sorted(r[0] for r in source.select(F.to_date("carga_dt")).distinct().collect())
-    cut = days[len(days) // 2]
-    # A first run that stopped half-way: only the early days were available.
-    assert I.merge_loads(spark, source.where(F.to_date("carga_dt") <= F.lit(cut)), scratch_dir, max_days_per_commit=7) > 0
-    assert I.merged_days(spark, scratch_dir) == cut
+    source = spark.read.parquet(f"{sf01}/pension_payroll.parquet")
+    days = sorted(str(r[0]) for r in source.select(F.to_date("carga_dt")).distinct().collect())
+    assert I.merge_loads(spark, source, scratch_dir, max_days=7) == 7
+    assert I.last_merged_day(spark, scratch_dir) == days[6]
     I.merge_loads(spark, source, scratch_dir)
+    assert I.last_merged_day(spark, scratch_dir) == days[-1]
     assert I.merge_loads(spark, source, scratch_dir) == 0
-    view = I.merged_view(spark, scratch_dir, source.columns)
-    assert_same_rows(view, sf01, I.PAYROLL_INCREMENTAL_MERGE_SQL)
-
-
-def test_repeated_commit_is_harmless(spark, sf01, scratch_dir):
-    from rareline.sources.tables import PAYROLL, load_table
-
-    source = load_table(spark, sf01, PAYROLL)
-    I.merge_loads(spark, source, scratch_dir)
-    # A crash after the log append but before the progress append repeats rows.
-    source.withColumn("load_day", F.to_date("carga_dt")).write.mode("append").parquet(f"{scratch_dir}/log")
-    assert_same_rows(I.merged_view(spark, scratch_dir, source.columns), sf01, I.PAYROLL_INCREMENTAL_MERGE_SQL)
+    assert_same_rows(I.merged_view(spark, scratch_dir, source.schema), sf01, I.PAYROLL_INCREMENTAL_MERGE_SQL)
+
+
+def test_late_rows_of_a_merged_day_and_rows_without_load_time_arrive(spark, scratch_dir):
+    # Made-up payroll rows: id, amount, load time.
+    schema = "ssid_datos_nomina long, monto_pago double, carga_dt timestamp_ntz"
+    at = lambda *rows: spark.createDataFrame([], schema).unionByName(
+        spark.createDataFrame(list(rows), "ssid_datos_nomina long, monto_pago double, carga_dt string").withColumn(
+            "carga_dt", F.col("carga_dt").cast("timestamp_ntz")
+        )
+    )
+    table = lambda: {r[0]: r[1] for r in I.merged_view(spark, scratch_dir, source.schema).collect()}
+    source = at((1, 1.0, "2025-01-02 08:00:00"), (2, 2.0, "2025-01-03 08:00:00"), (3, 3.0, None))
+    assert I.merge_loads(spark, source, scratch_dir) == 3
+    assert table() == {1: 1.0, 2: 2.0, 3: 3.0}
+    more = at((4, 4.0, "2025-01-02 09:00:00"), (1, 9.0, "2025-01-01 08:00:00"), (3, 5.0, "2025-01-02 10:00:00"), (5, 6.0, None))
+    assert I.merge_loads(spark, source.unionByName(more), scratch_dir) == 2
+    assert table() == {1: 1.0, 2: 2.0, 3: 5.0, 4: 4.0, 5: 6.0}
+
+
+def test_an_earlier_copy_replaces_a_landed_one(spark, odd_dir, scratch_dir):
+    rows = spark.read.parquet(f"{odd_dir}/payment_txns.parquet").where("txn_type = 'PAYMENT' and amount >= 0").limit(1)
+    rows = rows.withColumns({"step": F.lit(5), "is_fraud": F.lit(0), "is_flagged_fraud": F.lit(0)})
+    copy = lambda amount, at: rows.withColumns({"amount": F.lit(amount), "ingest_ts": F.lit(at).cast("timestamp_ntz")})
+    I.land_payments(copy(2.0, "2026-03-02 00:00:00"), scratch_dir)
+    assert [r.amount for r in I.land_payments(copy(1.0, "2026-03-01 00:00:00"), scratch_dir).collect()] == [1.0]
+    assert [r.amount for r in I.land_payments(copy(2.0, "2026-03-02 00:00:00"), scratch_dir).collect()] == [1.0]
 
 
 def test_extract_copies_every_row(spark, odd_dir, scratch_dir):

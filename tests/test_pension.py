@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rareline.operators import joins, prepare, profile
+from rareline.operators import sampling
 from rareline.plans import pension as PN
 from tests.oracle import assert_same_rows
 
@@ -120,7 +121,7 @@ def test_right_join_null_keys_spread(spark):
 
 
 def test_leave_split_never_leaks_a_record(spark, sf01):
-    rows = PN.leave_model_rows(spark, sf01).groupBy(PN.PAYROLL_KEY).agg(F.countDistinct("split").alias("n")).collect()
+    rows = sampling.keyed_split(PN.leave_model_rows(spark, sf01), PN.PAYROLL_KEY, 0.7).groupBy(PN.PAYROLL_KEY).agg(F.countDistinct("split").alias("n")).collect()
     assert rows and all(r["n"] == 1 for r in rows)
 
 
@@ -129,3 +130,9 @@ def test_leave_explainer_reports_signed_coefficients(spark, sf01):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     assert "g_id" not in {r["feature"] for r in rows}
     assert len({r["test_auc"] for r in rows}) == 1
+
+
+def test_leave_explainer_tells_deaths_apart(spark, data_root):
+    rows = PN.pension_leave_explainer(spark, f"{data_root}/sf0.1").collect()
+    assert rows[0]["test_auc"] > 0.6
+    assert {r["feature"]: r["sign"] for r in rows}["age"] == "+"
