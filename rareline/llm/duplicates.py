@@ -130,8 +130,8 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
-#: Partners in other components that one document compares with in a round and
-#: band group; rounds go on as long as they find links.
+#: Nearest partners in other components that a document compares with first;
+#: the rest follow once these bring no more links.
 _PARTNERS = 8
 #: Members of a band group that one task holds.
 _BLOCK = 50_000
@@ -141,9 +141,9 @@ _SIGNATURES = (
 _BITS = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
 
 
-def _partners(limit: int):
-    """For each probe, its nearest partners of other components within
-    ``limit`` bits."""
+def _partners(limit: int, percent: int, ranks: slice):
+    """For each probe, its partners of other components within ``limit`` bits
+    whose sets are large and small enough, those in ``ranks`` by nearness."""
 
     def find(members: pa.Table, probes: pa.Table) -> pa.Table:
         pairs: list[tuple] = []
@@ -151,12 +151,14 @@ def _partners(limit: int):
             members = members.sort_by("node")
             node, sketches = members["node"].to_pylist(), _bitmaps(members)
             names = {name: i for i, name in enumerate(set(members["root"].to_pylist()))}
-            root = np.array([names[r] for r in members["root"].to_pylist()])
-            for a, own, bits in zip(probes["node"].to_pylist(), probes["root"].to_pylist(), _bitmaps(probes), strict=True):
-                others = np.flatnonzero(root != names.get(own, -1))
+            root, sizes = np.array([names[r] for r in members["root"].to_pylist()]), members["n_shingles"].to_numpy()
+            own = zip(*(probes[c].to_pylist() for c in ("node", "root", "n_shingles")), strict=True)
+            for (a, a_root, size), bits in zip(own, _bitmaps(probes), strict=True):
+                alike = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+                others = np.flatnonzero(alike & (root != names.get(a_root, -1)))
                 apart = np.bitwise_count(sketches[others] ^ bits).sum(axis=1, dtype=np.int64)
-                near = np.argsort(apart, kind="stable")[:_PARTNERS]
-                pairs += [(a, node[others[k]]) for k in near if apart[k] <= limit]
+                others, apart = others[apart <= limit], apart[apart <= limit]
+                pairs += [(a, node[k]) for k in others[np.argsort(apart, kind="stable")[ranks]]]
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
@@ -197,20 +199,25 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(members.join(groups, "band"), "band-groups")
-    shared = members.select("node").distinct().join(nodes.select("node", "sketch", "row"), "node")
+    shared = members.select("node").distinct().join(nodes.select("node", "n_shingles", "sketch", "row"), "node")
     shared = materialize(shared, "band-sketches")
     links = _Links(shared, materialize(texts_of(shared.select("node", "row")), "band-texts"), size, percent)
 
     # Every member against its group's leader.
-    sketches = shared.select("node", "sketch")
+    sketches = shared.select("node", "n_shingles", "sketch")
     pairs = members.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    pairs = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-    links.confirm(pairs.where(F.expr(_BITS) <= limit))
-
-    # Groups that still hold several components: all members outside the
-    # largest one against the whole group, in blocks.
+    pairs = pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    links.confirm(pairs.where(alike & (F.expr(_BITS) <= limit)))
+
+    # Groups of more than two sets that still hold several components: all
+    # members outside the largest one against the whole group, in blocks. The nearest partners join
+    # most of what belongs together, which leaves few of the others to compare.
+    nearest, others = slice(_PARTNERS), slice(_PARTNERS, None)
+    ranks = nearest
+    members = members.where("n > 2").select("band", "node", "n")
     while True:
-        rooted = links.rooted(members.select("band", "node", "n"))
+        rooted = links.rooted(members)
         largest = (
             rooted.groupBy("band", "root")
             .agg(F.count(F.lit(1)).alias("size"))
@@ -222,15 +229,20 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
         split = rooted.join(largest, "band").join(sketches, "node").withColumn("blocks", blocks)
         whole = split.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         probes = split.where("root != main").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-        keep = ["band", "block", "node", "root", "sketch"]
+        keep = ["band", "block", "node", "root", "n_shingles", "sketch"]
         found = (
             whole.select(keep)
             .groupBy("band", "block")
             .cogroup(probes.select(keep).toDF(*keep).groupBy("band", "block"))
-            .applyInArrow(_partners(limit), "a binary, b binary")
+            .applyInArrow(_partners(limit, percent, ranks), "a binary, b binary")
         )
-        if not links.confirm(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()):
+        found = materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        if links.confirm(found):
+            ranks = nearest
+        elif ranks == others:
             return links.roots
+        else:
+            ranks = others
 
 
 def _grouped(docs: DataFrame, percent: int, size: int, id_column: str, text_column: str) -> DataFrame:
@@ -239,7 +251,7 @@ def _grouped(docs: DataFrame, percent: int, size: int, id_column: str, text_colu
     signed = keyed.select(F.col(id_column).cast("long").alias("id"), F.col("__row").alias("row"), F.col(text_column).alias("text"))
     signed = materialize(signed.mapInArrow(_signatures(size), _SIGNATURES), "signatures")
     nodes = signed.where("node is not null").groupBy("node")
-    nodes = nodes.agg(*(F.any_value(c).alias(c) for c in ("bands", "sketch")), F.min("row").alias("row"), F.min("id").alias("id"))
+    nodes = nodes.agg(*(F.any_value(c).alias(c) for c in ("bands", "sketch", "n_shingles")), F.min("row").alias("row"), F.min("id").alias("id"))
     nodes = materialize(nodes, "distinct-sets")
 
     def texts_of(wanted: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ def components(links: DataFrame) -> DataFrame:
     neighbours are gathered in one place.
     """
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    mark = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
-    before = None
     while True:
         links = materialize(_hooked(_hooked(links, True).distinct(), False).distinct(), "components")
-        now = links.agg(mark).first()[0]
-        if now == before:
+        # Done when every node has one link, to a root that has none.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up > 1 or (up = 1 and down = 1)").isEmpty():
             break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

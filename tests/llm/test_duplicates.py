@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rareline.llm import duplicates
 from rareline.llm.duplicates import near_duplicate_groups, near_duplicates
 from rareline.llm.graph import components
 from tests.llm import made
@@ -64,6 +65,14 @@ def test_made_rows_group_as_all_pairs_do(spark):
     assert found == _expected([(r[0], r[1]) for r in rows], 85)
 
 
+def test_partners_beyond_the_nearest_are_compared_too(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "_PARTNERS", 0)
+    rows = _near_copies(40, 25, seed=6)
+    got = near_duplicates(spark.createDataFrame(rows, made.SCHEMA), percent=85)
+    found = Counter(tuple(r) for r in got.select("doc_id", "n_shingles", "component_id", "kept").collect())
+    assert found == _expected([(r[0], r[1]) for r in rows], 85)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], made.SCHEMA)).count() == 0
 
