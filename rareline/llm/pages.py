@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rareline.sources.storage import materialize
 from rareline.sources.tables import load_table
 
 #: Elements whose content is never text of the page.
@@ -191,6 +192,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     tree = style_tree(hosted.select(F.col("__host").alias("host"), F.col(html_column).alias("html")))
     low = tree.where((F.col("importance") < _LEAST_IMPORTANCE) & (F.col("shown") >= _LEAST_PAGES))
     low = low.groupBy(F.col("host").alias("__host")).agg(F.collect_list("path").alias("__cut"))
+    # As a table of known size, it is broadcast if small; else Spark splits hosts with many pages.
+    low = materialize(low, "cut-nodes")
     found = hosted.join(low, "__host", "left").withColumn("text", _main_text(F.col(html_column), F.col("__cut")))
     return found.drop("__host", "__cut")
 
