@@ -131,7 +131,7 @@ def _confirmed(size: int, percent: int):
 
 
 #: Nearest partners in other components that a document compares with first;
-#: the rest follow once these bring no more links.
+#: those still in other components after that all follow.
 _PARTNERS = 8
 #: Members of a band group that one task holds.
 _BLOCK = 50_000
@@ -141,9 +141,9 @@ _SIGNATURES = (
 _BITS = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
 
 
-def _partners(limit: int, percent: int, ranks: slice):
+def _partners(limit: int, percent: int, most: int | None):
     """For each probe, its partners of other components within ``limit`` bits
-    whose sets are large and small enough, those in ``ranks`` by nearness."""
+    whose sets are large and small enough: the ``most`` nearest, or all."""
 
     def find(members: pa.Table, probes: pa.Table) -> pa.Table:
         pairs: list[tuple] = []
@@ -158,7 +158,7 @@ def _partners(limit: int, percent: int, ranks: slice):
                 others = np.flatnonzero(alike & (root != names.get(a_root, -1)))
                 apart = np.bitwise_count(sketches[others] ^ bits).sum(axis=1, dtype=np.int64)
                 others, apart = others[apart <= limit], apart[apart <= limit]
-                pairs += [(a, node[k]) for k in others[np.argsort(apart, kind="stable")[ranks]]]
+                pairs += [(a, node[k]) for k in others[np.argsort(apart, kind="stable")[:most]]]
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
@@ -177,17 +177,14 @@ class _Links:
         self.links: DataFrame | None = None
         self.roots: DataFrame | None = None
 
-    def confirm(self, pairs: DataFrame) -> bool:
-        """Compares the full sets of the pairs (a, b) and joins those alike;
-        says whether there were any."""
+    def confirm(self, pairs: DataFrame) -> None:
+        """Compares the full sets of the pairs (a, b) and joins those alike."""
         a, b = (self.texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         both = pairs.select("a", "b").join(a, "a").join(b, "b")
         new = materialize(both.mapInArrow(_confirmed(self.size, self.percent), "a binary, b binary"), "links")
-        if self.links is not None and new.isEmpty():
-            return False
-        self.links = new if self.links is None else new.unionByName(self.links)
-        self.roots = components(self.links)
-        return True
+        if self.links is None or not new.isEmpty():
+            self.links = new if self.links is None else new.unionByName(self.links)
+            self.roots = components(self.links)
 
     def rooted(self, table: DataFrame) -> DataFrame:
         return table.join(self.roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -211,12 +208,11 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
     links.confirm(pairs.where(alike & (F.expr(_BITS) <= limit)))
 
     # Groups of more than two sets that still hold several components: all
-    # members outside the largest one against the whole group, in blocks. The nearest partners join
-    # most of what belongs together, which leaves few of the others to compare.
-    nearest, others = slice(_PARTNERS), slice(_PARTNERS, None)
-    ranks = nearest
+    # members outside the largest one against the whole group, in blocks. The
+    # nearest partners join most of what belongs together, which leaves few
+    # others for the second pass; after it, no candidates are left to compare.
     members = members.where("n > 2").select("band", "node", "n")
-    while True:
+    for most in (_PARTNERS, None):
         rooted = links.rooted(members)
         largest = (
             rooted.groupBy("band", "root")
@@ -234,15 +230,11 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
             whole.select(keep)
             .groupBy("band", "block")
             .cogroup(probes.select(keep).toDF(*keep).groupBy("band", "block"))
-            .applyInArrow(_partners(limit, percent, ranks), "a binary, b binary")
+            .applyInArrow(_partners(limit, percent, most), "a binary, b binary")
         )
-        found = materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        if links.confirm(found):
-            ranks = nearest
-        elif ranks == others:
-            return links.roots
-        else:
-            ranks = others
+        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links.confirm(materialize(found, "pairs"))
+    return links.roots
 
 
 def _grouped(docs: DataFrame, percent: int, size: int, id_column: str, text_column: str) -> DataFrame:
