@@ -159,6 +159,37 @@ def roc_auc_binned(
     return _finish(sums, by)
 
 
+def score_shift(df: DataFrame, score: str, later: str, by: Sequence[str]) -> DataFrame:
+    """Largest absolute difference between the cumulative score distributions
+    of two sets of rows per group of ``by``: 0 when alike, 1 when apart.
+
+    ``later`` is a boolean column that tells the sets apart; rows where it or
+    the score is null are left out. Returns ``by..., score_shift``, null where
+    a set is empty. As in :func:`roc_auc`, distinct scores are dealt by range
+    and the ranges' running sums are combined, so no task sees all scores.
+    """
+    by = list(by)
+    key = F.struct(*by)
+    rows = df.select(*by, F.col(score).alias("_score"), F.col(later).alias("_later")).dropna(subset=["_score", "_later"])
+    sets = [F.count_if(~F.col("_later")), F.count_if("_later")]
+    counts = rows.groupBy(*by, "_score").agg(sets[0].alias("_a"), sets[1].alias("_b"))
+    totals = rows.groupBy(*by).agg(sets[0].alias("_all_a"), sets[1].alias("_all_b")).select(key.alias("_key"), "_all_a", "_all_b")
+    # Differences are whole numbers over the common denominator of both shares.
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    step = whole("_a") * whole("_all_b") - whole("_b") * whole("_all_a")
+    steps = counts.withColumn("_key", key).join(totals, "_key")
+    steps = steps.select(*by, "_score", step.alias("_step"), (whole("_all_a") * whole("_all_b")).alias("_whole"))
+    ranged = steps.repartitionByRange(*by, "_score").withColumn("_part", F.spark_partition_id())
+    so_far = F.sum("_step").over(Window.partitionBy(*by, "_part").orderBy("_score").rowsBetween(Window.unboundedPreceding, 0))
+    parts = ranged.withColumn("_apart", so_far).groupBy(*by, "_part")
+    parts = parts.agg(F.sum("_step").alias("_sum"), F.min("_apart").alias("_low"), F.max("_apart").alias("_high"), F.max("_whole").alias("_whole"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    apart = F.greatest(F.abs(F.col("_before") + F.col("_low")), F.abs(F.col("_before") + F.col("_high")))
+    both = F.nullif(F.max("_whole"), F.lit(0)).cast("double")
+    return parts.groupBy(*by).agg((F.max(apart).cast("double") / both).alias("score_shift"))
+
+
 def computed(report: DataFrame) -> DataFrame:
     """A report of a few rows, computed now: what it reads may then be released."""
     return report.sparkSession.createDataFrame(report.collect(), report.schema)

@@ -19,6 +19,7 @@ from rareline.functions.columns import normalized_text, numeric_or_zero, ratio
 from rareline.functions.hashing import uniform
 from rareline.operators import dedup, evaluation, features, models, pipelines, ranking
 from rareline.operators.models import parallel_map
+from rareline.sources.storage import path_exists
 from rareline.sources.tables import PAYMENTS, load_table
 
 # Payment model inputs, in vector order.
@@ -408,6 +409,60 @@ def payment_scoring(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Arrival time alone separates the compared windows, so the drift model leaves out the step.
+DRIFT_FEATURES = [c for c in PAYMENT_FEATURES if c != "step"]
+
+
+def model_drift(
+    events: DataFrame, model_path: str, cut: str = "2026-03-17 00:00:00", most_shift: float = 0.1, most_rate_change: float = 0.01
+) -> DataFrame:
+    """Compares events that arrived before ``cut`` (baseline) with later ones
+    per normalized type and for all events ('ALL'), to tell when the fraud
+    model needs refitting: counts, fraud rates and the largest difference
+    between the two windows' score distributions.
+
+    The model is fitted on the baseline once later events have arrived, and
+    kept in ``model_path``; later comparisons load it. Without frauds in the
+    baseline there is no model and the shift is null."""
+    spark = events.sparkSession
+    later = F.col("ingest_ts") >= F.lit(cut).cast("timestamp_ntz")
+    columns = ["txn_type", *DRIFT_FEATURES, PAYMENT_LABEL]
+    events = with_type(events).withColumn("later", later).select("later", *columns).persist()
+    try:
+        frame = features.fill_and_assemble(events, DRIFT_FEATURES)
+        model = None
+        if path_exists(spark, f"{model_path}/metadata/_SUCCESS"):
+            model = LogisticRegressionModel.load(model_path)
+        elif not events.where("later").isEmpty() and not events.where(f"not later and {PAYMENT_LABEL} = 1").isEmpty():
+            baseline = frame.where(f"not later and {PAYMENT_LABEL} is not null")
+            model = models.fit_logistic(baseline.withColumn("label", F.col(PAYMENT_LABEL).cast("double")))
+            model.write().save(model_path)
+        scored = models.score(model, frame) if model else frame.withColumn("p_positive", F.lit(None).cast("double"))
+        scored = scored.withColumn("txn_type", F.explode(F.array("txn_type", F.lit("ALL"))))
+        fraud = F.col(PAYMENT_LABEL) == 1
+        rates = scored.groupBy("txn_type").agg(
+            F.count_if(~F.col("later")).alias("n_baseline"),
+            F.count_if("later").alias("n_current"),
+            F.count_if(~F.col("later") & fraud).alias("baseline_fraud"),
+            F.count_if(F.col("later") & fraud).alias("current_fraud"),
+        )
+        shift = evaluation.score_shift(scored, "p_positive", "later", ["txn_type"]).withColumnRenamed("txn_type", "type")
+        report = rates.join(shift, F.col("txn_type").eqNullSafe(F.col("type")), "left").select(
+            "txn_type",
+            "n_baseline",
+            "n_current",
+            ratio("baseline_fraud", "n_baseline").alias("baseline_fraud_rate"),
+            ratio("current_fraud", "n_current").alias("current_fraud_rate"),
+            "score_shift",
+        )
+        changed = F.abs(F.col("baseline_fraud_rate") - F.col("current_fraud_rate")) > most_rate_change
+        no = F.lit(False)
+        refit = F.coalesce(F.col("score_shift") > most_shift, no) | F.coalesce(changed, no)
+        return evaluation.computed(report.withColumn("needs_refit", refit))
+    finally:
+        events.unpersist()
+
+
 def payment_signed_coefficients(spark: SparkSession, folder: str, top_n: int | None = None) -> DataFrame:
     """The fraud model's non-zero coefficients, positives by falling value
     then negatives from the most negative up, ranked; ``top_n`` keeps the

@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rareline.functions.columns import normalized_text
 from rareline.operators import features, models
 from rareline.plans.ingest import PAYMENT_SCHEMA
-from rareline.plans.payments import LARGE_TRANSFER, PAYMENT_FEATURES
+from rareline.plans.payments import DRIFT_FEATURES, LARGE_TRANSFER, PAYMENT_FEATURES, PAYMENT_LABEL, model_drift
 from rareline.streaming.batches import BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
 
 EVENT_KEY = "txn_id"
@@ -161,6 +162,25 @@ class EventScoring(_EventJob):
         return self.scores.first_per_key(spark, EVENT_KEY)
 
 
+class ModelDrift(_EventJob):
+    """Lands what the fraud model reads of each event; the view compares the
+    events that arrived before and after a cut, with the baseline's model kept
+    in ``<out>/model``. ``options`` go to ``model_drift``."""
+
+    columns = [EVENT_KEY, ARRIVAL, "txn_type", *DRIFT_FEATURES, PAYMENT_LABEL]
+
+    def __init__(self, out: str, **options):
+        self.model_path, self.options = f"{out}/model", options
+        fields = [f for f in StructType.fromDDL(PAYMENT_SCHEMA) if f.name in self.columns]
+        self.events = BatchTable(f"{out}/events", StructType(fields))
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.events.write(new_in_batch(changed, EVENT_KEY), batch_id)
+
+    def view(self, spark: SparkSession) -> DataFrame:
+        return model_drift(self.events.first_per_key(spark, EVENT_KEY), self.model_path, **self.options)
+
+
 def run_event_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     return EventIngest(out).run(spark, landing, checkpoint, files_per_batch)
 
@@ -179,3 +199,9 @@ def run_large_transfer_alerts(spark: SparkSession, landing: str, out: str, check
 
 def run_event_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, model_path: str, files_per_batch: int | None = None) -> DataFrame:
     return EventScoring(out, model_path).run(spark, landing, checkpoint, files_per_batch)
+
+
+def run_model_drift(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int | None = None, **options
+) -> DataFrame:
+    return ModelDrift(out, **options).run(spark, landing, checkpoint, files_per_batch)
