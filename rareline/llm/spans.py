@@ -7,6 +7,9 @@ a whole are settled by their hash. The others are sorted column by column: a
 multi-string Burrows-Wheeler construction that puts one more byte in front of
 every string each round and updates the order and the common prefix lengths.
 Common prefixes of ``width`` bytes mark the repeated windows.
+
+An anchor with very many surroundings, as in a passage that many documents quote,
+is not sorted in one place: each of its windows is counted by its own hash.
 """
 
 from __future__ import annotations
@@ -21,13 +24,25 @@ from rareline.llm.shards import dealt, opened, parcel_schema, parcels, sources,
 from rareline.sources.tables import load_table
 
 _PIECE = 1 << 20
-#: Strings that one construction sorts at a time, unless one anchor has more.
+#: Strings that one construction sorts at a time.
 _SORTED_TOGETHER = 20_000
+#: Different surroundings of an anchor, in a shard and in all, above which its
+#: windows are counted by hash.
+_LISTED = 16
+_SORTED_PER_ANCHOR = 1_000
 _ALL = 1 << 30
 
 _COUNTS = parcel_schema("anchor", "context", "count")
-_VERDICTS = parcel_schema("context", "low", "high", "sent")
-_STRINGS = parcel_schema("anchor", "context", "before", "starts", "length", "bytes")
+_VERDICTS = parcel_schema("context", "low", "high", "sent", "common", "window")
+_STRINGS = parcel_schema("anchor", "context", "before", "starts", "length", "bytes", "window", "again")
+
+
+def _joined(schema: str, *tables: pa.Table) -> pa.Table:
+    """Parcels of different columns as one table; missing columns are empty."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    none = pa.table({n: pa.array([], pa.int32() if n in ("dest", "source") else pa.binary()) for n in names})
+    table = pa.concat_tables([none, *tables], promote_options="default")
+    return pa.table({n: table[n] if n in ("dest", "source") else table[n].fill_null(b"") for n in names})
 
 
 class _Contexts:
@@ -61,19 +76,38 @@ class _Contexts:
         shape = ((high - low) * width + (place - low)).astype(np.uint64)
         return [low + at, high + at, place + at, runs[place], rolling.mix(around ^ rolling.mix(shape))]
 
+    def windows(self, anchors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every window that picks one of ``anchors``."""
+        which = np.isin(self.anchor, anchors)
+        low, count = self.low[which], (self.high - self.low + 1)[which]
+        start = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        window = np.zeros(len(start), dtype=np.uint64)
+        for at in range(0, len(self.data), _PIECE):
+            i, j = np.searchsorted(start, [at, at + _PIECE])
+            if i < j:
+                sums = rolling.byte_sums(self.data[at : at + _PIECE + width - 1])
+                window[i:j] = rolling.run_hashes(sums, start[i:j] - at, start[i:j] - at + width, seed=3)
+        return start, window
+
 
 def _count(width: int, buckets: int, docs: pa.Table) -> pa.Table:
-    """Each distinct surrounding of the shard once, with its number."""
+    """Each distinct surrounding of the shard once, with its number; an anchor
+    with many of them only once, with the number -1."""
     own = _Contexts(docs, width)
     context, first, count = np.unique(own.context, return_index=True, return_counts=True)
-    anchor = own.anchor[first]
+    anchors, which, different = np.unique(own.anchor[first], return_inverse=True, return_counts=True)
+    listed, common = different[which] <= _LISTED, anchors[different > _LISTED]
+    anchor = np.concatenate([own.anchor[first][listed], common])
+    context = np.concatenate([context[listed], np.zeros_like(common)])
+    count = np.concatenate([count[listed], np.full(len(common), -1)]).astype(np.int32)
     dest = (anchor % np.uint64(buckets)).astype(np.int64)
-    return parcels(dest, docs["shard"][0].as_py(), anchor=anchor, context=context, count=count.astype(np.int32))
+    return parcels(dest, docs["shard"][0].as_py(), anchor=anchor, context=context, count=count)
 
 
 def _judge(sent: pa.Table) -> pa.Table:
-    """Answers each shard: surroundings that recur as a whole, and those to
-    send for comparison because their anchor recurs with other surroundings."""
+    """Answers each shard: surroundings that recur as a whole, those to send for
+    comparison because their anchor recurs with other surroundings, and common
+    anchors, whose windows are to be counted instead."""
     anchor, context = opened(sent, "anchor", np.uint64), opened(sent, "context", np.uint64)
     order = np.lexsort((context, anchor))
     anchor, context = anchor[order], context[order]
@@ -85,12 +119,14 @@ def _judge(sent: pa.Table) -> pa.Table:
         own = np.cumsum(new_context) - 1
         whole = np.bincount(own, weights=count)[own] > 1
         group = np.cumsum(new_anchor) - 1
-        varied = np.bincount(group, weights=new_context)[group] > 1
+        different = np.bincount(group, weights=new_context)[group]
+        common = (different > _SORTED_PER_ANCHOR) | (np.bincount(group, weights=count < 0)[group] > 0)
+        whole &= ~common
+        compare = (different > 1) & new_context & ~common
     else:
-        whole = varied = np.zeros(0, dtype=bool)
-    compare = varied & new_context
+        whole = compare = common = np.zeros(0, dtype=bool)
     told = whole | compare
-    return parcels(
+    verdicts = parcels(
         shard[told],
         0,
         context=context[told],
@@ -98,15 +134,24 @@ def _judge(sent: pa.Table) -> pa.Table:
         high=np.where(whole[told], _ALL, -1).astype(np.int32),
         sent=compare[told].astype(np.int8),
     )
+    shard, anchor = shard[common], anchor[common]
+    order = np.lexsort((anchor, shard))
+    shard, anchor = shard[order], anchor[order]
+    once = (np.diff(shard, prepend=-1) != 0) | (np.diff(anchor, prepend=~anchor[:1]) != 0)
+    return _joined(_VERDICTS, verdicts, parcels(shard[once], 0, common=anchor[once]))
 
 
 def _strings(width: int, buckets: int, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
-    """The surroundings that are to be compared, as bytes, each once."""
+    """The surroundings that are to be compared, as bytes, and the hashes of
+    the windows that are to be counted, each once."""
     own = _Contexts(docs, width) if len(docs) and len(verdicts) else None
     wanted = opened(verdicts, "context", np.uint64)[opened(verdicts, "sent", np.int8) > 0]
-    empty = np.zeros(0, dtype=np.int64)
-    if own is None or not len(wanted):
-        return parcels(empty, 0, anchor=empty, context=empty, before=empty, starts=empty, length=empty, bytes=empty)
+    if own is None:
+        return _joined(_STRINGS)
+    shard = docs["shard"][0].as_py()
+    window, count = np.unique(own.windows(opened(verdicts, "common", np.uint64), width)[1], return_counts=True)
+    spread = buckets + (window % np.uint64(8 * buckets)).astype(np.int64)
+    counted = parcels(spread, shard, window=window, again=(count > 1).astype(np.int8))
     context, first = np.unique(own.context, return_index=True)
     first = first[np.isin(context, wanted)]
     dest = (own.anchor[first] // np.uint64(7) % np.uint64(buckets)).astype(np.int64)
@@ -115,7 +160,7 @@ def _strings(width: int, buckets: int, docs: pa.Table, verdicts: pa.Table) -> pa
     low, high = own.low[first], own.high[first]
     out = parcels(
         dest,
-        docs["shard"][0].as_py(),
+        shard,
         anchor=own.anchor[first],
         context=own.context[first],
         before=(own.place[first] - low).astype(np.int32),
@@ -127,7 +172,7 @@ def _strings(width: int, buckets: int, docs: pa.Table, verdicts: pa.Table) -> pa
         b"".join(own.text[a : b + width] for a, b in zip(low[i:j], high[i:j], strict=True))
         for i, j in zip(cuts[:-1], cuts[1:], strict=True)
     ]
-    return out.append_column("bytes", pa.array(joined, pa.binary()))
+    return _joined(_STRINGS, out.append_column("bytes", pa.array(joined, pa.binary())), counted)
 
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -174,7 +219,8 @@ def repeated_starts(columns: np.ndarray, width: int) -> np.ndarray:
 
 
 def _compare(width: int, sent: pa.Table) -> pa.Table:
-    """Finds the repeated windows among strings with equal anchors."""
+    """Finds the repeated windows among strings with equal anchors, and among
+    the windows sent as hashes."""
     shard = sources(sent, "anchor", np.uint64)
     anchor, context = opened(sent, "anchor", np.uint64), opened(sent, "context", np.uint64)
     before, starts, length = (opened(sent, n, np.int32).astype(np.int64) for n in ("before", "starts", "length"))
@@ -202,7 +248,7 @@ def _compare(width: int, sent: pa.Table) -> pa.Table:
         found.append([shard[k], context[k], low - left, np.minimum(high - left, starts[k] - 1)])
         i = j
     dest, context, low, high = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
-    return parcels(
+    compared = parcels(
         dest,
         0,
         context=context.astype(np.uint64),
@@ -210,6 +256,17 @@ def _compare(width: int, sent: pa.Table) -> pa.Table:
         high=high.astype(np.int32),
         sent=np.zeros(len(dest), dtype=np.int8),
     )
+    return _joined(_VERDICTS, compared, _recurring(sent))
+
+
+def _recurring(sent: pa.Table) -> pa.Table:
+    """Tells every shard which of its counted windows stand more than once."""
+    window, again = opened(sent, "window", np.uint64), opened(sent, "again", np.int8)
+    order = np.argsort(window, kind="stable")
+    window = window[order]
+    own = np.cumsum(np.diff(window, prepend=window[:1]) != 0)
+    told = np.bincount(own, weights=1 + again[order])[own] > 1
+    return parcels(sources(sent, "window", np.uint64)[order][told], 0, window=window[told])
 
 
 def _remove(width: int, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
@@ -227,6 +284,12 @@ def _remove(width: int, docs: pa.Table, verdicts: pa.Table) -> pa.Table:
     end = np.minimum(own.low[place] + high[which].astype(np.int64), own.high[place]) + width
     np.add.at(cover, begin, 1)
     np.add.at(cover, end, -1)
+    recurring = opened(verdicts, "window", np.uint64)
+    if len(recurring):
+        start, window = own.windows(opened(verdicts, "common", np.uint64), width)
+        start = start[np.isin(window, recurring)]
+        cover[start] += 1
+        cover[start + width] -= 1
     gone = np.cumsum(cover[:-1]) > 0
     edges = np.cumsum(own.sizes)
     kept, removed, spans = [], [], []

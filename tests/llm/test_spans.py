@@ -4,8 +4,11 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from rareline.llm import spans
 from rareline.llm.spans import drop_repeated_bytes, repeated_span_removal, repeated_starts
 from tests.llm import made
 
@@ -34,6 +37,35 @@ def test_made_rows_lose_exactly_the_repeated_bytes(spark, width):
     assert sum(r.n_removed for r in got) > 1000
 
 
+def _quoting(count):
+    """Made-up texts that quote one passage; every fifth goes on with the same words."""
+    rng = np.random.default_rng(5)
+    prose = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    quote, after = prose(28), prose(25)
+    return [(i, prose(60) + quote + (after if i % 5 == 0 else "") + prose(60)) for i in range(count)]
+
+
+def test_a_passage_that_many_documents_quote(spark):
+    rows = _quoting(300)
+    got = drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.content).hexdigest()) for r in got)
+    assert found == _expected(rows, 40)
+    assert sum(r.n_removed > 0 for r in got) >= 60
+
+
+def test_surroundings_of_a_common_passage_are_spread_over_tasks():
+    rows, shards = _quoting(1200), 4
+    docs = [pa.table({"shard": [s] * 300, "id": [r[0] for r in rows[s::4]], "text": [r[1] for r in rows[s::4]]}) for s in range(shards)]
+    by_dest = lambda table: [table.filter(pc.equal(table["dest"], d)) for d in table["dest"].unique()]
+    counts = pa.concat_tables(spans._count(40, shards, own) for own in docs)
+    verdicts = pa.concat_tables(spans._judge(sent) for sent in by_dest(counts))
+    told = [verdicts.filter(pc.equal(verdicts["dest"], s)) for s in range(shards)]
+    sent = pa.concat_tables(spans._strings(40, shards, own, answer) for own, answer in zip(docs, told, strict=True))
+    sizes = [part.nbytes for part in by_dest(sent)]
+    assert max(sizes) < 0.2 * sum(sizes)
+    assert max(part.nbytes for part in by_dest(counts)) < 0.5 * counts.nbytes
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_bytes(spark.createDataFrame([], made.SCHEMA)).count() == 0
 
