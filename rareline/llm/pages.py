@@ -24,7 +24,7 @@ from rareline.sources.storage import materialize
 from rareline.sources.tables import load_table
 
 #: Elements whose content is never text of the page.
-_SILENT = "script style template noscript iframe svg math canvas object textarea select title head".split()
+_SILENT = "script style template noscript iframe svg math canvas object textarea select title".split()
 #: Elements that only format the text around them.
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -41,6 +41,8 @@ _ASIDE_WORDS = set(
 _MAIN_TAGS = {"article", "main"}
 #: A start of one of these ends an open element of the second kind.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that the start of any block ends; what may stand in a head is silent or empty.
+_ENDED = set("head p h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -103,7 +105,9 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
                     del path[depth:]
                     break
             continue
-        while path and (path[-1][0] in _CLOSES.get(tag, ()) or path[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
+        if tag in _EMPTY and path and path[-1][0] == "head":
+            continue
+        while path and (path[-1][0] in _CLOSES.get(tag, ()) or path[-1][0] in _ENDED):
             path.pop()
         if tag not in _EMPTY:
             path.append((tag, _style(tag, token[4])))

@@ -42,6 +42,12 @@ def test_paths_and_their_standing():
     assert standing("body/header/h1") == standing("body/article/div.comment-list/p") == "aside"
 
 
+def test_a_head_without_an_end_tag_hides_nothing():
+    page = "<html><head><meta charset=utf-8><title>x</title><link rel=a><style>p{}</style><body><p>Text"
+    assert list(blocks(page)) == [("html/body/p", "Text", 0)]
+    assert list(blocks(page.replace("<body>", "</head><body>"))) == [("html/body/p", "Text", 0)]
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     for r in page_texts(spark, sf01).collect():
