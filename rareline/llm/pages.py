@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -39,6 +40,9 @@ _ASIDE_WORDS = set(
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _MAIN_TAGS = {"article", "main"}
+#: Marked elements that may still wrap a whole page, and words that make a header an article's own.
+_WRAPPER_TAGS = set("div form section table tbody tr td ul li article main center fieldset".split())
+_OWN_HEADER = set("article entry page post story".split())
 #: A start of one of these ends an open element of the second kind.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that the start of any block ends; what may stand in a head is silent or empty.
@@ -64,7 +68,10 @@ def _style(tag: str, attributes: str) -> str:
 
 def _aside(style: str, inside_main: bool) -> bool:
     tag, *marks = style.split(".")
-    words = {w for mark in marks for w in re.split(r"[^a-z]+", mark)}
+    if tag in ("html", "body"):
+        return False
+    named = [set(re.split(r"[^a-z]+", mark)) for mark in marks]
+    words = {w for name in named for w in name if w != "header" or not (inside_main or name & _OWN_HEADER)}
     return tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or bool(words & _ASIDE_WORDS)
 
 
@@ -115,15 +122,50 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     yield from flush()
 
 
+@lru_cache(maxsize=1 << 16)
+def _placed(path: str, wrappers: frozenset[str] = frozenset()) -> tuple[str, str]:
+    """Standing of a node, and the outermost node that makes it part of the
+    surroundings; the marks of ``wrappers`` do not count."""
+    main, end = False, -1
+    for style in path.split("/"):
+        end += len(style) + 1
+        if _aside(style, main) and path[:end] not in wrappers:
+            return "aside", path[:end]
+        main |= style.split(".")[0] in _MAIN_TAGS
+    return "main" if main else "open", ""
+
+
 def standing(path: str) -> str:
     """What a node is by its styles alone: part of the surroundings ("aside"),
     of an article ("main") or open."""
-    main = False
-    for style in path.split("/"):
-        if _aside(style, main):
-            return "aside"
-        main |= style.split(".")[0] in _MAIN_TAGS
-    return "main" if main else "open"
+    return _placed(path)[0]
+
+
+def _wraps(node: str, held: int, free: int, titled: bool) -> bool:
+    """Whether a marked node with most of a page's text wraps the page: nothing
+    stands beside it, or its name only contains a mark and it has the title or
+    far more text than the rest."""
+    tag, *marks = node.rsplit("/", 1)[-1].split(".")
+    return tag in _WRAPPER_TAGS and (not free or (not _ASIDE_WORDS & set(marks) and (titled or held > 4 * free)))
+
+
+def standings(found: list[tuple[str, str, int]]) -> list[str]:
+    """Standing of each block of a page. A node that wraps the page is no part
+    of the surroundings, whatever its marks."""
+    sizes = [max(0, len(text) - linked) for _, text, linked in found]
+    wrappers: frozenset[str] = frozenset()
+    while True:
+        placed = [_placed(path, wrappers) for path, _, _ in found]
+        held: Counter = Counter()
+        for (_, node), size in zip(placed, sizes, strict=True):
+            held[node] += size
+        free = held.pop("", 0)
+        node, most = max(held.items(), key=lambda x: x[1], default=("", 0))
+        inside = (path[len(node) :] for path, _, _ in found if path.startswith(f"{node}/"))
+        titled = 2 * most > sum(sizes) and any(re.search(r"/(?:article|main|h1)\b", x) for x in inside)
+        if 2 * most <= sum(sizes) or not _wraps(node, most, free, titled):
+            return [kind for kind, _ in placed]
+        wrappers |= {node}
 
 
 def _shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +210,14 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def _main_text(html: pd.Series, cut: pd.Series) -> pd.Series:
-    known: dict[str, str] = {}
     out = []
     for page, low in zip(html, cut, strict=True):
         low = set(low) if low is not None else ()
         kept = []
-        for path, text, _ in blocks(page or ""):
-            if path not in known:
-                known[path] = standing(path)
-            if known[path] == "main" or (known[path] == "open" and path not in low):
-                kept.append((known[path], text))
+        found = list(blocks(page or ""))
+        for (path, text, _), kind in zip(found, standings(found), strict=True):
+            if kind == "main" or (kind == "open" and path not in low):
+                kept.append((kind, text))
         article = any(kind == "main" for kind, _ in kept)
         out.append("\n\n".join(text for kind, text in kept if kind == "main" or not article))
     return pd.Series(out, dtype=object)

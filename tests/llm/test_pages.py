@@ -48,6 +48,20 @@ def test_a_head_without_an_end_tag_hides_nothing():
     assert list(blocks(page.replace("<body>", "</head><body>"))) == [("html/body/p", "Text", 0)]
 
 
+def test_marked_wrappers_do_not_hide_a_page(spark):
+    story = "<p>A story that fills the page.</p><p>And goes on for a while.</p>"
+    pages = [
+        f"<body class='single has-sidebar'><div>{story}</div><div class=sidebar>more</div></body>",
+        f"<div class='elementor-widget'><article>{story}</article></div><p>x</p><footer>us</footer>",
+        f"<form id=f><nav>one two</nav><div>{story}</div><div class=footer>us</div></form>",
+        f"<article><div class='entry-header'><h1>Title</h1></div>{story}</article>",
+        f"<article><p>Short.</p></article><div class=sidebar><p>{'Other stories. ' * 9}</p></div>",
+    ]
+    found = _text(spark, [(i, f"http://h{i}.org", page, None) for i, page in enumerate(pages)])
+    text = "A story that fills the page.\n\nAnd goes on for a while."
+    assert found == {0: text, 1: text, 2: text, 3: f"Title\n\n{text}", 4: "Short."}
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     for r in page_texts(spark, sf01).collect():
