@@ -4,7 +4,8 @@ All pages of a host are merged into one tree of styles: a node is a path of
 container elements with their classes, and holds what its pages show there.
 A node matters little when its kind serves navigation or adverts, when its
 text is mostly links, or when its pages repeat the same content, which is a low
-entropy. Branches of low importance are cut from every page of the host.
+entropy. Branches of low importance are cut from every page of the host, and so
+is a single block, inside an article too, that most pages show at the same node.
 """
 
 from __future__ import annotations
@@ -59,6 +60,10 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 #: pages a host must show before that can be told.
 _LEAST_IMPORTANCE = 0.2
 _LEAST_PAGES = 8
+#: Share of a host's pages above which a block that they all show is boilerplate.
+_MOST_REPEATED = 0.5
+
+_SHOWN = "host string, path string, content long, n long, linked long, pages long"
 
 
 def _style(tag: str, attributes: str) -> str:
@@ -168,59 +173,90 @@ def standings(found: list[tuple[str, str, int]]) -> list[str]:
         wrappers |= {node}
 
 
-def _shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What every node of a host shows, pages of a batch taken together."""
+def _content(text: str) -> int:
     import xxhash
 
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+def _shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What every node of a host shows, pages of a batch taken together; a null
+    path counts the pages."""
     for batch in batches:
         seen: Counter = Counter()
         links: Counter = Counter()
+        pages: Counter = Counter()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            own = {(host, None, 0)}
             for path, text, linked in blocks(html or ""):
-                key = (host, path, xxhash.xxh3_64_intdigest(text) >> 1)
+                key = (host, path, _content(text))
+                own.add(key)
                 seen[key] += 1
                 links[key] += 2 * linked > len(text)
-        columns = list(zip(*seen, strict=True)) or [(), (), ()]
+            pages.update(own)
+        columns = list(zip(*pages, strict=True)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(columns[0], pa.string()),
                 pa.array(columns[1], pa.string()),
                 pa.array(columns[2], pa.int64()),
-                pa.array(list(seen.values()), pa.int64()),
-                pa.array([links[k] for k in seen], pa.int64()),
+                pa.array([seen[k] for k in pages], pa.int64()),
+                pa.array([links[k] for k in pages], pa.int64()),
+                pa.array(list(pages.values()), pa.int64()),
             ],
-            ["host", "path", "content", "n", "linked"],
+            ["host", "path", "content", "n", "linked", "pages"],
         )
 
 
+def _contents(pages: DataFrame) -> DataFrame:
+    shown = pages.mapInArrow(_shown, _SHOWN).groupBy("host", "path", "content")
+    return shown.agg(*(F.sum(name).alias(name) for name in ("n", "linked", "pages")))
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """The merged nodes of every host: (host, path, shown, importance).
 
     ``pages`` has host and html. Importance runs from 0 to 1: the entropy of
     what the pages show at the node, as a share of the most it could be, times
     the share of blocks that are not mostly links."""
-    shown = pages.mapInArrow(_shown, "host string, path string, content long, n long, linked long")
-    shown = shown.groupBy("host", "path", "content").agg(F.sum("n").alias("n"), F.sum("linked").alias("linked"))
-    nodes = shown.groupBy("host", "path").agg(
+    return _nodes(_contents(pages))
+
+
+def _nodes(shown: DataFrame) -> DataFrame:
+    nodes = shown.where("path is not null").groupBy("host", "path").agg(
         F.sum("n").alias("shown"), F.sum("linked").alias("linked"), F.sum(F.col("n") * F.log("n")).alias("repeated")
     )
     entropy = F.when(F.col("shown") > 1, 1 - F.col("repeated") / (F.col("shown") * F.log("shown"))).otherwise(1.0)
     return nodes.select("host", "path", "shown", (entropy * (1 - F.col("linked") / F.col("shown"))).alias("importance"))
 
 
+def _repeated(shown: DataFrame) -> DataFrame:
+    """Blocks that most pages of a host show at the same node: (host, path, content)."""
+    hosts = shown.where("path is null").select("host", F.col("pages").alias("all"))
+    often = shown.where(F.col("path").isNotNull() & (F.col("pages") >= _LEAST_PAGES)).join(hosts, "host")
+    return often.where(F.col("pages") > _MOST_REPEATED * F.col("all")).select("host", "path", "content")
+
+
+def main_text(html: str, cut: set[str]) -> str:
+    """The main text of a page. ``cut`` has the host's paths of low importance
+    and, as path, line feed and content hash, its repeated blocks. Paths are not
+    cut inside an article, where few different values can be a table. A page
+    with nothing but repeated blocks is a copy and keeps its article."""
+    found = list(blocks(html))
+    placed = [(kind, path, text) for (path, text, _), kind in zip(found, standings(found), strict=True) if kind != "aside"]
+    kept = [
+        (kind, path, text)
+        for kind, path, text in placed
+        if not cut or ((kind == "main" or path not in cut) and f"{path}\n{_content(text)}" not in cut)
+    ]
+    kept = kept or [x for x in placed if x[0] == "main"]
+    article = any(kind == "main" for kind, _, _ in kept)
+    return "\n\n".join(text for kind, _, text in kept if kind == "main" or not article)
+
+
 @F.pandas_udf(StringType())
 def _main_text(html: pd.Series, cut: pd.Series) -> pd.Series:
-    out = []
-    for page, low in zip(html, cut, strict=True):
-        low = set(low) if low is not None else ()
-        kept = []
-        found = list(blocks(page or ""))
-        for (path, text, _), kind in zip(found, standings(found), strict=True):
-            if kind == "main" or (kind == "open" and path not in low):
-                kept.append((kind, text))
-        article = any(kind == "main" for kind, _ in kept)
-        out.append("\n\n".join(text for kind, text in kept if kind == "main" or not article))
-    return pd.Series(out, dtype=object)
+    return pd.Series([main_text(h or "", set() if c is None else set(c)) for h, c in zip(html, cut, strict=True)], dtype=object)
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -228,13 +264,15 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     of that name: blocks in page order, joined by an empty line.
 
     Pages without host are one site. Text inside article or main elements
-    stays unless its own styles mark it as surroundings; where a page has such
+    stays unless its own styles mark it as surroundings or most pages of the
+    host repeat it; where a page has such
     text, the rest of the page is left out. A null page has an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.withColumn("__host", host)
-    tree = style_tree(hosted.select(F.col("__host").alias("host"), F.col(html_column).alias("html")))
-    low = tree.where((F.col("importance") < _LEAST_IMPORTANCE) & (F.col("shown") >= _LEAST_PAGES))
+    shown = materialize(_contents(hosted.select(F.col("__host").alias("host"), F.col(html_column).alias("html"))), "shown")
+    low = _nodes(shown).where((F.col("importance") < _LEAST_IMPORTANCE) & (F.col("shown") >= _LEAST_PAGES))
+    low = low.select("host", "path").union(_repeated(shown).select("host", F.concat_ws("\n", "path", "content")))
     low = low.groupBy(F.col("host").alias("__host")).agg(F.collect_list("path").alias("__cut"))
     # As a table of known size, it is broadcast if small; else Spark splits hosts with many pages.
     low = materialize(low, "cut-nodes")

@@ -62,6 +62,16 @@ def test_marked_wrappers_do_not_hide_a_page(spark):
     assert found == {0: text, 1: text, 2: text, 3: f"Title\n\n{text}", 4: "Short."}
 
 
+def test_blocks_that_a_host_repeats_are_cut_inside_articles_too(spark):
+    page = "<main><div class=box>Get our letter</div><p>Story {} is new.</p><p>Read on tomorrow.</p></main>"
+    rows = [(i, "http://h.org/x", page.format(i), None) for i in range(20)]
+    rows += [(100 + i, "http://copies.org", page.format(0), None) for i in range(20)]
+    rows += [(200 + i, "http://plain.org", page.format(i).replace("main>", "div>"), None) for i in range(20)]
+    found = _text(spark, rows)
+    assert found[7] == found[207] == "Story 7 is new."
+    assert found[107] == "Get our letter\n\nStory 0 is new.\n\nRead on tomorrow."
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     for r in page_texts(spark, sf01).collect():
