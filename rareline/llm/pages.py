@@ -54,6 +54,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_HEADLINE = re.compile(r"(?:^|/)h[12][^/]*$")
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Share of different content below which a node counts as boilerplate, and the
@@ -62,6 +63,8 @@ _LEAST_IMPORTANCE = 0.2
 _LEAST_PAGES = 8
 #: Share of a host's pages above which a block that they all show is boilerplate.
 _MOST_REPEATED = 0.5
+#: Text in articles, or outside, is left out if the other has so many times its unlinked text.
+_OUTWEIGHED = 4
 
 _SHOWN = "host string, path string, content long, n long, linked long, pages long"
 
@@ -241,17 +244,27 @@ def main_text(html: str, cut: set[str]) -> str:
     """The main text of a page. ``cut`` has the host's paths of low importance
     and, as path, line feed and content hash, its repeated blocks. Paths are not
     cut inside an article, where few different values can be a table. A page
-    with nothing but repeated blocks is a copy and keeps its article."""
+    with nothing but repeated blocks is a copy and keeps its article.
+
+    Text in articles and text outside them both stay unless one far outweighs
+    the other, as an article does its page's notes, or a story in plain
+    elements its teasers. Headlines above an article stay with it."""
     found = list(blocks(html))
-    placed = [(kind, path, text) for (path, text, _), kind in zip(found, standings(found), strict=True) if kind != "aside"]
+    placed = [(kind, *block) for block, kind in zip(found, standings(found), strict=True) if kind != "aside"]
     kept = [
-        (kind, path, text)
-        for kind, path, text in placed
+        (kind, path, text, linked)
+        for kind, path, text, linked in placed
         if not cut or ((kind == "main" or path not in cut) and f"{path}\n{_content(text)}" not in cut)
     ]
     kept = kept or [x for x in placed if x[0] == "main"]
-    article = any(kind == "main" for kind, _, _ in kept)
-    return "\n\n".join(text for kind, _, text in kept if kind == "main" or not article)
+    held = {"main": 0, "open": 0}
+    for kind, _, text, linked in kept:
+        held[kind] += max(0, len(text) - linked)
+    less, more = sorted(held, key=held.__getitem__)
+    if _OUTWEIGHED * held[less] < held[more]:
+        first = next((i for i, x in enumerate(kept) if x[0] == "main"), 0) if more == "main" else 0
+        kept = [x for i, x in enumerate(kept) if x[0] == more or (i < first and _HEADLINE.search(x[1]))]
+    return "\n\n".join(text for _, _, text, _ in kept)
 
 
 @F.pandas_udf(StringType())
@@ -263,10 +276,9 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     """Adds ``text``, the main text of each page, which replaces an input column
     of that name: blocks in page order, joined by an empty line.
 
-    Pages without host are one site. Text inside article or main elements
-    stays unless its own styles mark it as surroundings or most pages of the
-    host repeat it; where a page has such
-    text, the rest of the page is left out. A null page has an empty text.
+    Pages without host are one site. Text stays unless its styles mark it as
+    surroundings, the pages of the host repeat it, or the text inside (or
+    outside) article and main elements far outweighs it. A null page has an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.withColumn("__host", host)

@@ -72,6 +72,18 @@ def test_blocks_that_a_host_repeats_are_cut_inside_articles_too(spark):
     assert found[107] == "Get our letter\n\nStory 0 is new.\n\nRead on tomorrow."
 
 
+def test_the_larger_branch_of_a_page_is_its_text(spark):
+    story = "A story that fills the page and goes on for a while. " * 5
+    pages = [
+        f"<div><h1>Title</h1><p>{story}</p></div><article class=card><p>Teaser</p></article><article class=card>Two</article>",
+        f"<h1>Title</h1><div>By us</div><article><p>{story}</p></article><div>Bye</div>",
+        f"<div><p>{story}</p></div><article><p>{story}</p></article>",
+    ]
+    found = _text(spark, [(i, f"http://h{i}.org", page, None) for i, page in enumerate(pages)])
+    story = story.strip()
+    assert found == {0: f"Title\n\n{story}", 1: f"Title\n\n{story}", 2: f"{story}\n\n{story}"}
+
+
 def test_whole_table_keeps_exactly_the_articles(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     for r in page_texts(spark, sf01).collect():
