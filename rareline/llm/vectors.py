@@ -132,6 +132,14 @@ def _search_list(k: int, members: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "id", "score"])
 
 
+def _blocked(members: DataFrame, queries: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Deals ``count`` queries into blocks of about ``PART``, so that no task
+    holds them all; every block meets all members."""
+    blocks = -(-count // PART) or 1
+    members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return members, queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+
+
 def nearest(
     vectors: DataFrame,
     is_query: Column,
@@ -188,10 +196,10 @@ def nearest(
     sizes = F.array(*(F.lit(int(p)) for p in parts)) if parts.max() > 1 else None
     part = F.lit(0) if sizes is None else F.pmod(F.xxhash64("id"), F.get(sizes, F.col("list"))).cast("int")
     queries = rows.where(is_query).mapInArrow(probe, "id long, vector array<double>, list int, part int")
+    members, queries = _blocked(members.withColumn("part", part), queries, rows.where(is_query).count())
     found = (
-        members.withColumn("part", part)
-        .groupBy("list", "part")
-        .cogroup(queries.groupBy("list", "part"))
+        members.groupBy("list", "part", "block")
+        .cogroup(queries.groupBy("list", "part", "block"))
         .applyInArrow(lambda m, q: _search_list(k, m, q), _FOUND)
     )
     return best(found, k, F.col("score")).select("query_id", "rank", "id", "score")
@@ -257,7 +265,7 @@ def largest_products(
 
     Exact for vectors of whole numbers whose products fit 64 bits. Returns
     (query_id, rank, id, score); see ``usable`` for the rows that take part.
-    Every query meets every group of vectors, in blocks of ``PART``."""
+    Every query meets every group of vectors, both in blocks of ``PART``."""
     rows = usable(vectors, id_column, vector_column, zero=True)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     # Lengths within a group differ by a factor of 2 ** (1 / 4) at most.
@@ -269,10 +277,11 @@ def largest_products(
     counts = F.broadcast(parts.groupBy("group").agg(F.count(F.lit(1)).alias("parts")))
     members = members.join(counts, "group").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     queries = rows.where(is_query).toDF("id", "vector").crossJoin(F.broadcast(parts))
+    members = members.select("id", "vector", "group", "part")
+    members, queries = _blocked(members, queries, rows.where(is_query).count())
     found = (
-        members.select("id", "vector", "group", "part")
-        .groupBy("group", "part")
-        .cogroup(queries.groupBy("group", "part"))
+        members.groupBy("group", "part", "block")
+        .cogroup(queries.groupBy("group", "part", "block"))
         .applyInArrow(lambda m, q: _search_group(k, m, q), _PRODUCTS)
     )
     return best(found, k, F.desc("score")).select("query_id", "rank", "id", "score")

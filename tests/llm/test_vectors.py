@@ -3,9 +3,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rareline.llm import vectors
 from rareline.llm.vectors import largest_products, nearest, nearest_neighbours, top_products
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -67,6 +69,21 @@ def test_few_or_no_rows(spark, search):
     assert search(three, F.lit(True)).count() == 6
 
 
+@pytest.mark.parametrize(("search", "task"), [(nearest, "_search_list"), (largest_products, "_search_group")])
+def test_no_task_holds_all_queries(spark, monkeypatch, search, task):
+    def sizes(k, members, queries):
+        return pa.table({"query_id": [len(queries)], "id": [len(members)], "score": pa.array([0], kind)})
+
+    kind = pa.float64() if search is nearest else pa.int64()
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.integers(1, 9, 4)]) for i in range(600)]
+    monkeypatch.setattr(vectors, "PART", 100)
+    monkeypatch.setattr(vectors, task, sizes)
+    all_lists = {"recall": 1.0} if search is nearest else {}
+    found = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") >= 0, **all_lists)
+    assert 0 < max(r.query_id for r in found.collect()) < 200
+
+
 def test_whole_table_recall(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/embeddings.parquet").select("vec_id", "embedding").collect()
     found, expected = _found(nearest_neighbours(spark, sf01)), _brute(rows, 100, 10, _euclid, zero=False)
