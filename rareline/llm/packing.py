@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ _ID_BYTES = 4
 #: How the vocabulary's pre-tokenizer splits text.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
+#: Runs of white space that the pattern's engine has no stack for.
+_LONG_SPACE = 1 << 16
+_SPACES = r"[^\S\x1c-\x1f]"
+_LONG_SPACES = re.compile(f"(?<!{_SPACES}){_SPACES}{{{_LONG_SPACE},}}")
 
 
 class BytePairTokenizer:
@@ -36,12 +41,31 @@ class BytePairTokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         special = {_SPECIAL: len(ranks)}
         self.encoder = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str, special: bool = False) -> list[int]:
+        """The text's token ids; with ``special``, the end marker's name stands
+        for its id.
+
+        A very long run of white space is a token group of its own, but for a
+        last character that text follows, and is encoded apart."""
+        out: list[int] = []
+        at = 0
+        for run in _LONG_SPACES.finditer(text) if len(text) > _LONG_SPACE else ():
+            end = run.end() - (run.end() < len(text))
+            out += self._ids(text[at : run.start()], special)
+            out += self.unsplit.encode_ordinary(text[run.start() : end])
+            at = end
+        return out + self._ids(text[at:], special)
+
+    def _ids(self, text: str, special: bool) -> list[int]:
+        if special and _SPECIAL in text:
+            return self.encoder.encode(text, allowed_special="all")
+        return self.encoder.encode_ordinary(text)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
-        special = _SPECIAL in text
-        ids = self.encoder.encode(text, allowed_special="all") if special else self.encoder.encode_ordinary(text)
-        return np.array(ids, dtype="<u4").tobytes()
+        return np.array(self.ids(text, special=True), dtype="<u4").tobytes()
 
 
 _TOKENIZERS: dict[str, BytePairTokenizer] = {}

@@ -28,6 +28,15 @@ def test_ids_equal_those_of_the_full_tokenizer_file():
     assert [ranked.encode(t) for t in texts] == [_bytes(i) for i in _ids(texts)]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [" " * 2_000_000, "a" + " " * 1_000_000 + "b", "\n" * 900_000 + " c", "a \x1c" + "\t" * 70_000, " " * 70_000 + "<|endoftext|>" + "\x85" * 70_000 + "1"],
+    ids=["spaces", "between", "lines", "tabs", "special"],
+)
+def test_very_long_white_space_has_the_same_ids(text):
+    assert BytePairTokenizer(tokenizer_path()).encode(text) == _bytes(_ids([text])[0])
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     assert first_fit([6, 5, 5, 4, 3], 10) == [0, 1, 1, 0, 2]
 
