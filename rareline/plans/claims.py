@@ -60,7 +60,7 @@ def feature_roles(df: DataFrame) -> tuple[list[str], list[str]]:
     return features.split_roles(df, LABEL, EXCLUDED + ["label", "split"])
 
 
-def _u_sql(seed: str, key: str) -> str:
+def uniform_sql(seed: str, key: str) -> str:
     return f"(('0x' || substr(md5('{seed}:' || {key}::varchar), 1, 8))::bigint::double / 4294967296)"
 
 
@@ -226,7 +226,7 @@ def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 KEYED_TRAIN_TEST_SPLIT_SQL = f"""
-SELECT DISTINCT policy_number, CASE WHEN {_u_sql('split', 'policy_number')} < 0.7 THEN 'train' ELSE 'test' END AS split
+SELECT DISTINCT policy_number, CASE WHEN {uniform_sql('split', 'policy_number')} < 0.7 THEN 'train' ELSE 'test' END AS split
 FROM insurance_claims
 """
 

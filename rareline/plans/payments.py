@@ -41,13 +41,13 @@ TRAIN_SHARE = 0.8
 LARGE_TRANSFER = 200000.0
 
 # Earliest copy of every event, used by the SQL statements below.
-_EVENTS_CTE = """events AS (
+EVENTS_CTE = """events AS (
   SELECT * FROM payment_txns
   QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts) = 1
 )"""
 
 
-def _u_sql(seed: str, key: str) -> str:
+def uniform_sql(seed: str, key: str) -> str:
     return f"(('0x' || substr(md5('{seed}:' || {key}::varchar), 1, 8))::bigint::double / 4294967296)"
 
 
@@ -91,7 +91,7 @@ def payment_fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAYMENT_FRAUD_RATE_BY_TYPE_SQL = f"""
-WITH {_EVENTS_CTE}
+WITH {EVENTS_CTE}
 SELECT upper(trim(txn_type)) AS txn_type, count(*)::BIGINT AS n_events,
        count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud,
        (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate,
@@ -114,7 +114,7 @@ def payment_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAYMENT_DAILY_ACTIVITY_SQL = f"""
-WITH {_EVENTS_CTE}
+WITH {EVENTS_CTE}
 SELECT (floor((step - 1) / 24) + 1)::INTEGER AS day, count(*)::BIGINT AS n_events,
        count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud, sum(amount)::DOUBLE AS total_amount
 FROM events GROUP BY 1
@@ -138,7 +138,7 @@ def payment_balance_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAYMENT_BALANCE_MISMATCH_SQL = f"""
-WITH {_EVENTS_CTE}, t AS (
+WITH {EVENTS_CTE}, t AS (
   SELECT upper(trim(txn_type)) AS txn_type, amount, oldbalance_org, newbalance_orig FROM events
 ), e AS (
   SELECT txn_type,
@@ -170,7 +170,7 @@ def top_destination_accounts(spark: SparkSession, folder: str, top_n: int = 10)
 
 
 TOP_DESTINATION_ACCOUNTS_SQL = f"""
-WITH {_EVENTS_CTE}, a AS (
+WITH {EVENTS_CTE}, a AS (
   SELECT name_dest, count(*)::BIGINT AS n_events, sum(amount)::DOUBLE AS total_amount,
          count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud
   FROM events WHERE name_dest IS NOT NULL GROUP BY 1
@@ -198,7 +198,7 @@ def payment_amount_quantiles(
 
 
 PAYMENT_AMOUNT_QUANTILES_SQL = f"""
-WITH {_EVENTS_CTE}, s AS (
+WITH {EVENTS_CTE}, s AS (
   SELECT upper(trim(txn_type)) AS txn_type, count(*) AS n, list_sort(list(amount)) AS a FROM events GROUP BY 1
 )
 SELECT txn_type, n::BIGINT AS n_events,
@@ -238,7 +238,7 @@ def drained_account_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DRAINED_ACCOUNT_TRANSFERS_SQL = f"""
-WITH {_EVENTS_CTE}, t AS (
+WITH {EVENTS_CTE}, t AS (
   SELECT upper(trim(txn_type)) AS txn_type, amount, oldbalance_org, newbalance_orig, is_fraud FROM events
 )
 SELECT txn_type, count(*)::BIGINT AS n_events,
@@ -275,7 +275,7 @@ def largest_payments_top20(spark: SparkSession, folder: str, top_n: int = 20) ->
 
 
 LARGEST_PAYMENTS_TOP20_SQL = f"""
-WITH {_EVENTS_CTE}
+WITH {EVENTS_CTE}
 SELECT (row_number() OVER (ORDER BY amount DESC, txn_id ASC))::INTEGER AS rank,
        txn_id, txn_type, amount, name_orig, name_dest, is_fraud
 FROM events QUALIFY rank <= 20
@@ -289,8 +289,8 @@ def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPLIT_CLASS_COUNTS_SQL = f"""
-WITH {_EVENTS_CTE}
-SELECT CASE WHEN {_u_sql('split', 'txn_id')} < 0.8 THEN 'train' ELSE 'test' END AS split,
+WITH {EVENTS_CTE}
+SELECT CASE WHEN {uniform_sql('split', 'txn_id')} < 0.8 THEN 'train' ELSE 'test' END AS split,
        is_fraud, count(*)::BIGINT AS n_events
 FROM events GROUP BY 1, 2
 """
@@ -311,8 +311,8 @@ WITH c AS (
          (count(*) FILTER (WHERE is_fraud = 0))::DOUBLE AS nn FROM payment_txns
 )
 SELECT p.* FROM payment_txns p, c
-WHERE (p.is_fraud = 0 AND {_u_sql('sample0', 'p.txn_id')} < c.np / c.n)
-   OR (p.is_fraud = 1 AND {_u_sql('sample0', 'p.txn_id')} < c.nn / c.n)
+WHERE (p.is_fraud = 0 AND {uniform_sql('sample0', 'p.txn_id')} < c.np / c.n)
+   OR (p.is_fraud = 1 AND {uniform_sql('sample0', 'p.txn_id')} < c.nn / c.n)
 """
 
 
@@ -333,7 +333,7 @@ def _long_sql(select_features: bool) -> str:
             f"coalesce({c}::DOUBLE, 0.0) AS value, "
             f"is_fraud::DOUBLE AS label FROM events"
         )
-    return f"WITH {_EVENTS_CTE}\n" + "\nUNION ALL\n".join(parts)
+    return f"WITH {EVENTS_CTE}\n" + "\nUNION ALL\n".join(parts)
 
 
 PAYMENT_FEATURE_VECTORS_SQL = _long_sql(True)
@@ -508,7 +508,7 @@ def amount_roc_auc_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 AMOUNT_ROC_AUC_BY_TYPE_SQL = f"""
-WITH {_EVENTS_CTE}, g AS (
+WITH {EVENTS_CTE}, g AS (
   SELECT upper(trim(txn_type)) AS txn_type, amount, is_fraud FROM events
   UNION ALL SELECT 'ALL', amount, is_fraud FROM events
 ), r AS (
@@ -549,7 +549,7 @@ def payment_fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PAYMENT_FRAUD_RATE_BY_HOUR_SQL = f"""
-WITH {_EVENTS_CTE}
+WITH {EVENTS_CTE}
 SELECT ((step - 1) % 24)::INTEGER AS hour, count(*)::BIGINT AS n_events,
        count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud,
        (count(*) FILTER (WHERE is_fraud = 1))::DOUBLE / count(*) AS fraud_rate, sum(amount)::DOUBLE AS total_amount
@@ -588,7 +588,7 @@ def payment_account_velocity(spark: SparkSession, folder: str, window_steps: int
 
 
 PAYMENT_ACCOUNT_VELOCITY_SQL = f"""
-WITH {_EVENTS_CTE}, s AS (
+WITH {EVENTS_CTE}, s AS (
   SELECT name_orig, step, count(*) AS n, sum(amount) AS a FROM events GROUP BY 1, 2
 ), w AS (
   SELECT name_orig, step, n, a,

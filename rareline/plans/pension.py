@@ -137,7 +137,7 @@ _FLAG_SQL = "CASE WHEN nombre_titular = nombre_asegurado THEN 1 ELSE 0 END"
 _DEATH_SQL = "CASE WHEN muerto IS NULL THEN 0 ELSE 1 END"
 
 
-def _u_sql(seed_sql: str, key: str) -> str:
+def uniform_sql(seed_sql: str, key: str) -> str:
     return f"(('0x' || substr(md5({seed_sql} || ':' || {key}::varchar), 1, 8))::bigint::double / 4294967296)"
 
 
@@ -485,8 +485,8 @@ c AS (SELECT count(*)::DOUBLE AS n, count(*) FILTER (WHERE death = 1)::DOUBLE AS
 g AS (SELECT range::INTEGER AS g_id FROM range(4))
 SELECT t.ssid_datos_nomina, t.hsid_pensiones_cliente, t.death, g.g_id
 FROM t, c, g
-WHERE (t.death = 0 AND {_u_sql("'sample' || g.g_id::varchar", 't.ssid_datos_nomina')} < c.np / c.n)
-   OR (t.death = 1 AND {_u_sql("'sample' || g.g_id::varchar", 't.ssid_datos_nomina')} < c.nn / c.n)
+WHERE (t.death = 0 AND {uniform_sql("'sample' || g.g_id::varchar", 't.ssid_datos_nomina')} < c.np / c.n)
+   OR (t.death = 1 AND {uniform_sql("'sample' || g.g_id::varchar", 't.ssid_datos_nomina')} < c.nn / c.n)
 """
 
 

@@ -57,6 +57,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/rareline/{job}/{uuid.uuid4().hex}"
 
 
+def landed(df: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the result of ``job`` as a Parquet table, to ``out_dir`` or else to
+    a fresh output folder, and returns the table read back."""
+    path = out_dir or output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its Hadoop file system."""
     jvm = spark.sparkContext._jvm
