@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rareline.functions.columns import ratio
 from rareline.operators import dedup, evaluation, features, models, pipelines, prepare, profile, reports, sampling
+from rareline.operators.medians import medians
 from rareline.sources.tables import CLAIMS, load_table
 
 LABEL = "fraud_reported"
@@ -524,3 +525,58 @@ FROM s
 
 
 CLAIMS_CATEGORY_INFORMATION_VALUE_SQL = _information_value_sql()
+
+
+# Amounts of a claim that are compared with those of similar incidents.
+CLAIM_PARTS = ["injury_claim", "property_claim", "vehicle_claim"]
+
+
+def peer_outliers(claims: DataFrame, peers: list[str], parts: list[str], keep: list[str]) -> DataFrame:
+    """How far the amounts ``parts`` of each claim stand out from its peers, the
+    claims that agree on the columns ``peers``.
+
+    A part's deviation is its distance from the peers' median in units of the
+    median distance; parts whose median distance is 0 are skipped. Returns
+    ``keep``, ``n_peers``, the largest deviation as ``outlier_score`` and the
+    part that gives it as ``outlier_part`` (the first of equals)."""
+    rows = claims.select(*keep, F.struct(*peers).alias("peers"), *(F.col(c).cast("double").alias(f"_{c}") for c in parts))
+    amounts = [f"_{c}" for c in parts]
+    middle = medians(rows, "peers", amounts).toDF("peers", *(f"{c}_median" for c in amounts))
+    sizes = rows.groupBy("peers").agg(F.count(F.lit(1)).alias("n_peers"))
+    rows = rows.join(middle, "peers").withColumns({c: F.abs(F.col(c) - F.col(f"{c}_median")) for c in amounts})
+    spread = medians(rows, "peers", amounts).toDF("peers", *(f"{c}_spread" for c in amounts))
+    rows = rows.join(spread, "peers").join(sizes, "peers")
+    rows = rows.withColumns({c: ratio(c, f"{c}_spread") for c in amounts}).withColumn("outlier_score", F.greatest(*amounts))
+    part = F.coalesce(*(F.when(F.col(f"_{c}") == F.col("outlier_score"), F.lit(c)) for c in parts))
+    first, *others = keep
+    return rows.select(first, "n_peers", "outlier_score", part.alias("outlier_part"), *others)
+
+
+def claims_peer_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores each claim by how far its amounts stand out from those of claims
+    with the same incident type and severity. The label takes no part; it is
+    returned to judge the scores by."""
+    peers = ["incident_type", "incident_severity"]
+    claims = dedup.distinct_rows(claim_rows(spark, folder).select(KEY, LABEL, *peers, *CLAIM_PARTS))
+    return peer_outliers(claims, peers, CLAIM_PARTS, [KEY, LABEL])
+
+
+def _peer_outliers_sql() -> str:
+    over = "OVER (PARTITION BY incident_type, incident_severity)"
+    middle = ", ".join(f"abs({c} - median({c}) {over}) AS {c}" for c in CLAIM_PARTS)
+    deviation = ", ".join(f"{c} / nullif(median({c}) {over}, 0) AS {c}" for c in CLAIM_PARTS)
+    part = " ".join(f"WHEN {c} = greatest({', '.join(CLAIM_PARTS)}) THEN '{c}'" for c in CLAIM_PARTS)
+    return f"""
+WITH c AS (
+  SELECT DISTINCT policy_number, fraud_reported, incident_type, incident_severity, {", ".join(CLAIM_PARTS)} FROM insurance_claims
+), m AS (
+  SELECT policy_number, fraud_reported, incident_type, incident_severity, count(*) {over} AS n_peers, {middle} FROM c
+), d AS (
+  SELECT policy_number, fraud_reported, n_peers, {deviation} FROM m
+)
+SELECT policy_number, n_peers::BIGINT AS n_peers, greatest({", ".join(CLAIM_PARTS)})::DOUBLE AS outlier_score,
+       CASE {part} END AS outlier_part, fraud_reported FROM d
+"""
+
+
+CLAIMS_PEER_OUTLIERS_SQL = _peer_outliers_sql()

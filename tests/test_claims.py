@@ -76,9 +76,9 @@ def test_classifier_comparison_counts(spark, sf01):
     assert set(out) == {"logistic", "naive_bayes", "decision_tree"}
     _, rows = sql_rows(
         sf01,
-        f"WITH v AS ({C._VALID_SQL}) SELECT count(*) FILTER (WHERE {C._u_sql('split', 'policy_number')} < 0.7), "
-        f"count(*) FILTER (WHERE {C._u_sql('split', 'policy_number')} >= 0.7), "
-        f"count(*) FILTER (WHERE {C._u_sql('split', 'policy_number')} >= 0.7 AND fraud_reported = 'Y') FROM v",
+        f"WITH v AS ({C._VALID_SQL}) SELECT count(*) FILTER (WHERE {C.uniform_sql('split', 'policy_number')} < 0.7), "
+        f"count(*) FILTER (WHERE {C.uniform_sql('split', 'policy_number')} >= 0.7), "
+        f"count(*) FILTER (WHERE {C.uniform_sql('split', 'policy_number')} >= 0.7 AND fraud_reported = 'Y') FROM v",
     )
     n_train, n_test, n_pos = rows[0]
     for r in out.values():
