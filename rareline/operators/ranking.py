@@ -27,11 +27,10 @@ def sort_rows(df: DataFrame, by: str, ascending: bool = True) -> DataFrame:
     return df.orderBy(F.col(by).asc_nulls_first() if ascending else F.col(by).desc_nulls_last())
 
 
-def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2) -> DataFrame:
-    """The top ``floor(count * fraction)`` rows by ``order`` with a 1-based
-    ``rank``, for tables of any size: rows are range-partitioned by ``order``,
-    written once, numbered inside their partition and shifted by the rows of
-    all partitions before it."""
+def numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows with a 1-based ``rank`` by ``order``, for tables of any size:
+    rows are range-partitioned by ``order``, written once, numbered inside their
+    partition and shifted by the rows of all partitions before it."""
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     ranged = materialize(ranged, "ranked")
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -40,4 +39,11 @@ def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2)
     shifts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     ranked = local.join(F.broadcast(shifts), "_part").withColumn("rank", F.col("_row") + F.col("_before"))
-    return ranked.where(F.col("rank") <= int(ranged.count() * fraction)).drop("_part", "_row", "_before").orderBy("rank")
+    return ranked.drop("_part", "_row", "_before")
+
+
+def top_fraction(df: DataFrame, order: Sequence[Column], fraction: float = 0.2) -> DataFrame:
+    """The top ``floor(count * fraction)`` rows by ``order`` with a 1-based
+    ``rank``, for tables of any size."""
+    ranked = numbered(df, order)
+    return ranked.where(F.col("rank") <= int(ranked.count() * fraction)).orderBy("rank")
