@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from rareline.functions.columns import normalized_text
 from rareline.operators import dedup
-from rareline.sources.storage import list_folder, move_folder, output_dir, path_exists
+from rareline.sources.storage import folder_bytes, list_folder, move_folder, output_dir, path_exists
 from rareline.sources.tables import CLIENTS, PAYMENTS, PAYROLL, load_table, table_path
 
 # Declared schema of raw payments: the file is read with it, never inferred.
@@ -135,15 +135,20 @@ def last_merged_day(spark: SparkSession, target: str) -> str | None:
     return max((d.partition("=")[2] for d in days if d[-1:].isdigit()), default=None)
 
 
-def _stored(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The newest complete snapshot and the days merged after it."""
+def _base_and_later(spark: SparkSession, target: str) -> tuple[list[str], list[str]]:
+    """The folder that holds most of the table (its newest complete snapshot,
+    or else the first run), and those of the runs merged after it."""
     runs = [r for r in list_folder(spark, f"{target}/snapshots") if path_exists(spark, f"{target}/snapshots/{r}/_SUCCESS")]
     newest = max(runs, default="")
     later = [f"{target}/log/{r}" for r in list_folder(spark, f"{target}/log") if r > newest]
-    paths = later + ([f"{target}/snapshots/{newest}"] if newest else [])
-    if not paths:
+    return ([f"{target}/snapshots/{newest}"], later) if newest else (later[:1], later[1:])
+
+
+def _stored(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    base, later = _base_and_later(spark, target)
+    if not base:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*base, *later)
 
 
 def merged_view(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
@@ -162,9 +167,10 @@ def merge_loads(spark: SparkSession, source: DataFrame, target: str, max_days: i
     key, whatever their day: rows of a day that was merged half loaded and rows
     without a load time arrive too. They are written once, by day, and each day
     is then committed on its own, in day order, by moving its folder into the
-    log; after a stop the next run merges what is left. At the end the merged
-    table is written as a new snapshot, so reads do not go through the log.
-    ``max_days`` limits the days of one run."""
+    log; after a stop the next run merges what is left. Once the runs since the
+    last snapshot are as large as it, the merged table is written as a new one:
+    reads stay short, and writing follows the rows that arrive. ``max_days``
+    limits the days of one run."""
     stored = merged_view(spark, target, source.schema).select(
         F.col(PAYROLL_KEY).alias("_key"), F.struct(LOAD_TIME).alias("_time")
     )
@@ -178,7 +184,8 @@ def merge_loads(spark: SparkSession, source: DataFrame, target: str, max_days: i
     days = sorted(days, key=lambda d: (d[-1].isdigit(), d))[:max_days]
     for day in days:
         move_folder(spark, f"{staged}/{day}", f"{target}/log/{run}/{day}")
-    if days:
+    base, later = _base_and_later(spark, target)
+    if later and folder_bytes(spark, *later) >= folder_bytes(spark, *base):
         merged_view(spark, target, source.schema).write.parquet(f"{target}/snapshots/{run}")
     return len(days)
 

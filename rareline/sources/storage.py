@@ -80,6 +80,16 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
+def folder_bytes(spark: SparkSession, *paths: str) -> int:
+    """Bytes of all files below the folders; absent ones count nothing."""
+    total = 0
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += fs.getContentSummary(folder).getLength() if fs.exists(folder) else 0
+    return total
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Renames a folder that the same run wrote; parents are made."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from rareline.sources.storage import path_exists
+from rareline.sources.storage import folder_bytes, list_folder, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -46,6 +46,15 @@ class BatchTable:
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         return path_exists(spark, f"{self._batch_path(batch_id)}/_SUCCESS")
 
+    def batches(self, spark: SparkSession, after: int = -1) -> list[int]:
+        """The complete batches later than ``after``, in order."""
+        found = (name.partition("=")[2] for name in list_folder(spark, self.path))
+        return sorted(b for b in map(int, filter(str.isdigit, found)) if b > after and self.committed(spark, b))
+
+    def size(self, spark: SparkSession, batches: Sequence[int]) -> int:
+        """Bytes that the batches take."""
+        return folder_bytes(spark, *map(self._batch_path, batches))
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Lands ``df`` as batch ``batch_id`` unless that batch is complete."""
         if not self.committed(df.sparkSession, batch_id):

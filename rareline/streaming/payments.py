@@ -23,7 +23,7 @@ from rareline.functions.columns import normalized_text
 from rareline.operators import features, models
 from rareline.plans.ingest import PAYMENT_SCHEMA
 from rareline.plans.payments import DRIFT_FEATURES, LARGE_TRANSFER, PAYMENT_FEATURES, PAYMENT_LABEL, model_drift
-from rareline.streaming.batches import BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
+from rareline.streaming.batches import BATCH_COLUMN, BatchTable, file_stream, first_arrivals, new_in_batch, run_to_end
 
 EVENT_KEY = "txn_id"
 ARRIVAL = "ingest_ts"
@@ -90,16 +90,18 @@ class HourlyFraud(_EventJob):
 
 class AccountTotals(_EventJob):
     """Per paying account: events, amount sent, frauds and the largest step.
-    Each batch upserts the changed accounts as increments (a change log);
-    the view combines them into current totals. A restart resumes from the
-    saved state."""
+
+    Current totals are kept in ``<out>/account_totals``. Each batch lands what it
+    adds to the accounts it changes, and the view adds that to the totals. Once
+    such changes take as much room as the totals, they are merged into a new
+    version of the table, so that the cost of a batch follows its own accounts.
+    A restart resumes from the saved state."""
 
     columns = [EVENT_KEY, ARRIVAL, "name_orig", "step", "amount", "is_fraud"]
 
     def __init__(self, out: str):
-        self.changes = BatchTable(
-            f"{out}/account_changes", "name_orig string, n_events bigint, total_amount double, n_fraud bigint, last_step int"
-        )
+        schema = "name_orig string, n_events bigint, total_amount double, n_fraud bigint, last_step int"
+        self.changes, self.totals = BatchTable(f"{out}/account_changes", schema), BatchTable(f"{out}/account_totals", schema)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         increments = new_in_batch(changed, EVENT_KEY).groupBy("name_orig").agg(
@@ -109,10 +111,21 @@ class AccountTotals(_EventJob):
             F.max("step").alias("last_step"),
         )
         self.changes.write(increments, batch_id)
+        spark = changed.sparkSession
+        version = self._version(spark)
+        pending = self.changes.batches(spark, after=version)
+        if pending and self.changes.size(spark, pending) >= self.totals.size(spark, [version]):
+            self.totals.write(self.view(spark), batch_id)
+
+    def _version(self, spark: SparkSession) -> int:
+        """The last batch that the totals include."""
+        return max(self.totals.batches(spark), default=-1)
 
     def view(self, spark: SparkSession) -> DataFrame:
-        parts = self.changes.once_per_batch(spark, ["name_orig"])
-        return parts.groupBy("name_orig").agg(
+        version = self._version(spark)
+        totals = self.totals.once_per_batch(spark, ["name_orig"]).where(F.col(BATCH_COLUMN) == version)
+        changes = self.changes.once_per_batch(spark, ["name_orig"]).where(F.col(BATCH_COLUMN) > version)
+        return totals.unionByName(changes).groupBy("name_orig").agg(
             F.sum("n_events").cast("long").alias("n_events"),
             F.sum("total_amount").alias("total_amount"),
             F.sum("n_fraud").cast("long").alias("n_fraud"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rareline.plans import ingest as I
+from rareline.sources.storage import list_folder
 from tests.oracle import assert_same_rows
 
 
@@ -65,6 +66,17 @@ def test_late_rows_of_a_merged_day_and_rows_without_load_time_arrive(spark, scra
     assert table() == {1: 1.0, 2: 2.0, 3: 5.0, 4: 4.0, 5: 6.0}
 
 
+def test_small_loads_do_not_rewrite_the_table(spark, sf01, scratch_dir):
+    source = spark.read.parquet(f"{sf01}/pension_payroll.parquet")
+    loaded = lambda year, rows=source: rows.withColumn("carga_dt", F.lit(f"{year}-01-01").cast("timestamp_ntz"))
+    snapshots = lambda: list_folder(spark, f"{scratch_dir}/snapshots")
+    I.merge_loads(spark, loaded(2029), scratch_dir)
+    assert I.merge_loads(spark, loaded(2030, source.where("ssid_datos_nomina % 10 = 0")), scratch_dir) == 1 and not snapshots()
+    assert I.merge_loads(spark, loaded(2031), scratch_dir) == 1 and len(snapshots()) == 1
+    merged = I.merged_view(spark, scratch_dir, source.schema)
+    assert merged.count() == source.select("ssid_datos_nomina").distinct().count() == merged.where("year(carga_dt) = 2031").count()
+
+
 def test_an_earlier_copy_replaces_a_landed_one(spark, odd_dir, scratch_dir):
     rows = spark.read.parquet(f"{odd_dir}/payment_txns.parquet").where("txn_type = 'PAYMENT' and amount >= 0").limit(1)
     rows = rows.withColumns({"step": F.lit(5), "is_fraud": F.lit(0), "is_flagged_fraud": F.lit(0)})

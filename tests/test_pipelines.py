@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rareline.operators import pipelines
+from rareline.operators.ranking import sort_rows
 
 
 @pytest.fixture()
@@ -38,3 +41,19 @@ def test_build_training_set(spark, visits, scratch_dir):
     landed = spark.read.option("header", True).csv(f"{scratch_dir}/stacked_samples")
     assert landed.count() == sum(r["n_rows"] for r in counts)
     assert not {"noise", "visit"} & set(landed.columns)
+
+
+def test_profile_is_landed_in_order(spark, scratch_dir):
+    # Made-up rows with 0, 1 or 2 nulls of 4.
+    rows = [(1, None, 1, 0), (2, None, None, 1), (3, 5, 1, 0), (4, 5, 1, 1)]
+    pipelines.build_training_set(spark.createDataFrame(rows, "id int, half int, most int, y int"), "y", "id", scratch_dir, k=1)
+    [part] = [f for f in os.listdir(f"{scratch_dir}/completeness_profile") if f.endswith(".csv")]
+    with open(f"{scratch_dir}/completeness_profile/{part}") as lines:
+        shares = [float(line.split(",")[1]) for line in list(lines)[1:]]
+    assert shares == [0.5, 0.75, 1.0, 1.0]
+
+
+def test_sort_puts_nulls_first_when_ascending(spark):
+    rows = spark.createDataFrame([(2,), (None,), (1,)], "x int")
+    assert [r.x for r in sort_rows(rows, "x").collect()] == [None, 1, 2]
+    assert [r.x for r in sort_rows(rows, "x", ascending=False).collect()] == [2, 1, None]

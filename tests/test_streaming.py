@@ -75,6 +75,26 @@ def test_stream_jobs_restart_and_replay(spark, odd_dir, scratch_dir):
     )
 
 
+def test_account_totals_are_merged_when_changes_have_grown(spark, sf001, scratch_dir):
+    rows = load_table(spark, sf001, PAYMENTS)
+    landing, job = os.path.join(scratch_dir, "landing"), S.AccountTotals(os.path.join(scratch_dir, "out"))
+    land(rows, "ingest_ts", landing, 8, range(8))
+    stream = job.transform(S.payment_stream(spark, landing, files_per_batch=1))
+    run_to_end(stream, job, os.path.join(scratch_dir, "ck"))
+    versions = job.totals.batches(spark)
+    assert versions[0] == 0 and 1 < len(versions) < 8 == len(job.changes.batches(spark))
+    # A version is whole: it equals the totals of all changes up to it.
+    part = job.changes.read(spark).where(F.col("batch_id") <= versions[-1]).groupBy("name_orig").agg(F.sum("n_events"))
+    totals = job.totals.read(spark).where(F.col("batch_id") == versions[-1]).select("name_orig", "n_events")
+    assert totals.exceptAll(part).isEmpty() and part.exceptAll(totals).isEmpty()
+    assert_same_rows(
+        job.view(spark),
+        sf001,
+        f"{EVENTS} SELECT name_orig, count(*)::BIGINT AS n_events, sum(amount) AS total_amount, "
+        "count(*) FILTER (WHERE is_fraud = 1)::BIGINT AS n_fraud, max(step) AS last_step FROM e GROUP BY 1",
+    )
+
+
 def test_death_events_stream(spark, odd_dir, scratch_dir):
     rows = load_table(spark, odd_dir, PAYROLL)
     landing = os.path.join(scratch_dir, "landing")
