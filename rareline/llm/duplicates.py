@@ -130,45 +130,80 @@ def _confirmed(size: int, percent: int):
     return confirm
 
 
-#: Nearest partners in other components that a document compares with first;
-#: those still in other components after that all follow.
-_PARTNERS = 8
-#: Members of a band group that one task holds.
-_BLOCK = 50_000
+#: Members of a band group that one task holds, and probes it compares with them.
+_BLOCK = 10_000
 _SIGNATURES = (
     "id long, row struct<id: long, text: long>, n_shingles long, node binary, bands array<long>, sketch array<long>"
 )
 _BITS = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
 
 
-def _partners(limit: int, percent: int, most: int | None):
-    """For each probe, its partners of other components within ``limit`` bits
-    whose sets are large and small enough: the ``most`` nearest, or all."""
+def _sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for a, b in steps(texts):
+                shingles = pa.array([s.tobytes() for s in _shingles(texts[a:b], size)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["node"][a:b], shingles], ["node", "shingles"])
+
+    return sets
+
+
+def _in_common(shingles: np.ndarray, others: list[bytes]) -> np.ndarray:
+    """How many shingles each of the other sets shares with one set."""
+    flat = np.frombuffer(b"".join(others), dtype=np.uint64)
+    place = np.minimum(np.searchsorted(shingles, flat), len(shingles) - 1)
+    return np.add.reduceat(shingles[place] == flat, np.cumsum([0] + [len(o) // 8 for o in others[:-1]]), dtype=np.int64)
+
+
+class _Members:
+    """Members of a band group as arrays."""
+
+    def __init__(self, table: pa.Table, names: dict[bytes, int]) -> None:
+        self.node, self.sets = table["node"].to_pylist(), table["shingles"].to_pylist()
+        self.part = np.array([names.setdefault(r, len(names)) for r in table["root"].to_pylist()])
+        self.sizes = table["n_shingles"].to_numpy()
+        rows = lambda c: table[c].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
+        self.sketches, self.bands = rows("sketch"), rows("bands")
+
+
+def _joined(limit: int, percent: int):
+    """Compares every probe of a band group with the members of other components
+    whose sketches and sizes allow a link, by the full sets, and returns links
+    that join all that belong together: fewer than there are sets, however many
+    pairs are alike. A pair is compared in its first common band only."""
 
     def find(members: pa.Table, probes: pa.Table) -> pa.Table:
-        pairs: list[tuple] = []
+        links: list[tuple] = []
         if len(members) and len(probes):
-            members = members.sort_by("node")
-            node, sketches = members["node"].to_pylist(), _bitmaps(members)
-            names = {name: i for i, name in enumerate(set(members["root"].to_pylist()))}
-            root, sizes = np.array([names[r] for r in members["root"].to_pylist()]), members["n_shingles"].to_numpy()
-            own = zip(*(probes[c].to_pylist() for c in ("node", "root", "n_shingles")), strict=True)
-            for (a, a_root, size), bits in zip(own, _bitmaps(probes), strict=True):
-                alike = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
-                others = np.flatnonzero(alike & (root != names.get(a_root, -1)))
-                apart = np.bitwise_count(sketches[others] ^ bits).sum(axis=1, dtype=np.int64)
-                others, apart = others[apart <= limit], apart[apart <= limit]
-                pairs += [(a, node[k]) for k in others[np.argsort(apart, kind="stable")[:most]]]
-        a, b = zip(*pairs, strict=True) if pairs else ((), ())
+            names: dict[bytes, int] = {}
+            band = np.int64(members["band"][0].as_py()).view(np.uint64)
+            whole, asking = (_Members(t.sort_by("node"), names) for t in (members, probes))
+            for i, node in enumerate(asking.node):
+                small, large = np.minimum(whole.sizes, asking.sizes[i]), np.maximum(whole.sizes, asking.sizes[i])
+                others = np.flatnonzero((100 * small >= percent * large) & (whole.part != asking.part[i]))
+                apart = np.bitwise_count(whole.sketches[others] ^ asking.sketches[i]).sum(axis=1, dtype=np.int64)
+                others = others[np.argsort(apart, kind="stable")][: np.count_nonzero(apart <= limit)]
+                first = (whole.bands[others] == asking.bands[i]).argmax(axis=1)
+                others = others[asking.bands[i][first] == band]
+                shingles, taken = np.frombuffer(asking.sets[i], dtype=np.uint64), 8
+                while len(others):
+                    # The nearest first: a link leaves out all others of its component.
+                    near, others = others[:taken], others[taken:]
+                    both = _in_common(shingles, [whole.sets[k] for k in near])
+                    for k in near[100 * both >= percent * (whole.sizes[near] + len(shingles) - both)]:
+                        old, new = whole.part[k], asking.part[i]
+                        if old != new:
+                            links.append((node, whole.node[k]))
+                            for side in (whole, asking):
+                                side.part[side.part == old] = new
+                    others, taken = others[whole.part[others] != asking.part[i]], 8 * taken
+        a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
     return find
 
 
-def _bitmaps(table: pa.Table) -> np.ndarray:
-    return table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
-
-
 class _Links:
     """Confirmed links between distinct shingle sets, and their components."""
 
@@ -181,7 +216,11 @@ class _Links:
         """Compares the full sets of the pairs (a, b) and joins those alike."""
         a, b = (self.texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         both = pairs.select("a", "b").join(a, "a").join(b, "b")
-        new = materialize(both.mapInArrow(_confirmed(self.size, self.percent), "a binary, b binary"), "links")
+        self.join(both.mapInArrow(_confirmed(self.size, self.percent), "a binary, b binary"))
+
+    def join(self, links: DataFrame) -> None:
+        """Adds links (a, b) between sets."""
+        new = materialize(links, "links")
         if self.links is None or not new.isEmpty():
             self.links = new if self.links is None else new.unionByName(self.links)
             self.roots = components(self.links)
@@ -196,7 +235,7 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("band"))
     groups = members.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = materialize(members.join(groups, "band"), "band-groups")
-    shared = members.select("node").distinct().join(nodes.select("node", "n_shingles", "sketch", "row"), "node")
+    shared = members.select("node").distinct().join(nodes.select("node", "n_shingles", "bands", "sketch", "row"), "node")
     shared = materialize(shared, "band-sketches")
     links = _Links(shared, materialize(texts_of(shared.select("node", "row")), "band-texts"), size, percent)
 
@@ -208,32 +247,27 @@ def _link(nodes: DataFrame, texts_of, size: int, percent: int) -> DataFrame:
     links.confirm(pairs.where(alike & (F.expr(_BITS) <= limit)))
 
     # Groups of more than two sets that still hold several components: all
-    # members outside the largest one against the whole group, in blocks. The
-    # nearest partners join most of what belongs together, which leaves few
-    # others for the second pass; after it, no candidates are left to compare.
-    members = members.where("n > 2").select("band", "node", "n")
-    for most in (_PARTNERS, None):
-        rooted = links.rooted(members)
-        largest = (
-            rooted.groupBy("band", "root")
-            .agg(F.count(F.lit(1)).alias("size"))
-            .groupBy("band")
-            .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1")
-        )
-        blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-        split = rooted.join(largest, "band").join(sketches, "node").withColumn("blocks", blocks)
-        whole = split.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        probes = split.where("root != main").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-        keep = ["band", "block", "node", "root", "n_shingles", "sketch"]
-        found = (
-            whole.select(keep)
-            .groupBy("band", "block")
-            .cogroup(probes.select(keep).toDF(*keep).groupBy("band", "block"))
-            .applyInArrow(_partners(limit, percent, most), "a binary, b binary")
-        )
-        found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links.confirm(materialize(found, "pairs"))
+    # members outside the largest one against the whole group, in blocks of both.
+    rooted = links.rooted(members.where("n > 2").select("band", "node", "n"))
+    largest = (
+        rooted.groupBy("band", "root")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("band")
+        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .where("parts > 1")
+    )
+    split = materialize(rooted.join(largest, "band"), "split-groups")
+    sets = links.texts.join(split.select("node").distinct(), "node").select("node", "text")
+    sets = materialize(sets.mapInArrow(_sets(size), "node binary, shingles binary"), "sets")
+    facts = shared.select("node", "n_shingles", "bands", "sketch").join(sets, "node")
+    split = split.join(facts, "node").withColumn("blocks", F.ceil(F.col("n") / _BLOCK).cast("int"))
+    own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.expr("sequence(0, blocks - 1)"))
+    keys = ["band", "block", "asking"]
+    keep = [*keys, "node", "root", "n_shingles", "bands", "sketch", "shingles"]
+    whole = split.withColumn("block", own).withColumn("asking", every).select(keep)
+    probes = split.where("root != main").withColumn("asking", own).withColumn("block", every).select(keep)
+    found = whole.groupBy(keys).cogroup(probes.toDF(*keep).groupBy(keys))
+    links.join(found.applyInArrow(_joined(limit, percent), "a binary, b binary"))
     return links.roots
 
 

@@ -65,9 +65,10 @@ def test_made_rows_group_as_all_pairs_do(spark):
     assert found == _expected([(r[0], r[1]) for r in rows], 85)
 
 
-def test_partners_beyond_the_nearest_are_compared_too(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "_PARTNERS", 0)
-    rows = _near_copies(40, 25, seed=6)
+@pytest.mark.parametrize("block", [7, 10_000])
+def test_groups_are_compared_in_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(duplicates, "_BLOCK", block)
+    rows = _near_copies(60, 25, seed=6) + [(9000 + r[0], *r[1:]) for r in _near_copies(30, 12, seed=7)]
     got = near_duplicates(spark.createDataFrame(rows, made.SCHEMA), percent=85)
     found = Counter(tuple(r) for r in got.select("doc_id", "n_shingles", "component_id", "kept").collect())
     assert found == _expected([(r[0], r[1]) for r in rows], 85)
