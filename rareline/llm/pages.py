@@ -11,8 +11,9 @@ is a single block, inside an article too, that most pages show at the same node.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html import unescape
 
@@ -49,11 +50,12 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 #: Elements that the start of any block ends; what may stand in a head is silent or empty.
 _ENDED = set("head p h1 h2 h3 h4 h5 h6".split())
 
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(_SILENT)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.IGNORECASE | re.DOTALL,
+_START = re.compile(
+    rf"<(?:(!--)|({'|'.join(_SILENT)})\b|(/?)([a-z][^\s/>]{{0,63}})|[!?/])", re.IGNORECASE
 )
+_QUOTES_AND_ENDS = re.compile("[>\"']")
+#: Elements inside each other that a path names; further ones stand with the last.
+_DEEPEST = 100
 _HEADLINE = re.compile(r"(?:^|/)h[12][^/]*$")
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -83,28 +85,77 @@ def _aside(style: str, inside_main: bool) -> bool:
     return tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or bool(words & _ASIDE_WORDS)
 
 
+def _tag_ends(html: str) -> Callable[[int], int]:
+    """A function that tells where a tag's attributes end if they start at some
+    offset: behind the next ``>`` outside quotes, or 0 if there is none.
+
+    Worked out for the whole page from its end, so that tags and quotes which
+    nothing closes are not searched again and again."""
+    places = [m.start() for m in _QUOTES_AND_ENDS.finditer(html)]
+    ends = [0] * (len(places) + 1)
+    later = {'"': len(places), "'": len(places)}
+    for i in range(len(places) - 1, -1, -1):
+        mark = html[places[i]]
+        if mark == ">":
+            ends[i] = places[i] + 1
+        else:
+            # Goes on behind the closing quote.
+            ends[i] = ends[min(later[mark] + 1, len(places))]
+            later[mark] = i
+    return lambda at: ends[bisect_left(places, at)]
+
+
+def _tokens(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Tags, comments and silent elements in order: start, end, whether a tag
+    closes, its name (empty for the others) and attributes. A ``<`` that starts
+    nothing complete is text. Every part of the page is read once."""
+    end_of, last, at = _tag_ends(html), html.rfind(">"), 0
+    while found := _START.search(html, at):
+        start, at = found.start(), found.end()
+        comment, silent, closing, tag = found.groups()
+        if comment:
+            end = html.find("-->", at)
+            at = end + 3 if end >= 0 else len(html)
+        elif at > last:
+            at = start + 1
+            continue
+        elif silent:
+            end = re.compile(rf"</{silent}\s*>", re.IGNORECASE).search(html, html.index(">", at) + 1)
+            at = end.end() if end else len(html)
+        elif tag and (end := end_of(at)):
+            yield start, end, bool(closing), tag.lower(), html[at : end - 1]
+            at = end
+            continue
+        elif tag and not closing:
+            at = start + 1
+            continue
+        else:
+            at = html.index(">", start) + 1
+        yield start, at, False, "", ""
+
+
 def blocks(html: str) -> Iterator[tuple[str, str, int]]:
     """The text blocks of a page in order: (path of styles, text, characters in
     links). White space inside a block is one space."""
     path: list[tuple[str, str]] = []
     text: list[str] = []
+    opened: Counter = Counter()
     linked, link_from, at = 0, None, 0
 
     def flush() -> Iterator[tuple[str, str, int]]:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            yield "/".join(style for _, style in path), joined, linked
+            yield "/".join(style for _, style in path[:_DEEPEST]), joined, linked
         text.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(html):
-        if token.start() > at:
-            piece = html[at : token.start()]
+    for start, end, closing, tag, attributes in _tokens(html):
+        if start > at:
+            piece = html[at:start]
             text.append(piece)
             linked += len(piece) if link_from is not None else 0
-        at = token.end()
-        closing, tag = token[2], (token[3] or "").lower()
+        at = end
         if not tag:
             continue
         if tag in _INLINE:
@@ -115,17 +166,19 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
             continue
         yield from flush()
         if closing:
-            for depth in range(len(path) - 1, -1, -1):
-                if path[depth][0] == tag:
-                    del path[depth:]
+            while opened[tag]:
+                last = path.pop()[0]
+                opened[last] -= 1
+                if last == tag:
                     break
             continue
         if tag in _EMPTY and path and path[-1][0] == "head":
             continue
         while path and (path[-1][0] in _CLOSES.get(tag, ()) or path[-1][0] in _ENDED):
-            path.pop()
+            opened[path.pop()[0]] -= 1
         if tag not in _EMPTY:
-            path.append((tag, _style(tag, token[4])))
+            path.append((tag, _style(tag, attributes)))
+            opened[tag] += 1
     text.append(html[at:])
     yield from flush()
 

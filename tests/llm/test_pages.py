@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import html as markup
 import re
+import time
 
-from rareline.llm.pages import blocks, extract_text, page_texts, standing, style_tree
+import pytest
+
+from rareline.llm.pages import blocks, extract_text, main_text, page_texts, standing, style_tree
 
 PAGE = """<!DOCTYPE html><html><head><title>no</title><script>var t="</p><p>no";</script></head><body>
 <header><a href="/">Site</a></header><nav><ul><li><a href=x>one</a><li><a href=y>two</a></ul></nav>
@@ -48,6 +51,27 @@ def test_a_head_without_an_end_tag_hides_nothing():
     assert list(blocks(page.replace("<body>", "</head><body>"))) == [("html/body/p", "Text", 0)]
 
 
+@pytest.mark.parametrize(
+    "part",
+    ['<a b="x ', "<div>x", "<div>x</p>", "<a ", '<div "', "<script ", "</x ", "<!-- ", "<a'b\" >", '<div class="a>x', "<a<a", "<p class="],
+)
+def test_a_page_of_unclosed_markup_is_read_in_one_pass(part):
+    began = time.monotonic()
+    for end in ("", "\">'>"):
+        main_text(part * (1_000_000 // len(part)) + end, set())
+    assert time.monotonic() - began < 20
+
+
+def test_what_starts_nothing_complete_is_text():
+    assert list(blocks("1 < 2 <b and <!-- no")) == [("", "1 < 2 <b and", 0)]
+    # A closing tag ends at the next >, an opening one needs its quotes closed.
+    assert list(blocks("<p title='a>b'>x</p \"y>z<p q='>w")) == [("p", "xz<p q='>w", 0)]
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert _text(spark, []) == {}
+
+
 def test_marked_wrappers_do_not_hide_a_page(spark):
     story = "<p>A story that fills the page.</p><p>And goes on for a while.</p>"
     pages = [
