@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 
 #: Text per shard; a shard's documents are in memory together.
 SHARD_BYTES = 4_000_000
+#: Partitions that shards are dealt into at most; each then holds several, one after the other.
+MOST_PARTITIONS = 20_000
 
 
 def dealt(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, int]:
-    """The documents as (shard, id, text), each shard in one partition, and the
-    number of shards."""
+    """The documents as (shard, id, text), each shard inside one partition, and
+    the number of shards."""
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = math.ceil((size + 1) / SHARD_BYTES)
     shard = F.pmod(F.xxhash64("id", "text"), F.lit(count)).cast("int")
-    return docs.select(shard.alias("shard"), "id", "text").repartition(count, "shard"), count
+    return docs.select(shard.alias("shard"), "id", "text").repartition(min(count, MOST_PARTITIONS), "shard"), count
 
 
 def parcels(dest: np.ndarray, source: int, **columns: np.ndarray) -> pa.Table:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from rareline.llm import shards
 from rareline.llm.passages import drop_repeated_passages, repeated_passage_removal
 from tests.llm import made
 
@@ -42,8 +43,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_passages(spark.createDataFrame([], made.SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_whole_table_agrees_with_a_search_over_all_windows(spark, data_root, name):
+@pytest.mark.parametrize("name,shard_bytes", [("sf0.01", 4_000_000), ("sf0.01", 50_000), ("odd", 4_000_000), ("odd", 30_000)])
+def test_whole_table_agrees_with_a_search_over_all_windows(spark, data_root, monkeypatch, name, shard_bytes):
+    # Small shards, several to a partition, must tell each other what recurs.
+    monkeypatch.setattr(shards, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(shards, "MOST_PARTITIONS", 5)
     folder = f"{data_root}/{name}"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     got = Counter(tuple(r) for r in repeated_passage_removal(spark, folder).collect())

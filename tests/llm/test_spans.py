@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from rareline.llm import spans
+from rareline.llm import shards, spans
 from rareline.llm.spans import drop_repeated_bytes, repeated_span_removal, repeated_starts
 from tests.llm import made
 
@@ -82,8 +82,11 @@ def test_common_prefixes_of_random_columns():
             assert marked[i, at] == same
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_whole_table_agrees_with_a_search_over_all_windows(spark, data_root, name):
+@pytest.mark.parametrize("name,shard_bytes", [("sf0.001", 4_000_000), ("sf0.001", 50_000), ("odd", 4_000_000), ("odd", 30_000)])
+def test_whole_table_agrees_with_a_search_over_all_windows(spark, data_root, monkeypatch, name, shard_bytes):
+    # Small shards, several to a partition, must tell each other what recurs.
+    monkeypatch.setattr(shards, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(shards, "MOST_PARTITIONS", 5)
     folder = f"{data_root}/{name}"
     rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
     got = Counter(tuple(r) for r in repeated_span_removal(spark, folder).collect())
