@@ -8,7 +8,9 @@ of the same step have no known order, so earlier and later mean another step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rareline.functions.columns import ratio
@@ -163,3 +165,71 @@ SELECT t.txn_id AS transfer_id, c.txn_id AS cashout_id, t.name_orig AS sender, t
 FROM t JOIN c ON c.name_orig = t.name_dest AND c.step - t.step BETWEEN 1 AND 24
 QUALIFY row_number() OVER (PARTITION BY t.txn_id ORDER BY c.step, c.txn_id) = 1
 """
+
+
+def money_trail(events: DataFrame) -> DataFrame:
+    """Follows stolen money until it rests: ``account, hops, received_amount,
+    resting_amount``.
+
+    ``events`` has ``step``, ``name_orig``, ``name_dest``, ``amount`` above 0 and
+    ``is_fraud``. A fraud brings its amount to the receiver. What reaches an
+    account is passed on by all its later other events, in proportion to their
+    amounts, and rests if there are none. Each round moves all money by one hop,
+    summed per account and step; steps rise along the way, so rounds end."""
+    paid = events.where("is_fraud != 1 or is_fraud is null").groupBy("name_orig", "step", "name_dest")
+    paid = materialize(paid.agg(F.sum("amount").alias("amount")), "payments-made")
+    spent = paid.groupBy(F.col("name_orig").alias("account"), "step").agg(F.sum("amount").alias("spent"))
+    spent = materialize(spent, "spent-by-step")
+    arrived = events.where("is_fraud = 1").groupBy(F.col("name_dest").alias("account"), "step")
+    arrived = arrived.agg(F.sum("amount").alias("money"))
+    account, rounds = Window.partitionBy("account"), []
+    while True:
+        arrived = materialize(arrived, "stolen-money")
+        if rounds and arrived.isEmpty():
+            break
+        # Each account's arrivals and payments on one time line, a row a step.
+        known = spent.join(arrived.select("account").distinct(), "account", "left_semi")
+        line = arrived.withColumn("spent", F.lit(None).cast("double")).unionByName(known.withColumn("money", F.lit(None).cast("double")))
+        line = line.groupBy("account", "step").agg(F.sum("money").alias("money"), F.sum("spent").alias("spent"))
+        later = account.orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        line = line.withColumn("later", F.sum("spent").over(later))
+        earlier = account.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        line = materialize(line.withColumn("share", F.sum(F.col("money") / F.col("later")).over(earlier)), "time-lines")
+        rests = F.when(F.col("later").isNull(), F.col("money"))
+        rounds.append(line.where("money is not null").select("account", F.lit(len(rounds)).alias("hops"), "money", rests.alias("rests")))
+        shares = line.where("spent is not null and share is not null").select(F.col("account").alias("name_orig"), "step", "share")
+        moved = paid.join(shares, ["name_orig", "step"]).groupBy(F.col("name_dest").alias("account"), "step")
+        arrived = moved.agg(F.sum(F.col("amount") * F.col("share")).alias("money"))
+    return reduce(DataFrame.unionByName, rounds).groupBy("account").agg(
+        F.min("hops").alias("hops"),
+        F.sum("money").alias("received_amount"),
+        F.coalesce(F.sum("rests"), F.lit(0.0)).alias("resting_amount"),
+    )
+
+
+def stolen_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Shows every account that stolen money reaches, over any number of hops,
+    how much of it arrives there and how much comes to rest, to be frozen.
+    Events whose amount is not a finite number above 0 are left out; all events
+    without a receiver share one account, null."""
+    events = payment_events(spark, folder, ["step", "name_orig", "name_dest", "amount", "is_fraud"])
+    return money_trail(events.where((F.col("amount") > 0) & (F.col("amount") < float("inf"))))
+
+
+STOLEN_MONEY_TRAIL_SQL = f"""
+WITH RECURSIVE {EVENTS_CTE}, e AS (
+  SELECT * FROM events WHERE isfinite(amount) AND amount > 0
+), p AS (
+  SELECT name_orig, step, name_dest, amount FROM e WHERE is_fraud != 1
+), arrived AS (
+  SELECT name_dest AS account, step, sum(amount) AS money, 0 AS hops FROM e WHERE is_fraud = 1 GROUP BY 1, 2
+  UNION ALL
+  SELECT p.name_dest, p.step, sum(a.money * p.amount / (SELECT sum(q.amount) FROM p q WHERE q.name_orig = a.account AND q.step > a.step)),
+         a.hops + 1
+  FROM arrived a JOIN p ON p.name_orig = a.account AND p.step > a.step GROUP BY 1, 2, 4
+)
+SELECT account, min(hops)::INTEGER AS hops, sum(money)::DOUBLE AS received_amount,
+       coalesce(sum(money) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.name_orig = account AND p.step > arrived.step)), 0)::DOUBLE
+         AS resting_amount
+FROM arrived GROUP BY 1
+"""

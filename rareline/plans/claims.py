@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rareline.functions.columns import ratio
-from rareline.operators import dedup, evaluation, features, models, pipelines, prepare, profile, reports, sampling
+from rareline.operators import dedup, evaluation, features, models, pipelines, prepare, profile, reports, rules, sampling
 from rareline.operators.medians import medians
 from rareline.sources.tables import CLAIMS, load_table
 
@@ -580,3 +580,15 @@ SELECT policy_number, n_peers::BIGINT AS n_peers, greatest({", ".join(CLAIM_PART
 
 
 CLAIMS_PEER_OUTLIERS_SQL = _peer_outliers_sql()
+
+
+def claims_fraud_rules(
+    spark: SparkSession, folder: str, most_conditions: int = 3, least_share: float = 0.01, least_lift: float = 2
+) -> DataFrame:
+    """Readable rules for investigators: combinations of claim properties that
+    cover at least 1% of the claims, with at least twice the fraud rate of all
+    claims and a higher one than any shorter rule they contain."""
+    claims = dedup.distinct_rows(claim_rows(spark, folder).select(KEY, LABEL, *CATEGORY_COLUMNS))
+    claims = claims.where(F.col(LABEL).isin(POSITIVE, NEGATIVE)).withColumn("fraud", F.col(LABEL) == POSITIVE)
+    found = rules.concentrated_rules(claims, CATEGORY_COLUMNS, "fraud", most_conditions, least_share, least_lift)
+    return found.toDF("rule", "n_conditions", "n_claims", "n_fraud", "fraud_rate", "lift")

@@ -17,6 +17,7 @@ CASES = [
     (A.payment_reputation_features, A.PAYMENT_REPUTATION_FEATURES_SQL),
     (A.transfer_account_rings, A.TRANSFER_ACCOUNT_RINGS_SQL),
     (A.transfer_cashout_chains, A.TRANSFER_CASHOUT_CHAINS_SQL),
+    (A.stolen_money_trail, A.STOLEN_MONEY_TRAIL_SQL),
 ]
 
 
@@ -100,3 +101,25 @@ def test_chains_by_hand(spark, scratch_dir):
         (6, 2, "C3", "C2", 1, 50.0, 1.0, 1),
         (9, 3, "C5", "C2", 1, 60.0, 2.0, 1),
     ]
+
+
+def test_trail_by_hand(spark, scratch_dir):
+    rows = [
+        (1, 5, "TRANSFER", "C1", "C2", 100.0, 1),
+        (2, 5, "PAYMENT", "C2", "M1", 999.0, 0),  # the same step passes nothing on
+        (3, 6, "PAYMENT", "C2", "M1", 30.0, 0),
+        (4, 7, "TRANSFER", "C2", "C3", 10.0, 0),
+        (5, 7, "TRANSFER", "C9", "C2", 50.0, 1),  # after it, C2 pays nothing
+        (6, 8, "CASH_OUT", "C3", None, 5.0, 0),
+        (7, 8, "CASH_OUT", "C3", "C1", 0.0, 0),
+    ]
+    got = A.stolen_money_trail(spark, _payments(spark, scratch_dir, rows)).collect()
+    assert {r.account: tuple(r)[1:] for r in got} == {
+        "C2": (0, 150.0, 50.0), "M1": (1, 75.0, 75.0), "C3": (1, 25.0, 0.0), None: (2, 25.0, 25.0),
+    }
+
+
+def test_all_stolen_money_rests_somewhere(spark, sf01):
+    events = spark.read.parquet(f"{sf01}/payment_txns.parquet").dropDuplicates(["txn_id"]).where("amount > 0 and amount < 1e300")
+    stolen = events.where("is_fraud = 1").agg(F.sum("amount")).first()[0]
+    assert A.money_trail(events).agg(F.sum("resting_amount")).first()[0] == pytest.approx(stolen)
