@@ -1,11 +1,12 @@
 """Removal of word passages that an earlier document already holds.
 
-Passages are confirmed in two steps. Every window of ``width`` words picks its
-smallest phrase, and phrases seen in one document only rule out their windows;
-the windows that are left are matched across all documents, each with the
-first document that holds it. Each shard of documents then compiles the
-passages that earlier documents share with it into an Aho-Corasick automaton
-and streams its documents through it to find every occurrence.
+Recurring passages are confirmed first. Every window of ``width`` words picks
+its smallest phrase, and phrases seen in one document only rule out their
+windows; the windows that are left are matched across all documents, which
+names the first document that holds each. Pieces of that document's text are
+then the passages to look for. Every shard of documents compiles the pieces
+meant for it into Aho-Corasick automata and streams all its documents through
+them; what the automata find is what is removed.
 """
 
 from __future__ import annotations
@@ -17,12 +18,21 @@ from pyspark.sql import functions as F
 
 from rareline.llm import rolling
 from rareline.llm.shards import dealt, opened, parcel_schema, parcels, sources, texts_of
-from rareline.llm.texts import hashed_words
+from rareline.llm.texts import hashed_words, steps
 from rareline.sources.tables import load_table
 
 PHRASE = 5
-_SEEN = parcel_schema("key", "low", "high")
-_FIRST = parcel_schema("key", "first")
+#: Windows that start in one piece of a document; a piece is sent as a whole.
+PIECE = 64
+#: Passage text per automaton: its distinct words fit the two-character codes.
+AUTOMATON_BYTES = 200_000
+#: Shards that one row of a piece names at most.
+ASKING = 10_000
+_PHRASES = parcel_schema("key", "low", "high")
+_WINDOWS = parcel_schema("key", "low", "high", "piece")
+_RECURRING = parcel_schema("key")
+_WANTED = parcel_schema("holder", "id", "piece")
+_ASKED = parcel_schema("id", "piece")
 
 
 class _Windows:
@@ -46,98 +56,149 @@ class _Windows:
         self.start = start - bounds[self.doc]
 
 
-def _by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    return order, np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]])) if len(keys) else order
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Places where sorted columns change, the first place included."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
 
 
-def _report(shard: int, keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.Table:
-    """Each key of the shard once, with its smallest and largest document."""
-    order, first = _by_key(keys)
-    if len(keys):
-        keys, ids = keys[order][first], ids[order]
-        low, high = np.minimum.reduceat(ids, first), np.maximum.reduceat(ids, first)
-    else:
-        low = high = ids
-    return parcels((keys % np.uint64(buckets)).astype(np.int64), shard, key=keys, low=low, high=high)
+def _report(shard: int, buckets: int, keys: np.ndarray, ids: np.ndarray, **more: np.ndarray) -> pa.Table:
+    """Each key of the shard once, with its smallest and largest document and
+    what ``more`` says of the smallest."""
+    order = np.lexsort((ids, keys))
+    first = _starts(keys[order])
+    last = np.append(first[1:], len(keys))[: len(first)] - 1
+    low, high = order[first], order[last]
+    dest = (keys[low] % np.uint64(buckets)).astype(np.int64)
+    return parcels(dest, shard, key=keys[low], low=ids[low], high=ids[high], **{k: v[low] for k, v in more.items()})
 
 
-def _answer(later_only: bool, seen: pa.Table) -> pa.Table:
-    """Tells every shard which of its keys recur in different documents, and
-    the first of these; ``later_only`` leaves out shards with no later one."""
+def _first_holders(seen: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of a bucket in the order of keys, the entry with each key's
+    smallest document, and which entries' keys recur in different documents."""
     keys, low, high = opened(seen, "key", np.uint64), opened(seen, "low", np.int64), opened(seen, "high", np.int64)
-    shard = sources(seen, "key", np.uint64)
-    order, first = _by_key(keys)
-    if not len(keys):
-        return parcels(shard, 0, key=keys, first=low)
+    order = np.lexsort((low, keys))
+    first = _starts(keys[order])
     size = np.diff(np.append(first, len(keys)))
-    least = np.repeat(np.minimum.reduceat(low[order], first), size)
-    most = np.repeat(np.maximum.reduceat(high[order], first), size)
-    told = (high[order] > least) if later_only else (most > least)
-    return parcels(shard[order][told], 0, key=keys[order][told], first=least[told])
+    most = np.maximum.reduceat(high[order], first) if len(first) else high
+    return order, np.repeat(order[first], size), np.repeat(most, size) > np.repeat(low[order][first], size)
+
+
+def _recurring(seen: pa.Table) -> pa.Table:
+    """Tells every shard which of its keys recur in different documents."""
+    order, _, recurs = _first_holders(seen)
+    told = order[recurs]
+    return parcels(sources(seen, "key", np.uint64)[told], 0, key=opened(seen, "key", np.uint64)[told])
+
+
+def _wanted(seen: pa.Table) -> pa.Table:
+    """Names, to every shard with a later document, the piece of the first
+    document in which a recurring window starts."""
+    order, holder, _ = _first_holders(seen)
+    low, high, shard = opened(seen, "low", np.int64), opened(seen, "high", np.int64), sources(seen, "key", np.uint64)
+    later = high[order] > low[holder]
+    order, holder = order[later], holder[later]
+    piece = opened(seen, "piece", np.int32)
+    return parcels(shard[order], 0, holder=shard[holder], id=low[holder], piece=piece[holder])
+
+
+def _asked(sent: pa.Table) -> pa.Table:
+    """Asks the holders' shards once for every piece that a shard wants."""
+    holder, ids, piece = opened(sent, "holder", np.int32), opened(sent, "id", np.int64), opened(sent, "piece", np.int32)
+    order = np.lexsort((piece, ids, holder))
+    order = order[_starts(holder[order], ids[order], piece[order])]
+    return parcels(holder[order], sent["dest"][0].as_py(), id=ids[order], piece=piece[order])
 
 
 def _phrases(width: int, buckets: int, docs: pa.Table) -> pa.Table:
     windows = _Windows(docs, width)
-    return _report(docs["shard"][0].as_py(), windows.phrase, windows.id, buckets)
+    return _report(docs["shard"][0].as_py(), buckets, windows.phrase, windows.id)
 
 
 def _candidates(width: int, buckets: int, docs: pa.Table, recurring: pa.Table) -> pa.Table:
     if not len(docs) or not len(recurring):
-        return parcels(np.zeros(0, int), 0, key=np.zeros(0, np.uint64), low=np.zeros(0, int), high=np.zeros(0, int))
+        none = np.zeros(0, dtype=np.int64)
+        return parcels(none, 0, key=none, low=none, high=none, piece=none)
     windows = _Windows(docs, width)
     held = np.isin(windows.phrase, opened(recurring, "key", np.uint64))
-    return _report(docs["shard"][0].as_py(), windows.key[held], windows.id[held], buckets)
+    piece = (windows.start[held] // PIECE).astype(np.int32)
+    return _report(docs["shard"][0].as_py(), buckets, windows.key[held], windows.id[held], piece=piece)
+
+
+def _passages(width: int, docs: pa.Table, asked: pa.Table) -> pa.Table:
+    """Cuts the pieces that other shards ask for from the shard's documents."""
+    wanted: dict[int, list[tuple[int, np.ndarray]]] = {}
+    if len(docs) and len(asked):
+        ids, piece, shard = opened(asked, "id", np.int64), opened(asked, "piece", np.int32), sources(asked, "id", np.int64)
+        order = np.lexsort((piece, ids))
+        first = _starts(ids[order], piece[order])
+        for i, p, to in zip(ids[order][first], piece[order][first], np.split(shard[order], first[1:]), strict=True):
+            wanted.setdefault(int(i), []).append((int(p) * PIECE, to))
+    rows = []
+    for i, text in zip(docs["id"].to_pylist(), texts_of(docs), strict=True) if wanted else ():
+        words = text.split() if i in wanted else []
+        for at, to in wanted.get(i, ()):
+            passage = b" ".join(words[at : at + PIECE + width - 1])
+            rows += [(i, passage, to[n : n + ASKING]) for n in range(0, len(to), ASKING)]
+    ids, passages, shards = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.table(
+        {
+            "id": pa.array(ids, pa.int64()),
+            "passage": pa.array(passages, pa.binary()),
+            "shards": pa.array(shards, pa.list_(pa.int32())),
+        }
+    )
 
 
-def _automaton(windows: _Windows, words: list[list[bytes]], width: int, seen: pa.Table):
-    """Compiles the longest runs of windows that earlier documents hold."""
+def _occurrences(width: int, stream: list[bytes], passages: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the stream of words where a window of the passages starts, and
+    the smallest document that the passages name for it."""
     import ahocorasick
 
-    keys, first = opened(seen, "key", np.uint64), opened(seen, "first", np.int64)
-    order = np.argsort(keys)
-    keys, first = keys[order], first[order]
-    place = np.minimum(np.searchsorted(keys, windows.key), len(keys) - 1)
-    hit = np.flatnonzero((keys[place] == windows.key) & (first[place] < windows.id))
+    pieces = [(i, p.split()) for i, p in sorted(passages, reverse=True)]
+    # Two characters per word, from separate ranges, keep the automaton's nodes narrow.
+    code = {w: chr(1 + n % 255) + chr(256 + n // 255) for n, w in enumerate({w for _, p in pieces for w in p})}
+    windows = {}
+    for i, piece in pieces:
+        coded = "".join([code[w] for w in piece])
+        for at in range(0, len(coded) - 2 * width + 1, 2):
+            windows[coded[at : at + 2 * width]] = i
     automaton = ahocorasick.Automaton()
-    if not len(hit):
-        return automaton
-    doc, start, owner = windows.doc[hit], windows.start[hit], first[place[hit]]
-    begin = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
-    last = np.append(begin[1:], len(hit)) - 1
-    for d, a, b, after in zip(doc[begin], start[begin], start[last], np.maximum.reduceat(owner, begin), strict=True):
-        passage = words[d][a : b + width]
-        automaton.add_word(_spaced(passage), (len(passage), int(after)))
+    for window, i in windows.items():
+        automaton.add_word(window, i)
+    if not windows:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     automaton.make_automaton()
-    return automaton
-
+    found = np.array(list(automaton.iter("".join([code.get(w, "\0\0") for w in stream]))), dtype=np.int64).reshape(-1, 2)
+    return found[:, 0] // 2 - width + 1, found[:, 1]
 
-def _spaced(words: list[bytes]) -> str:
-    """Words between single spaces, one character per byte."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
-
-def _remove(width: int, docs: pa.Table, seen: pa.Table) -> pa.Table:
+def _remove(width: int, docs: pa.Table, passages: pa.Table) -> pa.Table:
     words = [t.split() for t in texts_of(docs)]
-    ids, removed = docs["id"].to_pylist(), [0] * len(words)
-    automaton = _automaton(_Windows(docs, width), words, width, seen) if len(docs) and len(seen) else ()
-    kept = []
-    for i, own in enumerate(words):
-        if len(automaton) and len(own) >= width and ids[i] is not None:
-            ends = np.cumsum([len(w) + 1 for w in own])
-            found = [(at, n) for at, (n, after) in automaton.iter(_spaced(own)) if after < ids[i]]
-            if found:
-                at, n = np.array(found).T
-                stop = np.searchsorted(ends, at) + 1
-                cover = np.cumsum(np.bincount(stop - n, minlength=len(own) + 1) - np.bincount(stop, minlength=len(own) + 1))
-                removed[i] = int((cover[:-1] > 0).sum())
-                own = [w for w, c in zip(own, cover, strict=False) if not c]
-        kept.append(b" ".join(own).decode())
+    removed = np.zeros(len(words), dtype=np.int64)
+    if len(docs) and len(passages):
+        # An empty word ends each document, so that no window crosses into the next.
+        stream = [w for own in words for w in (*own, b"")]
+        size = np.array([len(own) + 1 for own in words])
+        # Rows without an id come before all others: nothing is removed from them.
+        ids = np.repeat(docs["id"].fill_null(np.iinfo(np.int64).min).to_numpy(), size)
+        edges = np.zeros(len(stream) + 1, dtype=np.int64)
+        holders, texts = passages["id"].to_pylist(), passages["passage"].to_pylist()
+        for a, b in steps(texts, AUTOMATON_BYTES):
+            start, holder = _occurrences(width, stream, list(zip(holders[a:b], texts[a:b], strict=True)))
+            start = start[holder < ids[start]]
+            edges += np.bincount(start, minlength=len(edges)) - np.bincount(start + width, minlength=len(edges))
+        gone = np.cumsum(edges[:-1]) > 0
+        first = np.cumsum(size) - size
+        removed = np.add.reduceat(gone.astype(np.int64), first)
+        for i in np.flatnonzero(removed):
+            words[i] = [w for w, g in zip(words[i], gone[first[i] :], strict=False) if not g]
     return pa.table(
         {
             "id": docs["id"],
-            "text": pa.array(kept, pa.string()),
-            "n_words": pa.array([len(w) for w in words], pa.int64()),
+            "text": pa.array([b" ".join(own).decode() for own in words], pa.string()),
+            "n_words": pa.array(removed + [len(own) for own in words], pa.int64()),
             "n_removed": pa.array(removed, pa.int64()),
         }
     )
@@ -157,11 +218,18 @@ def drop_repeated_passages(
     """
     docs, shards = dealt(docs, id_column, text_column)
     by_shard = docs.groupBy("shard")
-    phrases = by_shard.applyInArrow(lambda own: _phrases(width, shards, own), _SEEN)
-    recurring = phrases.groupBy("dest").applyInArrow(lambda sent: _answer(False, sent), _FIRST)
-    windows = by_shard.cogroup(recurring.groupBy("dest")).applyInArrow(lambda own, sent: _candidates(width, shards, own, sent), _SEEN)
-    seen = windows.groupBy("dest").applyInArrow(lambda sent: _answer(True, sent), _FIRST)
-    out = by_shard.cogroup(seen.groupBy("dest")).applyInArrow(
+    phrases = by_shard.applyInArrow(lambda own: _phrases(width, shards, own), _PHRASES)
+    recurring = phrases.groupBy("dest").applyInArrow(_recurring, _RECURRING)
+    windows = by_shard.cogroup(recurring.groupBy("dest")).applyInArrow(
+        lambda own, sent: _candidates(width, shards, own, sent), _WINDOWS
+    )
+    wanted = windows.groupBy("dest").applyInArrow(_wanted, _WANTED)
+    asked = wanted.groupBy("dest").applyInArrow(_asked, _ASKED)
+    passages = by_shard.cogroup(asked.groupBy("dest")).applyInArrow(
+        lambda own, sent: _passages(width, own, sent), "id long, passage binary, shards array<int>"
+    )
+    passages = passages.select(F.explode("shards").alias("dest"), "id", "passage")
+    out = by_shard.cogroup(passages.groupBy("dest")).applyInArrow(
         lambda own, sent: _remove(width, own, sent), "id long, text string, n_words long, n_removed long"
     )
     return out.withColumnRenamed("id", id_column)
