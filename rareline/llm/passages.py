@@ -11,6 +11,8 @@ them; what the automata find is what is removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,12 @@ from rareline.sources.tables import load_table
 PHRASE = 5
 #: Windows that start in one piece of a document; a piece is sent as a whole.
 PIECE = 64
-#: Passage text per automaton: its distinct words fit the two-character codes.
-AUTOMATON_BYTES = 200_000
+#: Passage text per automaton.
+AUTOMATON_BYTES = 2_000_000
+#: Matches that are extended together, about.
+MATCHES = 500_000
+#: Stands for the words beyond a piece; those of documents unknown to all pieces are 0.
+_EDGE = 1
 #: Shards that one row of a piece names at most.
 ASKING = 10_000
 _PHRASES = parcel_schema("key", "low", "high")
@@ -151,44 +157,84 @@ def _passages(width: int, docs: pa.Table, asked: pa.Table) -> pa.Table:
     )
 
 
-def _occurrences(width: int, stream: list[bytes], passages: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the stream of words where a window of the passages starts, and
-    the smallest document that the passages name for it."""
+def _coded(codes: np.ndarray) -> str:
+    """Three characters per word, from separate ranges, keep the automaton's nodes narrow."""
+    parts = np.stack([codes & 255, 256 | (codes >> 8 & 255), 512 | codes >> 16], axis=1)
+    return parts.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _occurrences(width: int, stream: np.ndarray, passages: list[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Stretches of the stream, ``width`` words or longer, that the passages
+    hold: first place, end and document of the passage.
+
+    Every window of ``width`` words holds one of the phrases that start at each
+    ``step``-th word of a passage. The automaton locates these phrases, and
+    each match is extended over equal words on both sides."""
     import ahocorasick
 
-    pieces = [(i, p.split()) for i, p in sorted(passages, reverse=True)]
-    # Two characters per word, from separate ranges, keep the automaton's nodes narrow.
-    code = {w: chr(1 + n % 255) + chr(256 + n // 255) for n, w in enumerate({w for _, p in pieces for w in p})}
-    windows = {}
-    for i, piece in pieces:
-        coded = "".join([code[w] for w in piece])
-        for at in range(0, len(coded) - 2 * width + 1, 2):
-            windows[coded[at : at + 2 * width]] = i
+    phrase = (width + 1) // 2
+    side = width - phrase
+    step = side + 1
+    edge = np.full(side, _EDGE)
+    around: dict[str, int] = {}
+    for i, words in sorted(passages, key=lambda p: -p[0]):
+        coded = _coded(np.concatenate([edge, words, edge]))
+        for at in range(0, len(words) - phrase + 1, step):
+            around[coded[3 * at : 3 * (at + phrase + 2 * side)]] = i
+    phrases: dict[str, list[int]] = {}
+    for n, text in enumerate(around):
+        phrases.setdefault(text[3 * side : 3 * (side + phrase)], []).append(n)
+    if not phrases:
+        return
     automaton = ahocorasick.Automaton()
-    for window, i in windows.items():
-        automaton.add_word(window, i)
-    if not windows:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    for n, text in enumerate(phrases):
+        automaton.add_word(text, n)
     automaton.make_automaton()
-    found = np.array(list(automaton.iter("".join([code.get(w, "\0\0") for w in stream]))), dtype=np.int64).reshape(-1, 2)
-    return found[:, 0] // 2 - width + 1, found[:, 1]
+    found = np.array(list(automaton.iter(_coded(stream))), dtype=np.int64).reshape(-1, 2)
+
+    parts = np.frombuffer("".join(around).encode("utf-32-le"), dtype="<u4").reshape(len(around), -1, 3).astype(np.int64)
+    context = parts[:, :, 0] | (parts[:, :, 1] & 255) << 8 | (parts[:, :, 2] - 512) << 16
+    holder = np.fromiter(around.values(), dtype=np.int64, count=len(around))
+    places = np.concatenate(list(phrases.values()))
+    size = np.array([len(x) for x in phrases.values()])
+    first = np.cumsum(size) - size
+    padded = np.concatenate([np.zeros(side, dtype=np.int64), stream, np.zeros(side, dtype=np.int64)])
+    pairs = np.cumsum(size[found[:, 1]])
+    cuts = np.flatnonzero(np.diff(pairs // MATCHES, prepend=0))
+    for part in np.split(found, cuts):
+        times = size[part[:, 1]]
+        at = np.repeat(part[:, 0] // 3 - phrase + 1, times)
+        nth = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+        own = places[np.repeat(first[part[:, 1]], times) + nth]
+        before, after = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
+        left = right = np.ones(len(at), dtype=bool)
+        for n in range(side):
+            left = left & (padded[at + side - 1 - n] == context[own, side - 1 - n])
+            right = right & (padded[at + side + phrase + n] == context[own, side + phrase + n])
+            before += left
+            after += right
+        long = before + phrase + after >= width
+        yield (at - before)[long], (at + phrase + after)[long], holder[own[long]]
 
 
 def _remove(width: int, docs: pa.Table, passages: pa.Table) -> pa.Table:
     words = [t.split() for t in texts_of(docs)]
     removed = np.zeros(len(words), dtype=np.int64)
     if len(docs) and len(passages):
-        # An empty word ends each document, so that no window crosses into the next.
-        stream = [w for own in words for w in (*own, b"")]
+        holders, texts = passages["id"].to_pylist(), passages["passage"].to_pylist()
+        code: dict[bytes, int] = {}
+        pieces = [np.array([code.setdefault(w, len(code) + _EDGE + 1) for w in t.split()], dtype=np.int64) for t in texts]
+        # An unknown word ends each document, so that no match crosses into the next.
+        stream = np.array([code.get(w, 0) for own in words for w in (*own, b"")], dtype=np.int64)
         size = np.array([len(own) + 1 for own in words])
         # Rows without an id come before all others: nothing is removed from them.
         ids = np.repeat(docs["id"].fill_null(np.iinfo(np.int64).min).to_numpy(), size)
         edges = np.zeros(len(stream) + 1, dtype=np.int64)
-        holders, texts = passages["id"].to_pylist(), passages["passage"].to_pylist()
         for a, b in steps(texts, AUTOMATON_BYTES):
-            start, holder = _occurrences(width, stream, list(zip(holders[a:b], texts[a:b], strict=True)))
-            start = start[holder < ids[start]]
-            edges += np.bincount(start, minlength=len(edges)) - np.bincount(start + width, minlength=len(edges))
+            for start, end, holder in _occurrences(width, stream, list(zip(holders[a:b], pieces[a:b], strict=True))):
+                earlier = holder < ids[start]
+                edges += np.bincount(start[earlier], minlength=len(edges))
+                edges -= np.bincount(end[earlier], minlength=len(edges))
         gone = np.cumsum(edges[:-1]) > 0
         first = np.cumsum(size) - size
         removed = np.add.reduceat(gone.astype(np.int64), first)
