@@ -27,9 +27,11 @@ PHRASE = 5
 #: Windows that start in one piece of a document; a piece is sent as a whole.
 PIECE = 64
 #: Passage text per automaton.
-AUTOMATON_BYTES = 2_000_000
+AUTOMATON_BYTES = 500_000
 #: Matches that are extended together, about.
-MATCHES = 500_000
+MATCHES = 200_000
+#: Words that an automaton reads at once.
+STRETCH = 200_000
 #: Stands for the words beyond a piece; those of documents unknown to all pieces are 0.
 _EDGE = 1
 #: Shards that one row of a piece names at most.
@@ -159,8 +161,9 @@ def _passages(width: int, docs: pa.Table, asked: pa.Table) -> pa.Table:
 
 def _coded(codes: np.ndarray) -> str:
     """Three characters per word, from separate ranges, keep the automaton's nodes narrow."""
-    parts = np.stack([codes & 255, 256 | (codes >> 8 & 255), 512 | codes >> 16], axis=1)
-    return parts.astype("<u4").tobytes().decode("utf-32-le")
+    parts = np.empty((len(codes), 3), dtype="<u4")
+    parts[:, 0], parts[:, 1], parts[:, 2] = codes & 255, 256 | (codes >> 8 & 255), 512 | codes >> 16
+    return parts.tobytes().decode("utf-32-le")
 
 
 def _occurrences(width: int, stream: np.ndarray, passages: list[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -175,7 +178,7 @@ def _occurrences(width: int, stream: np.ndarray, passages: list[tuple[int, np.nd
     phrase = (width + 1) // 2
     side = width - phrase
     step = side + 1
-    edge = np.full(side, _EDGE)
+    edge = np.full(side, _EDGE, dtype=np.int32)
     around: dict[str, int] = {}
     for i, words in sorted(passages, key=lambda p: -p[0]):
         coded = _coded(np.concatenate([edge, words, edge]))
@@ -190,31 +193,32 @@ def _occurrences(width: int, stream: np.ndarray, passages: list[tuple[int, np.nd
     for n, text in enumerate(phrases):
         automaton.add_word(text, n)
     automaton.make_automaton()
-    found = np.array(list(automaton.iter(_coded(stream))), dtype=np.int64).reshape(-1, 2)
 
-    parts = np.frombuffer("".join(around).encode("utf-32-le"), dtype="<u4").reshape(len(around), -1, 3).astype(np.int64)
+    parts = np.frombuffer("".join(around).encode("utf-32-le"), dtype="<i4").reshape(len(around), -1, 3)
     context = parts[:, :, 0] | (parts[:, :, 1] & 255) << 8 | (parts[:, :, 2] - 512) << 16
     holder = np.fromiter(around.values(), dtype=np.int64, count=len(around))
     places = np.concatenate(list(phrases.values()))
     size = np.array([len(x) for x in phrases.values()])
     first = np.cumsum(size) - size
-    padded = np.concatenate([np.zeros(side, dtype=np.int64), stream, np.zeros(side, dtype=np.int64)])
-    pairs = np.cumsum(size[found[:, 1]])
-    cuts = np.flatnonzero(np.diff(pairs // MATCHES, prepend=0))
-    for part in np.split(found, cuts):
-        times = size[part[:, 1]]
-        at = np.repeat(part[:, 0] // 3 - phrase + 1, times)
-        nth = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
-        own = places[np.repeat(first[part[:, 1]], times) + nth]
-        before, after = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
-        left = right = np.ones(len(at), dtype=bool)
-        for n in range(side):
-            left = left & (padded[at + side - 1 - n] == context[own, side - 1 - n])
-            right = right & (padded[at + side + phrase + n] == context[own, side + phrase + n])
-            before += left
-            after += right
-        long = before + phrase + after >= width
-        yield (at - before)[long], (at + phrase + after)[long], holder[own[long]]
+    padded = np.concatenate([np.zeros(side, dtype=np.int32), stream, np.zeros(side, dtype=np.int32)])
+    for begin in range(0, len(stream), STRETCH):
+        found = list(automaton.iter(_coded(stream[begin : begin + STRETCH + phrase - 1])))
+        found = np.array(found, dtype=np.int64).reshape(-1, 2)
+        pairs = np.cumsum(size[found[:, 1]])
+        for part in np.split(found, np.flatnonzero(np.diff(pairs // MATCHES, prepend=0))):
+            times = size[part[:, 1]]
+            at = np.repeat(begin + part[:, 0] // 3 - phrase + 1, times)
+            nth = np.arange(len(at)) - np.repeat(np.cumsum(times) - times, times)
+            own = places[np.repeat(first[part[:, 1]], times) + nth]
+            before, after = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
+            left = right = np.ones(len(at), dtype=bool)
+            for n in range(side):
+                left = left & (padded[at + side - 1 - n] == context[own, side - 1 - n])
+                right = right & (padded[at + side + phrase + n] == context[own, side + phrase + n])
+                before += left
+                after += right
+            long = before + phrase + after >= width
+            yield (at - before)[long], (at + phrase + after)[long], holder[own[long]]
 
 
 def _remove(width: int, docs: pa.Table, passages: pa.Table) -> pa.Table:
@@ -223,18 +227,18 @@ def _remove(width: int, docs: pa.Table, passages: pa.Table) -> pa.Table:
     if len(docs) and len(passages):
         holders, texts = passages["id"].to_pylist(), passages["passage"].to_pylist()
         code: dict[bytes, int] = {}
-        pieces = [np.array([code.setdefault(w, len(code) + _EDGE + 1) for w in t.split()], dtype=np.int64) for t in texts]
+        pieces = [np.array([code.setdefault(w, len(code) + _EDGE + 1) for w in t.split()], dtype=np.int32) for t in texts]
         # An unknown word ends each document, so that no match crosses into the next.
-        stream = np.array([code.get(w, 0) for own in words for w in (*own, b"")], dtype=np.int64)
+        stream = np.array([code.get(w, 0) for own in words for w in (*own, b"")], dtype=np.int32)
         size = np.array([len(own) + 1 for own in words])
         # Rows without an id come before all others: nothing is removed from them.
         ids = np.repeat(docs["id"].fill_null(np.iinfo(np.int64).min).to_numpy(), size)
-        edges = np.zeros(len(stream) + 1, dtype=np.int64)
+        edges = np.zeros(len(stream) + 1, dtype=np.int32)
         for a, b in steps(texts, AUTOMATON_BYTES):
             for start, end, holder in _occurrences(width, stream, list(zip(holders[a:b], pieces[a:b], strict=True))):
                 earlier = holder < ids[start]
-                edges += np.bincount(start[earlier], minlength=len(edges))
-                edges -= np.bincount(end[earlier], minlength=len(edges))
+                np.add.at(edges, start[earlier], 1)
+                np.subtract.at(edges, end[earlier], 1)
         gone = np.cumsum(edges[:-1]) > 0
         first = np.cumsum(size) - size
         removed = np.add.reduceat(gone.astype(np.int64), first)
