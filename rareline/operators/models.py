@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rareline.sources.sql import from_rows
+
 
 def fit_logistic(
     train: DataFrame,
@@ -120,9 +122,7 @@ def coefficient_table(
     rows = [(-1, "intercept", float(model.intercept), float(model.intercept))]
     for i, (name, c, s) in enumerate(zip(feature_names, coefs, sds)):
         rows.append((i, name, float(c), None if s is None else float(c) * float(s)))
-    return spark.createDataFrame(
-        rows, "position int, feature string, coefficient double, std_coefficient double"
-    )
+    return from_rows(spark, rows, "position int, feature string, coefficient double, std_coefficient double")
 
 
 def feature_std_devs(df: DataFrame, columns: Sequence[str]) -> list[float]:

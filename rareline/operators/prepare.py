@@ -102,5 +102,5 @@ def mismatch_audit(df: DataFrame, left: str, right: str, keep: Sequence[str], fl
     """Rows whose ``left`` and ``right`` values are not exactly equal -- a
     null on either side counts as a mismatch -- with the ``keep`` columns,
     both values and the 0 flag."""
-    flagged = df.withColumn(flag, equality_flag(left, right))
-    return flagged.where(F.col(flag) == 0).select(*keep, left, right, flag)
+    flagged = filter_class(with_equality_flag(df, left, right, flag), flag, 0)
+    return select_columns(flagged, [*keep, left, right, flag])

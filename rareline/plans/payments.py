@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rareline.functions.columns import normalized_text, numeric_or_zero, ratio
 from rareline.functions.hashing import uniform
-from rareline.operators import dedup, evaluation, features, models, pipelines, ranking
+from rareline.operators import dedup, evaluation, features, models, pipelines, prepare, ranking
 from rareline.operators.models import parallel_map
 from rareline.sources.storage import path_exists
 from rareline.sources.tables import PAYMENTS, load_table
@@ -261,7 +261,7 @@ DISTINCT_PAYMENTS_SQL = "SELECT DISTINCT * FROM payment_txns"
 def fraud_positive_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment row labelled as fraud, copies kept (the filter is
     pushed into the Parquet scan)."""
-    return payment_rows(spark, folder).where(F.col("is_fraud") == 1)
+    return prepare.filter_class(payment_rows(spark, folder), "is_fraud", 1)
 
 
 FRAUD_POSITIVE_ROWS_SQL = "SELECT * FROM payment_txns WHERE is_fraud = 1"

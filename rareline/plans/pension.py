@@ -100,8 +100,8 @@ def joined_table(spark: SparkSession, folder: str, all_keys: bool = False) -> Da
 
 def with_flag_and_label(joined: DataFrame, drop_marker: bool = True) -> DataFrame:
     """Adds ``holder_eq_insured`` and ``death``; drops the marker by default."""
-    out = joined.withColumn(FLAG, equality_flag(HOLDER_NAME, INSURED_NAME)).withColumn(LABEL, presence_flag(DEATH_MARKER))
-    return out.drop(DEATH_MARKER) if drop_marker else out
+    flagged = prepare.with_equality_flag(joined, HOLDER_NAME, INSURED_NAME, FLAG)
+    return prepare.with_presence_label(flagged, DEATH_MARKER, LABEL, drop_source=drop_marker)
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:

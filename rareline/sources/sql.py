@@ -36,4 +36,4 @@ def describe_schema(df: DataFrame) -> DataFrame:
     """The columns of ``df`` as rows: ``position`` (1-based), ``column_name``
     and ``data_type``. Reads no data."""
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
-    return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
+    return from_rows(df.sparkSession, rows, "position int, column_name string, data_type string")
